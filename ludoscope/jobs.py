@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludoscope.functions.sentiment import score_reviews
 from ludoscope.plans import build as B
 from ludoscope.plans import genre as G
 from ludoscope.plans import recommend as R
+from ludoscope.plans import reports as Rp
 from ludoscope.plans import scores as S
 from ludoscope.plans.model import GameData
 
@@ -150,3 +152,121 @@ def similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_recommendations_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.user_recommendations_json(recommend_for_user(spark, source_dir))
+
+
+# ---------------------------------------------------------------- profiling reports
+
+def _raw_tables(d: GameData) -> dict:
+    return {"game_catalog": d.raw.game_catalog, "user_reviews": d.raw.user_reviews,
+            "user_libraries": d.raw.user_libraries}
+
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.profile_inputs(_raw_tables(GameData(spark, source_dir)))
+
+
+def first_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.first_examples(_raw_tables(GameData(spark, source_dir)))
+
+
+def catalog_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.catalog_preview(GameData(spark, source_dir).raw.game_catalog)
+
+
+def early_access_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.early_access_counts(GameData(spark, source_dir).raw.game_catalog)
+
+
+def publisher_token_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.dash_token_share(GameData(spark, source_dir).raw.game_catalog, "publisher")
+
+
+def app_name_token_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.dash_token_share(GameData(spark, source_dir).raw.game_catalog, "app_name")
+
+
+def tag_token_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.element_token_share(GameData(spark, source_dir).raw.game_catalog, "tags")
+
+
+def spec_token_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.element_token_share(GameData(spark, source_dir).raw.game_catalog, "specs")
+
+
+def review_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = GameData(spark, source_dir)
+    return Rp.word_weights(Rp.review_texts(d.raw.user_reviews), "review", d.raw.stop_words)
+
+
+def app_name_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = GameData(spark, source_dir)
+    return Rp.word_weights(d.raw.game_catalog, "app_name", d.raw.stop_words)
+
+
+def release_year_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.release_year_box_stats(GameData(spark, source_dir).games)
+
+
+def release_year_box_stats_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.release_year_box_stats(GameData(spark, source_dir).games, approx=True)
+
+
+def price_without_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.price_without_outliers(GameData(spark, source_dir).games)
+
+
+def price_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.price_histogram(GameData(spark, source_dir).games)
+
+
+def playtime_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.playtime_histogram(GameData(spark, source_dir).ownership)
+
+
+def price_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.price_density(GameData(spark, source_dir).games)
+
+
+def price_year_scatter_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.price_year_scatter_grid(GameData(spark, source_dir).games)
+
+
+def catalog_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.catalog_correlation_matrix(GameData(spark, source_dir).games)
+
+
+def library_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.library_correlation_matrix(GameData(spark, source_dir).ownership)
+
+
+def label_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.label_vocabulary(GameData(spark, source_dir).item_labels)
+
+
+def genre_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.genre_label_counts(GameData(spark, source_dir).item_labels)
+
+
+def capped_label_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.capped_label_indicators(GameData(spark, source_dir).item_label_rows)
+
+
+def item_feature_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.item_feature_codes(GameData(spark, source_dir).games)
+
+
+def free_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Rp.free_games(GameData(spark, source_dir).games_detail)
+
+
+def orphan_item_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = GameData(spark, source_dir)
+    return Rp.orphan_item_refs(d.raw.user_reviews, d.raw.user_libraries, d.games)
+
+
+def review_polarity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Polarity and sentiment class of every raw review element, by (line_no, pos)."""
+    d = GameData(spark, source_dir)
+    scored = score_reviews(B.review_elements(d.raw.user_reviews), "review",
+                           d.raw.sentiment_lexicon, ["line_no", "pos"])
+    return scored.select("line_no", "pos", "polarity", "sentiment")
