@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludoscope.functions.sentiment import score_reviews
+from ludoscope.plans import batch as BT
 from ludoscope.plans import build as B
 from ludoscope.plans import genre as G
 from ludoscope.plans import recommend as R
 from ludoscope.plans import reports as Rp
 from ludoscope.plans import scores as S
 from ludoscope.plans.model import GameData
+from ludoscope.session import job_dir, run_dir
+from ludoscope.sources import literal as L
+from ludoscope.sources.store import TableStore, new_version
 
 
 # ---------------------------------------------------------------- builds
@@ -270,3 +274,32 @@ def review_polarity(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = score_reviews(B.review_elements(d.raw.user_reviews), "review",
                            d.raw.sentiment_lexicon, ["line_no", "pos"])
     return scored.select("line_no", "pos", "polarity", "sentiment")
+
+
+# ---------------------------------------------------------------- jobs that write tables
+
+def _store(spark: SparkSession, job: str, fresh: bool = True) -> TableStore:
+    return TableStore(spark, run_dir(spark, job) if fresh else job_dir(spark, job))
+
+
+def full_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build every derived table into ``out_dir`` (default: a new folder under the
+    shared folder); returns (table_name, row_count) of the published version."""
+    store = TableStore(spark, out_dir) if out_dir else _store(spark, "full_build")
+    return BT.full_build(GameData(spark, source_dir).raw, store)
+
+
+def ingest_literal_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw literal-line feed into review and library records plus a quarantine."""
+    store = TableStore(spark, out_dir) if out_dir else _store(spark, "ingest_literal_lines")
+    return BT.ingest_literal_lines(GameData(spark, source_dir).raw.literal_lines, store)
+
+
+def refresh_item_year_score(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the accepted review lines of the literal-line feed into the yearly scores."""
+    d = GameData(spark, source_dir)
+    store = TableStore(spark, out_dir) if out_dir else _store(spark, "refresh_item_year_score")
+    parsed = store.stage("parsed_lines", L.parse_lines(d.raw.literal_lines), new_version())
+    export = L.accepted_reviews(parsed)
+    return BT.refresh_item_year_score(store, d.raw.user_reviews, export, d.games,
+                                      d.raw.sentiment_lexicon)
