@@ -19,7 +19,9 @@ from ludoscope.plans import scores as S
 from ludoscope.plans.model import GameData
 from ludoscope.session import job_dir, run_dir
 from ludoscope.sources import literal as L
+from ludoscope.sources.schemas import LITERAL_LINES, USER_LIBRARIES, USER_REVIEWS
 from ludoscope.sources.store import TableStore, new_version
+from ludoscope.streaming import jobs as SJ
 
 
 # ---------------------------------------------------------------- builds
@@ -303,3 +305,56 @@ def refresh_item_year_score(spark: SparkSession, source_dir: str, out_dir: str |
     export = L.accepted_reviews(parsed)
     return BT.refresh_item_year_score(store, d.raw.user_reviews, export, d.games,
                                       d.raw.sentiment_lexicon)
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+def _feed(spark: SparkSession, source_dir: str, table: str, schema):
+    return SJ.read_feed(spark, source_dir, schema, f"{table}.parquet")
+
+
+def stream_ingest_literal_lines(spark: SparkSession, source_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Stream the literal-line feed through the parser; returns the per-line report."""
+    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_ingest_literal_lines")
+    lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
+    SJ.run_to_end(SJ.start_ingest(spark, lines, store))
+    return SJ.line_report(spark, store)
+
+
+def stream_review_sentiment_by_year(spark: SparkSession, source_dir: str,
+                                    out_dir: str | None = None) -> DataFrame:
+    d = GameData(spark, source_dir)
+    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_review_sentiment_by_year")
+    records = _feed(spark, source_dir, "user_reviews", USER_REVIEWS)
+    SJ.run_to_end(SJ.start_review_sentiment_by_year(spark, records, d.games,
+                                                    d.raw.sentiment_lexicon, store))
+    return store.read("release_year_sentiment")
+
+
+def stream_genre_year_playtime(spark: SparkSession, source_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    d = GameData(spark, source_dir)
+    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_genre_year_playtime")
+    records = _feed(spark, source_dir, "user_libraries", USER_LIBRARIES)
+    SJ.run_to_end(SJ.start_genre_year_playtime(spark, records, SJ.genre_years(d.item_labels, d.games),
+                                               store))
+    return store.read("genre_year_playtime")
+
+
+def stream_lines_per_hour(spark: SparkSession, source_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_lines_per_hour")
+    lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
+    SJ.run_to_end(SJ.start_lines_per_hour(spark, lines, store))
+    return store.read("lines_per_hour")
+
+
+def stream_item_year_score(spark: SparkSession, source_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    d = GameData(spark, source_dir)
+    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_item_year_score")
+    lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
+    SJ.run_to_end(SJ.start_item_year_score(spark, lines, d.raw.user_reviews, d.games,
+                                           d.raw.sentiment_lexicon, store))
+    return store.read("item_year_score")
