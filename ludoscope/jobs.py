@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludoscope.functions.sentiment import score_reviews
+from ludoscope.plans import approx as AP
 from ludoscope.plans import batch as BT
+from ludoscope.plans import classifier as CL
 from ludoscope.plans import build as B
 from ludoscope.plans import genre as G
 from ludoscope.plans import recommend as R
@@ -358,3 +360,22 @@ def stream_item_year_score(spark: SparkSession, source_dir: str,
     SJ.run_to_end(SJ.start_item_year_score(spark, lines, d.raw.user_reviews, d.games,
                                            d.raw.sentiment_lexicon, store))
     return store.read("item_year_score")
+
+
+# ---------------------------------------------------------------- approximate and learned jobs
+
+def playtime_quantiles_by_genre_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = GameData(spark, source_dir)
+    return AP.playtime_quantiles_by_genre(d.item_labels, d.ownership)
+
+
+def distinct_owners_by_genre_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = GameData(spark, source_dir)
+    return AP.distinct_owners_by_genre(d.item_labels, d.ownership)
+
+
+def review_recommend_classifier(spark: SparkSession, source_dir: str,
+                                model_dir: str | None = None) -> DataFrame:
+    """Fit the review-text classifier (saved under the shared folder) and score held-out reviews."""
+    model_dir = model_dir or f"{run_dir(spark, 'review_recommend_classifier')}/model"
+    return CL.review_recommend_classifier(GameData(spark, source_dir).raw.user_reviews, model_dir)
