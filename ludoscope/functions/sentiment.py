@@ -52,6 +52,10 @@ def tokens(review) -> Column:
     return F.regexp_extract_all(F.lower(_col(review)), F.lit(TOKEN), 1)
 
 
+def _array_literal(entries: dict) -> Column:
+    return F.array(*[F.lit(k) for k in sorted(entries)])
+
+
 def _map_literal(entries: dict) -> Column:
     parts = []
     for k in sorted(entries):
@@ -59,19 +63,28 @@ def _map_literal(entries: dict) -> Column:
     return F.create_map(*parts)
 
 
-def polarity_parts(review, lex: Lexicon) -> Column:
-    """struct(total DECIMAL, n INT): summed contributions and how many there are."""
-    toks = F.coalesce(tokens(review), F.array().cast("array<string>"))
+def polarity_parts(toks, lex: Lexicon) -> Column:
+    """struct(total DECIMAL, n INT): summed contributions and how many there are.
+
+    ``toks`` must be a column holding the token array (not the tokenizing
+    expression): the lambda reads each token's predecessor from it, and an
+    inline expression would be re-evaluated for every token.  Map values are
+    only looked up for tokens that pass a membership test.
+    """
+    toks = F.coalesce(_col(toks), F.array().cast("array<string>"))
     one = F.lit(Decimal("1.00")).cast(WEIGHT)
     if not lex.words:
         return F.struct(F.lit(Decimal(0)).cast(SUM_TYPE).alias("total"), F.lit(0).alias("n"))
-    words = _map_literal(lex.words)
+    words, word_list = _map_literal(lex.words), _array_literal(lex.words)
     negs = _map_literal(lex.negators) if lex.negators else None
+    neg_list = _array_literal(lex.negators) if lex.negators else None
 
     def contribution(t, i):
-        w = F.try_element_at(words, t)
-        factor = one if negs is None else F.coalesce(F.try_element_at(negs, F.get(toks, i - 1)), one)
-        return (w * factor).cast(SUM_TYPE)
+        factor = one
+        if negs is not None:
+            prev = F.get(toks, i - 1)
+            factor = F.coalesce(F.when(F.array_contains(neg_list, prev), negs[prev]), one)
+        return F.when(F.array_contains(word_list, t), (words[t] * factor).cast(SUM_TYPE))
 
     contribs = F.filter(F.transform(toks, contribution), lambda x: x.isNotNull())
     total = F.aggregate(contribs, F.lit(Decimal(0)).cast(SUM_TYPE),
@@ -98,11 +111,11 @@ def score_reviews(df: DataFrame, review_col: str, lexicon: DataFrame, key_cols,
     """
     lex = Lexicon.collect(lexicon)
     if lex is not None:
-        parts = polarity_parts(review_col, lex)
-        return (df.withColumn("_pol", parts)
+        with_tokens = df.withColumn("_toks", tokens(review_col))
+        return (with_tokens.withColumn("_pol", polarity_parts("_toks", lex))
                 .withColumn(polarity_col, mean_polarity("_pol.total", "_pol.n"))
                 .withColumn(sentiment_col, sentiment_class("_pol.total"))
-                .drop("_pol"))
+                .drop("_pol", "_toks"))
     return _score_by_join(df, review_col, lexicon, list(key_cols), polarity_col, sentiment_col)
 
 

@@ -379,3 +379,9 @@ def review_recommend_classifier(spark: SparkSession, source_dir: str,
     """Fit the review-text classifier (saved under the shared folder) and score held-out reviews."""
     model_dir = model_dir or f"{run_dir(spark, 'review_recommend_classifier')}/model"
     return CL.review_recommend_classifier(GameData(spark, source_dir).raw.user_reviews, model_dir)
+
+
+def similar_items_approx(spark: SparkSession, source_dir: str, seed: str = "0") -> DataFrame:
+    """User recommendations through the approximate similarity index."""
+    d = GameData(spark, source_dir)
+    return R.recommend_for_user_approx(d.ownership, d.item_features, 5, seed)

@@ -68,3 +68,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint()`` at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd-checkpoints"))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas UDFs).
+
+    When the workers cannot already import it, the package is zipped once per
+    application into the shared folder and added with ``addPyFile``, the
+    usual way of shipping Python code to executors.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    if os.path.abspath(os.getcwd()) == parent and sc.master.startswith("local"):
+        _SHIPPED.add(key)
+        return
+    target = f"{shared_dir(spark)}/ludoscope/_package/{key}"
+    local_target = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local_target:
+        raise RuntimeError("ship the ludoscope package to executors with --py-files")
+    os.makedirs(local_target, exist_ok=True)
+    archive = os.path.join(local_target, "ludoscope.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
