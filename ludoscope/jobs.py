@@ -385,3 +385,12 @@ def similar_items_approx(spark: SparkSession, source_dir: str, seed: str = "0")
     """User recommendations through the approximate similarity index."""
     d = GameData(spark, source_dir)
     return R.recommend_for_user_approx(d.ownership, d.item_features, 5, seed)
+
+
+def recommend_for_user_as_written(spark: SparkSession, source_dir: str, seed: str = "0") -> DataFrame:
+    """User recommendations from label-encoded wide feature vectors and dense cosine."""
+    d = GameData(spark, source_dir)
+    vectors = R.dense_code_vectors(Rp.item_feature_codes(d.games), Rp.genre_label_counts(d.item_labels),
+                                   Rp.capped_label_indicators(d.item_label_rows),
+                                   R.materialize(d.item_features))
+    return R.recommend_for_user_as_written(d.ownership, d.item_features, vectors, 5, seed)

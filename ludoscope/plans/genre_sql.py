@@ -62,3 +62,7 @@ SELECT genre, user_id, CAST(rank AS INTEGER) AS rank, release_year, playtime FRO
   SELECT p.*, row_number() OVER (PARTITION BY p.genre ORDER BY p.playtime DESC, p.release_year) AS rank
   FROM fo_user p JOIN winners w USING (genre, user_id))
 WHERE rank <= 3"""
+
+STREAM_GENRE_YEAR_PLAYTIME_SQL = BASE_TABLES + """
+SELECT genre, release_year, CAST(sum(playtime_forever) AS BIGINT) AS playtime
+FROM genre_facts WHERE user_id IS NOT NULL GROUP BY genre, release_year"""

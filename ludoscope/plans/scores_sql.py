@@ -16,3 +16,7 @@ WHERE rank <= 3"""
 
 SENTIMENT_FOR_YEAR_SQL = BASE_TABLES + """
 SELECT release_year, negative, neutral, positive FROM release_year_sentiment"""
+
+STREAM_REVIEW_SENTIMENT_BY_YEAR_SQL = BASE_TABLES + """
+SELECT release_year, positive, neutral, negative FROM release_year_sentiment
+WHERE positive + neutral + negative > 0"""
