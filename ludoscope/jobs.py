@@ -394,3 +394,26 @@ def recommend_for_user_as_written(spark: SparkSession, source_dir: str, seed: st
                                    Rp.capped_label_indicators(d.item_label_rows),
                                    R.materialize(d.item_features))
     return R.recommend_for_user_as_written(d.ownership, d.item_features, vectors, 5, seed)
+
+
+def publisher_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word-cloud weights of publisher names over every catalogue line."""
+    d = GameData(spark, source_dir)
+    return Rp.word_weights(d.raw.game_catalog, "publisher", d.raw.stop_words)
+
+
+def tag_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word-cloud weights of the words in every catalogue line's tags."""
+    d = GameData(spark, source_dir)
+    return Rp.word_weights(Rp.list_texts(d.raw.game_catalog, "tags"), "text", d.raw.stop_words)
+
+
+def spec_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word-cloud weights of the words in every catalogue line's specs."""
+    d = GameData(spark, source_dir)
+    return Rp.word_weights(Rp.list_texts(d.raw.game_catalog, "specs"), "text", d.raw.stop_words)
+
+
+def library_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five library records in source order, as stored."""
+    return Rp.catalog_preview(GameData(spark, source_dir).raw.user_libraries)

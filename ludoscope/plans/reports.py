@@ -49,6 +49,11 @@ def word_weights(texts: DataFrame, col: str, stop_words: DataFrame, k: int = 200
     return P.word_weights(w, stop_words, k)
 
 
+def list_texts(df: DataFrame, col: str) -> DataFrame:
+    """Each element of a list column as a row of column ``text``."""
+    return df.select(F.explode(col).alias("text"))
+
+
 def review_texts(user_reviews: DataFrame) -> DataFrame:
     return user_reviews.select(F.explode("reviews.review").alias("review"))
 

@@ -113,7 +113,12 @@ REVIEW_WORD_WEIGHTS_SQL = _word_weights(
     "SELECT r.review AS t FROM (SELECT unnest(reviews) AS r FROM user_reviews)")
 APP_NAME_WORD_WEIGHTS_SQL = _word_weights("SELECT app_name AS t FROM game_catalog")
 
+PUBLISHER_WORD_WEIGHTS_SQL = _word_weights("SELECT publisher AS t FROM game_catalog")
+TAG_WORD_WEIGHTS_SQL = _word_weights("SELECT unnest(tags) AS t FROM game_catalog")
+SPEC_WORD_WEIGHTS_SQL = _word_weights("SELECT unnest(specs) AS t FROM game_catalog")
+
 CATALOG_PREVIEW_SQL = "SELECT * FROM game_catalog ORDER BY line_no LIMIT 5"
+LIBRARY_PREVIEW_SQL = "SELECT * FROM user_libraries ORDER BY line_no LIMIT 5"
 
 EARLY_ACCESS_COUNTS_SQL = """
 SELECT early_access, count(*) AS n FROM game_catalog WHERE early_access IS NOT NULL GROUP BY 1"""

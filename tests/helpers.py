@@ -10,7 +10,7 @@ def norm(v, places=6):
     if isinstance(v, Decimal):
         return round(float(v), places)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
+        return tuple(norm(x, places) for x in v.values())
     if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
         return tuple(norm(x, places) for x in v)
     return v

@@ -40,6 +40,10 @@ CASES = [
     ("review_word_weights", reports_sql.REVIEW_WORD_WEIGHTS_SQL),
     ("app_name_word_weights", reports_sql.APP_NAME_WORD_WEIGHTS_SQL),
     ("early_access_counts", reports_sql.EARLY_ACCESS_COUNTS_SQL),
+    ("publisher_word_weights", reports_sql.PUBLISHER_WORD_WEIGHTS_SQL),
+    ("tag_word_weights", reports_sql.TAG_WORD_WEIGHTS_SQL),
+    ("spec_word_weights", reports_sql.SPEC_WORD_WEIGHTS_SQL),
+    ("library_preview", reports_sql.LIBRARY_PREVIEW_SQL),
     ("free_games", reports_sql.FREE_GAMES_SQL),
     ("orphan_item_refs", reports_sql.ORPHAN_ITEM_REFS_SQL),
     ("review_polarity", reports_sql.REVIEW_POLARITY_SQL),
