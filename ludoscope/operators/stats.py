@@ -1,15 +1,17 @@
 """Distribution statistics: quartiles and fences, histograms, densities, grids, correlation.
 
-Every statistic is an aggregate over the whole column.  Quartiles and
-ranges enter later steps as scalar subqueries, so no value list ever
-reaches the driver and nothing is cross-joined.
+Every statistic is an aggregate over the whole column.  The few numbers a
+later step needs (quartiles, ranges, bandwidth) come from one aggregate job
+each and enter the next step as literals, so no value list reaches the
+driver, nothing is cross-joined, and nested scalar subqueries never re-plan
+the input per reference.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -20,18 +22,22 @@ def _values(df: DataFrame, col: str) -> DataFrame:
     return df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
 
 
-def quartiles(df: DataFrame, col: str, approx_accuracy: int | None = None) -> Column:
-    """Scalar array [q1, median, q3]: exact linear interpolation at p * (n - 1),
-    or Spark's bounded-rank-error sketch when ``approx_accuracy`` is given."""
+def quartiles(df: DataFrame, col: str, approx_accuracy: int | None = None):
+    """[q1, median, q3] of the non-null values, or None without values.
+
+    Exact quartiles interpolate linearly at p * (n - 1); with
+    ``approx_accuracy`` Spark's sketch bounds the rank error by n / accuracy.
+    """
     v = _values(df, col)
     if approx_accuracy:
         agg = F.percentile_approx(F.col("v"), QUARTILES, approx_accuracy)
     else:
         agg = F.percentile(F.col("v"), QUARTILES)
-    return v.agg(agg.cast("array<double>")).scalar()
+    q = v.agg(agg.cast("array<double>")).first()[0]
+    return list(q) if q is not None else None
 
 
-def fences(q: Column) -> tuple[Column, Column]:
+def fences(q) -> tuple[float, float]:
     iqr = q[2] - q[0]
     return q[0] - WHISKER * iqr, q[2] + WHISKER * iqr
 
@@ -39,11 +45,16 @@ def fences(q: Column) -> tuple[Column, Column]:
 def box_stats(df: DataFrame, col: str, approx_accuracy: int | None = None) -> DataFrame:
     """n, q1, median, q3, whiskers (last values inside the fences) and outlier count."""
     q = quartiles(df, col, approx_accuracy)
-    lo, hi = fences(q)
     v = F.col("v")
+    if q is None:
+        none = F.lit(None).cast("double")
+        return _values(df, col).agg(F.count(F.lit(1)).alias("n"), none.alias("q1"), none.alias("median"),
+                                    none.alias("q3"), F.min("v").alias("lower_whisker"),
+                                    F.max("v").alias("upper_whisker"), F.lit(0).cast("bigint").alias("outliers"))
+    lo, hi = fences(q)
     return _values(df, col).agg(
         F.count(F.lit(1)).alias("n"),
-        F.first(q[0]).alias("q1"), F.first(q[1]).alias("median"), F.first(q[2]).alias("q3"),
+        F.lit(q[0]).alias("q1"), F.lit(q[1]).alias("median"), F.lit(q[2]).alias("q3"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
         F.count_if((v < lo) | (v > hi)).alias("outliers"))
@@ -51,29 +62,37 @@ def box_stats(df: DataFrame, col: str, approx_accuracy: int | None = None) -> Da
 
 def within_fences(df: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` lies inside the box-plot fences (inclusive)."""
-    lo, hi = fences(quartiles(df, col))
+    q = quartiles(df, col)
+    if q is None:
+        return df.where(F.lit(False))
+    lo, hi = fences(q)
     return df.where(F.col(col).between(lo, hi))
 
 
-def bin_of(v: Column, lo: Column, hi: Column, bins: int) -> Column:
+def bin_of(v, lo: float, hi: float, bins: int):
     """Equal-width bin 1..bins of v between lo and hi; hi in the last bin; 1 when lo = hi."""
-    width = (hi - lo) / F.lit(bins)
-    raw = F.floor((v - lo) / width).cast("int") + 1
-    return F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
+    if lo == hi:
+        return F.lit(1)
+    width = (hi - lo) / bins
+    raw = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1
+    return F.least(raw, F.lit(bins))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     """One row per bin 1..bins (empty bins included): bin, bin_start, bin_end, n."""
     spark = df.sparkSession
     v = _values(df, col).select(F.col("v").cast("double").alias("v"))
-    lo = v.agg(F.min("v")).scalar()
-    hi = v.agg(F.max("v")).scalar()
-    counts = v.groupBy(bin_of(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    width = (hi - lo) / F.lit(bins)
+    lo, hi = v.agg(F.min("v"), F.max("v")).first()
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    if lo is None:
+        none = F.lit(None).cast("double")
+        return grid.select("bin", none.alias("bin_start"), none.alias("bin_end"),
+                           F.lit(0).cast("bigint").alias("n"))
+    width = (hi - lo) / bins
+    counts = v.groupBy(bin_of(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     return (grid.join(counts, "bin", "left")
-            .select("bin", (lo + (F.col("bin") - 1) * width).alias("bin_start"),
-                    (lo + F.col("bin") * width).alias("bin_end"),
+            .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_start"),
+                    (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_end"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
@@ -86,32 +105,36 @@ def gaussian_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     """
     spark = df.sparkSession
     v = _values(df, col).select(F.col("v").cast("double").alias("v"))
-    stats = v.agg(F.count(F.lit(1)).alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                  F.stddev_samp("v").alias("s"))
-    m = stats.select("m").scalar()
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    h = stats.select(F.col("s") * F.pow(F.col("m").cast("double"), F.lit(-0.2))).scalar()
-    step = (hi - lo) / F.lit(points - 1)
+    m, lo, hi, s = v.agg(F.count(F.lit(1)), F.min("v"), F.max("v"), F.stddev_samp("v")).first()
+    grid = spark.range(0, points).select(F.col("id").cast("int").alias("i"))
+    h = s * m ** -0.2 if (s is not None and m) else None
+    if lo is None:
+        return grid.select((F.col("i") + 1).alias("point"), F.lit(None).cast("double").alias("x"),
+                           F.lit(None).cast("double").alias("density"))
+    step = (hi - lo) / (points - 1)
+    x = F.lit(lo) + F.col("i") * F.lit(step)
+    if not h or h <= 0 or math.isnan(h):
+        return grid.select((F.col("i") + 1).alias("point"), x.alias("x"),
+                           F.lit(None).cast("double").alias("density"))
     inv_root_2pi = 1.0 / math.sqrt(2 * math.pi)
     per_value = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     grid_points = per_value.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
-    z = (lo + F.col("i") * step - F.col("v")) / h
-    kernels = grid_points.select("i", (F.col("c") * F.exp(-0.5 * z * z) * inv_root_2pi).alias("k"))
-    sums = kernels.groupBy("i").agg(F.sum("k").alias("k"))
-    grid = spark.range(0, points).select(F.col("id").cast("int").alias("i"))
-    density = F.when((h > 0) & h.isNotNull(), F.col("k") / (m * h))
+    z = (x - F.col("v")) / F.lit(h)
+    sums = (grid_points.select("i", (F.col("c") * F.exp(-0.5 * z * z) * inv_root_2pi).alias("k"))
+            .groupBy("i").agg(F.sum("k").alias("k")))
     return (grid.join(sums, "i", "left")
-            .select((F.col("i") + 1).alias("point"), (lo + F.col("i") * step).alias("x"),
-                    density.cast("double").alias("density")))
+            .select((F.col("i") + 1).alias("point"), x.alias("x"),
+                    (F.coalesce("k", F.lit(0.0)) / F.lit(m * h)).alias("density")))
 
 
 def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
     """Counts per non-empty 2-D cell of equal-width bins on each axis."""
     pts = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull())
-    xlo, xhi = pts.agg(F.min("x")).scalar(), pts.agg(F.max("x")).scalar()
-    ylo, yhi = pts.agg(F.min("y")).scalar(), pts.agg(F.max("y")).scalar()
+    xlo, xhi, ylo, yhi = pts.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    if xlo is None:
+        return pts.select(F.lit(1).alias("x_bin"), F.lit(1).alias("y_bin"),
+                          F.lit(0).cast("bigint").alias("n")).where(F.lit(False))
     return pts.groupBy(bin_of(F.col("x"), xlo, xhi, bins).alias("x_bin"),
                        bin_of(F.col("y"), ylo, yhi, bins).alias("y_bin")).agg(
         F.count(F.lit(1)).alias("n"))
