@@ -28,7 +28,7 @@ def profile_columns(table_name: str, df: DataFrame) -> DataFrame:
 def as_text(field: T.StructField):
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(c)
+        return F.to_json(c, {"ignoreNullFields": "false"})
     return c.cast("string")
 
 

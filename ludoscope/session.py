@@ -17,15 +17,20 @@ def build_session(master: str | None = None, app_name: str = "ludoscope",
 
     Adaptive execution stays on so Spark can coalesce small shuffles, split
     skewed join partitions and turn joins into broadcasts when the measured
-    size of a side is small.  The web UI is off: jobs are non-interactive.
+    size of a side is small.  Streaming state lives in RocksDB, so exact
+    de-duplication state can outgrow executor memory.  The web UI and console
+    progress bars are off: jobs are non-interactive.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
