@@ -19,6 +19,15 @@ WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
 _OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
+# Decimals kept in floating results whose last bits depend on aggregation order.
+STABLE_DECIMALS = 12
+
+
+def stable(c) -> Column:
+    """Round a floating result to 12 decimals so it does not depend on summation order."""
+    return F.round(_col(c), STABLE_DECIMALS)
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

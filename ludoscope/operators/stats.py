@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludoscope.functions.text import stable
+
 QUARTILES = [0.25, 0.5, 0.75]
 WHISKER = 1.5
 
@@ -91,8 +93,8 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     width = (hi - lo) / bins
     counts = v.groupBy(bin_of(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     return (grid.join(counts, "bin", "left")
-            .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_start"),
-                    (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_end"),
+            .select("bin", stable(F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_start"),
+                    stable(F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_end"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
@@ -114,7 +116,7 @@ def gaussian_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     step = (hi - lo) / (points - 1)
     x = F.lit(lo) + F.col("i") * F.lit(step)
     if not h or h <= 0 or math.isnan(h):
-        return grid.select((F.col("i") + 1).alias("point"), x.alias("x"),
+        return grid.select((F.col("i") + 1).alias("point"), stable(x).alias("x"),
                            F.lit(None).cast("double").alias("density"))
     inv_root_2pi = 1.0 / math.sqrt(2 * math.pi)
     per_value = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
@@ -123,8 +125,8 @@ def gaussian_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     sums = (grid_points.select("i", (F.col("c") * F.exp(-0.5 * z * z) * inv_root_2pi).alias("k"))
             .groupBy("i").agg(F.sum("k").alias("k")))
     return (grid.join(sums, "i", "left")
-            .select((F.col("i") + 1).alias("point"), x.alias("x"),
-                    (F.coalesce("k", F.lit(0.0)) / F.lit(m * h)).alias("density")))
+            .select((F.col("i") + 1).alias("point"), stable(x).alias("x"),
+                    stable(F.coalesce("k", F.lit(0.0)) / F.lit(m * h)).alias("density")))
 
 
 def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
@@ -148,7 +150,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     def r(a, b):
         ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        return F.try_divide(F.regr_sxy(ya, xb), F.sqrt(F.regr_sxx(ya, xb) * F.regr_syy(ya, xb)))
+        return stable(F.try_divide(F.regr_sxy(ya, xb), F.sqrt(F.regr_sxx(ya, xb) * F.regr_syy(ya, xb))))
 
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     row = df.agg(*[r(a, b).alias(f"_r{i}") for i, (a, b) in enumerate(pairs)])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ludoscope.functions.dates import posted_year, release_year
 from ludoscope.functions.price import is_free, normalize_price
 from ludoscope.functions.sentiment import score_reviews
-from ludoscope.functions.text import UNKNOWN_TEXT, as_integer_id, clean_text, list_to_text
+from ludoscope.functions.text import UNKNOWN_TEXT, as_integer_id, clean_text, list_to_text, stable
 from ludoscope.operators.core import keep_first
 
 GAME_COLUMNS = ["item_id", "title", "app_name", "publisher", "developer", "url", "reviews_url",
@@ -43,7 +43,7 @@ def games_detail(catalog: DataFrame) -> DataFrame:
               .withColumn("is_free", is_free("price"))
               .withColumn("price", normalize_price("price")))
     mean_price = titled.agg(F.avg("price")).scalar()
-    dated = (titled.withColumn("price", F.coalesce(F.col("price"), mean_price))
+    dated = (titled.withColumn("price", stable(F.coalesce(F.col("price"), mean_price)))
              .withColumn("release_year", release_year("release_date"))
              .where(F.col("release_year").isNotNull())
              .withColumn("tags", list_to_text("tags"))
@@ -241,7 +241,7 @@ def build_release_year_sentiment(games: DataFrame, reviews: DataFrame) -> DataFr
 def item_overall_score(item_year_score: DataFrame) -> DataFrame:
     """Unweighted mean of each game's yearly scores, and how many years it has."""
     return item_year_score.groupBy("item_id").agg(
-        F.avg("score").alias("score"), F.count(F.lit(1)).alias("n_years"))
+        stable(F.avg("score")).alias("score"), F.count(F.lit(1)).alias("n_years"))
 
 
 def build_item_features(games, item_labels, item_year_score) -> DataFrame:

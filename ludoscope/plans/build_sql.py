@@ -43,7 +43,7 @@ titled AS (
   FROM first_lines WHERE title IS NOT NULL
 ),
 dated AS (
-  SELECT *, coalesce(price_num, (SELECT avg(price_num) FROM titled)) AS price_filled,
+  SELECT *, round(coalesce(price_num, (SELECT avg(price_num) FROM titled)), 12) AS price_filled,
          array_to_string(regexp_extract_all(release_date, '([0-9]{4})', 1), '') AS ydigits
   FROM titled
 ),
@@ -145,8 +145,9 @@ genre_user_playtime AS (
 ),
 item_year_score AS (
   SELECT r.item_id, g.title, r.posted_year,
-         avg(CASE WHEN r.recommend THEN 1.0 WHEN NOT r.recommend THEN 0.0 END) + avg(r.sentiment)
-           AS score
+         -- recommend share plus mean sentiment, written as one division of exact counts
+         CAST(count(*) FILTER (WHERE r.recommend) * count(*) + sum(r.sentiment) * count(r.recommend)
+              AS DOUBLE) / nullif(CAST(count(r.recommend) * count(*) AS DOUBLE), 0) AS score
   FROM reviews r JOIN games g USING (item_id)
   GROUP BY r.item_id, g.title, r.posted_year
 ),
@@ -159,7 +160,7 @@ release_year_sentiment AS (
   GROUP BY g.release_year
 ),
 item_overall AS (
-  SELECT item_id, avg(score) AS score, count(*) AS n_years FROM item_year_score GROUP BY item_id
+  SELECT item_id, round(avg(score), 12) AS score, count(*) AS n_years FROM item_year_score GROUP BY item_id
 ),
 item_features AS (
   SELECT g.item_id, g.title, coalesce(o.score, 0.0) AS score,

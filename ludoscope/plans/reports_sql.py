@@ -28,8 +28,8 @@ s AS (SELECT min(v) AS lo, max(v) AS hi FROM vals),
 b AS (SELECT CASE WHEN hi = lo THEN 1
                   ELSE least(CAST(floor((v - lo) / ((hi - lo) / 20)) AS INTEGER) + 1, 20) END AS bin
       FROM vals, s)
-SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * (hi - lo) / 20 AS bin_start,
-       lo + g.bin * (hi - lo) / 20 AS bin_end,
+SELECT CAST(g.bin AS INTEGER) AS bin, round(lo + (g.bin - 1) * (hi - lo) / 20, 12) AS bin_start,
+       round(lo + g.bin * (hi - lo) / 20, 12) AS bin_end,
        CAST((SELECT count(*) FROM b WHERE b.bin = g.bin) AS BIGINT) AS n
 FROM range(1, 21) g(bin), s"""
 
@@ -46,8 +46,9 @@ PRICE_DENSITY_SQL = _PRICE_KEPT + """,
 s AS (SELECT count(*) AS m, min(price) AS lo, max(price) AS hi,
              stddev_samp(price) * pow(count(*), -0.2) AS h FROM kept),
 pts AS (SELECT CAST(i AS INTEGER) AS point, lo + (i - 1) * (hi - lo) / 99 AS x FROM range(1, 101) r(i), s)
-SELECT point, x,
-  CASE WHEN h > 0 THEN sum(exp(-0.5 * pow((x - price) / h, 2)) / sqrt(2 * pi())) / (m * h) END AS density
+SELECT point, round(x, 12) AS x,
+  round(CASE WHEN h > 0 THEN sum(exp(-0.5 * pow((x - price) / h, 2)) / sqrt(2 * pi())) / (m * h) END, 12)
+    AS density
 FROM pts, s, kept GROUP BY point, x, m, h"""
 
 PRICE_YEAR_SCATTER_GRID_SQL = BASE_TABLES + """,
@@ -66,10 +67,10 @@ def _corr(table: str, cols: list) -> str:
     for a in cols:
         for b in cols:
             parts.append(f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
-  CASE WHEN regr_sxx(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) * regr_syy(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) > 0
+  round(CASE WHEN regr_sxx(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) * regr_syy(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) > 0
        THEN regr_sxy(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE))
             / sqrt(regr_sxx(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) * regr_syy(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)))
-  END AS r FROM {table}""")
+  END, 12) AS r FROM {table}""")
     return BASE_TABLES + "\n UNION ALL ".join(parts)
 
 
