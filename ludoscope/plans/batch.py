@@ -23,6 +23,7 @@ def full_build(raw: RawInputs, store: TableStore) -> DataFrame:
     scoring and the de-duplications run once and the aggregates read compact
     Parquet.  Nothing is visible until the final commit, and a rerun (or a
     restart after a stop) publishes a complete new version with the same rows.
+    The per-genre and per-year tables are partitioned on the key lookups filter by.
     """
     v = new_version()
     games = store.stage("games", B.build_games(raw.game_catalog), v)
@@ -30,8 +31,10 @@ def full_build(raw: RawInputs, store: TableStore) -> DataFrame:
     reviews = store.stage("reviews", B.build_reviews(raw.user_reviews, raw.sentiment_lexicon), v)
     ownership = store.stage("ownership", B.build_ownership(raw.user_libraries), v)
     store.stage("genre_year_playtime", B.build_genre_year_playtime(labels, games, ownership), v)
-    store.stage("genre_user_playtime", B.build_genre_user_playtime(labels, games, ownership), v)
-    scores = store.stage("item_year_score", B.build_item_year_score(games, reviews), v)
+    store.stage("genre_user_playtime", B.build_genre_user_playtime(labels, games, ownership), v,
+                partition_by=["genre"])
+    scores = store.stage("item_year_score", B.build_item_year_score(games, reviews), v,
+                         partition_by=["posted_year"])
     store.stage("release_year_sentiment", B.build_release_year_sentiment(games, reviews), v)
     store.stage("item_features", B.build_item_features(games, labels, scores), v)
     return store.commit(v, BUILD_TABLES)
@@ -70,7 +73,9 @@ def refresh_item_year_score(store: TableStore, user_reviews: DataFrame, export_r
     """
     if not store.exists("item_year_score"):
         base = B.build_item_year_score(games, B.build_reviews(user_reviews, lexicon))
-        store.write({"item_year_score": base})
+        v0 = new_version()
+        store.stage("item_year_score", base, v0, partition_by=["posted_year"])
+        store.commit(v0, ["item_year_score"])
     current = store.read("item_year_score")
     new = _scored_elements(export_records, lexicon)
     if store.exists("review_history"):
@@ -92,6 +97,7 @@ def refresh_item_year_score(store: TableStore, user_reviews: DataFrame, export_r
     kept = current.join(touched, ["item_id", "posted_year"], "left_anti")
     v = new_version()
     store.stage("review_history", history, v)
-    store.stage("item_year_score", kept.unionByName(recomputed).select(*current.columns), v)
+    store.stage("item_year_score", kept.unionByName(recomputed).select(*current.columns), v,
+                partition_by=["posted_year"])
     store.commit(v, ["review_history", "item_year_score"])
     return store.read("item_year_score")

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-COMMIT_SCHEMA = "version string, table_name string, row_count bigint, committed_at bigint"
+COMMIT_SCHEMA = ("version string, table_name string, row_count bigint, committed_at bigint, "
+                 "columns array<string>")
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._columns: dict = {}
 
     @property
     def log_path(self) -> str:
@@ -37,33 +39,49 @@ class TableStore:
     def table_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/version={version}"
 
-    def current_version(self, name: str) -> str | None:
+    def _current(self, name: str):
         log = self._log()
         if log is None:
             return None
         row = (log.where(F.col("table_name") == name)
                .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
-        return row[0].version if row else None
+        return row[0] if row else None
+
+    def current_version(self, name: str) -> str | None:
+        row = self._current(name)
+        return row.version if row else None
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
+        """The published version of a table, columns in their written order."""
+        row = self._current(name)
+        if row is None:
             raise KeyError(f"table {name} has no committed version in {self.root}")
-        return self.spark.read.parquet(self.table_path(name, version))
+        df = self.spark.read.parquet(self.table_path(name, row.version))
+        return df.select(*[F.col(f"`{c}`") for c in row.columns]) if row.columns else df
+
+    def stage(self, name: str, df: DataFrame, version: str, partition_by=None) -> DataFrame:
+        """Write one table of an open commit and return it read back from storage.
 
-    def stage(self, name: str, df: DataFrame, version: str) -> DataFrame:
-        """Write one table of an open commit and return it read back from storage."""
+        ``partition_by`` lays the table out in one folder per key value, so
+        readers filtering on that key scan only the matching folders.
+        """
         path = self.table_path(name, version)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self._columns[(name, version)] = df.columns
+        stored = self.spark.read.parquet(path)
+        return stored.select(*[F.col(f"`{c}`") for c in df.columns])
 
     def commit(self, version: str, names) -> DataFrame:
         """Publish staged tables together; returns (table_name, row_count)."""
         now = time.time_ns()
-        rows = [(version, n, self.spark.read.parquet(self.table_path(n, version)).count(), now)
+        rows = [(version, n, self.spark.read.parquet(self.table_path(n, version)).count(), now,
+                 self._columns.get((n, version)))
                 for n in names]
         log = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.log_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludoscope.sources.schemas import RAW_SCHEMAS
 
@@ -27,6 +28,23 @@ def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).option("mode", "PERMISSIVE").json(path)
 
 
+def read_literal_text(spark: SparkSession, path: str, source: str, partitions: int | None = None) -> DataFrame:
+    """Read a text export whose lines are Python literals (gzip or plain, by extension)
+    as (line_no, source, received_at, line) rows, ready for ``literal.parse_lines``.
+
+    ``line_no`` increases with the position in the input (file order, then
+    line order); it is unique but not contiguous across files.  A gzip file
+    cannot be split, so it arrives in one partition; its lines are spread
+    over ``partitions`` tasks before the Python parser runs.  Blank lines are
+    kept, to be rejected and reported like any other bad line.
+    """
+    lines = spark.read.text(path)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), F.lit(source).alias("source"),
+                        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+                        F.col("value").alias("line")).repartition(parts)
+
+
 def scan_table(spark: SparkSession, path: str, columns=None, where=None) -> DataFrame:
     """Read a stored Parquet table with an optional projection and predicate.
 

@@ -118,3 +118,21 @@ def test_review_classifier(spark, data_root, scratch):
     assert _auc(merged.label.values, merged.probability.values) >= 0.8
     same_text = merged.groupby("text").probability.nunique()
     assert (same_text == 1).all()
+
+
+def test_warehouse_answers_match_jobs(spark, data_root, scratch):
+    from ludoscope.plans.serving import Warehouse
+    folder = f"{data_root}/sf0.001"
+    out = f"{scratch}/served"
+    jobs.full_build(spark, folder, out)
+    w = Warehouse(spark, out)
+    assert rows_of(w.top_year_for_genre()) == rows_of(jobs.top_year_for_genre(spark, folder))
+    assert rows_of(w.top_user_for_genre()) == rows_of(jobs.top_user_for_genre(spark, folder))
+    assert rows_of(w.sentiment_for_year()) == rows_of(jobs.sentiment_for_year(spark, folder))
+    year = jobs.most_recommended(spark, folder).first().posted_year
+    one = w.most_recommended(year)
+    assert rows_of(one) == rows_of(jobs.most_recommended(spark, folder, year))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(posted_year" in plan
+    assert rows_of(w.recommend_for_user()) == rows_of(jobs.recommend_for_user(spark, folder))
+    assert w.table("item_year_score").columns == ["item_id", "title", "posted_year", "score"]
