@@ -19,7 +19,7 @@ from ludoscope.plans import recommend as R
 from ludoscope.plans import reports as Rp
 from ludoscope.plans import scores as S
 from ludoscope.plans.model import GameData
-from ludoscope.session import job_dir, run_dir
+from ludoscope.session import run_dir
 from ludoscope.sources import literal as L
 from ludoscope.sources.schemas import LITERAL_LINES, USER_LIBRARIES, USER_REVIEWS
 from ludoscope.sources.store import TableStore, new_version
@@ -282,8 +282,9 @@ def review_polarity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs that write tables
 
-def _store(spark: SparkSession, job: str, fresh: bool = True) -> TableStore:
-    return TableStore(spark, run_dir(spark, job) if fresh else job_dir(spark, job))
+def _store(spark: SparkSession, job: str) -> TableStore:
+    """A store in a folder of its own under the shared folder, for one run of ``job``."""
+    return TableStore(spark, run_dir(spark, job))
 
 
 def full_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ludoscope.functions.sentiment import score_reviews
 from ludoscope.functions.text import as_integer_id, clean_text

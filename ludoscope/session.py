@@ -64,11 +64,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ludoscope/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder per job under the shared folder (state kept across runs)."""
-    return f"{shared_dir(spark)}/ludoscope/{job}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint()`` at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
