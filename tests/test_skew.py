@@ -29,7 +29,8 @@ def skewed(spark, data_root, tmp_path_factory):
     top = libs.agg(F.max("line_no")).first()[0] + 1
     # The hot account re-exported many times, each copy with a different playtime.
     copies = (libs.where(F.col("line_no") == biggest.line_no)
-              .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).cast("bigint"))
+              .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+              .withColumn("k", F.col("k").cast("bigint"))
               .withColumn("line_no", F.col("line_no") + top * (F.col("k") + 1))
               .withColumn("items", F.transform("items", lambda i: i.withField(
                   "playtime_forever", i["playtime_forever"] + F.col("k"))))
