@@ -19,7 +19,7 @@ from ludoscope.plans import recommend as R
 from ludoscope.plans import reports as Rp
 from ludoscope.plans import scores as S
 from ludoscope.plans.model import GameData
-from ludoscope.session import run_dir
+from ludoscope.session import run_dir, shared_dir
 from ludoscope.sources import literal as L
 from ludoscope.sources.schemas import LITERAL_LINES, USER_LIBRARIES, USER_REVIEWS
 from ludoscope.sources.store import TableStore, new_version
@@ -28,48 +28,68 @@ from ludoscope.streaming import jobs as SJ
 
 # ---------------------------------------------------------------- builds
 
-def build_games(spark: SparkSession, source_dir: str) -> DataFrame:
-    return GameData(spark, source_dir).games
+def warehouse_dir(spark: SparkSession) -> str:
+    """The default warehouse folder for published tables, under the shared folder."""
+    return f"{shared_dir(spark)}/ludoscope/warehouse"
+
+
+def _publish(spark: SparkSession, table: str, df: DataFrame, out_dir: str | None) -> DataFrame:
+    store = TableStore(spark, out_dir or warehouse_dir(spark))
+    store.write({table: df}, partition_by=BT.PARTITION_KEYS)
+    return store.read(table)
+
+
+def build_games(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build table ``games`` and publish it (replacing the previous version)."""
+    return _publish(spark, "games", GameData(spark, source_dir).games, out_dir)
 
 
 def catalog_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.catalog_quarantine(GameData(spark, source_dir).raw.game_catalog)
 
 
-def build_item_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return GameData(spark, source_dir).item_labels
+def build_item_labels(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build table ``item_labels`` and publish it (replacing the previous version)."""
+    return _publish(spark, "item_labels", GameData(spark, source_dir).item_labels, out_dir)
 
 
-def build_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return GameData(spark, source_dir).reviews
+def build_reviews(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build table ``reviews`` and publish it (replacing the previous version)."""
+    return _publish(spark, "reviews", GameData(spark, source_dir).reviews, out_dir)
 
 
-def build_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
-    return GameData(spark, source_dir).ownership
+def build_ownership(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build table ``ownership`` and publish it (replacing the previous version)."""
+    return _publish(spark, "ownership", GameData(spark, source_dir).ownership, out_dir)
 
 
 def build_genre_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return GameData(spark, source_dir).genre_facts
 
 
-def build_genre_year_playtime(spark: SparkSession, source_dir: str) -> DataFrame:
-    return GameData(spark, source_dir).genre_year_playtime
+def build_genre_year_playtime(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build table ``genre_year_playtime`` and publish it (replacing the previous version)."""
+    return _publish(spark, "genre_year_playtime", GameData(spark, source_dir).genre_year_playtime, out_dir)
 
 
-def build_genre_user_playtime(spark: SparkSession, source_dir: str) -> DataFrame:
-    return GameData(spark, source_dir).genre_user_playtime
+def build_genre_user_playtime(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build table ``genre_user_playtime`` and publish it (replacing the previous version)."""
+    return _publish(spark, "genre_user_playtime", GameData(spark, source_dir).genre_user_playtime, out_dir)
 
 
-def build_item_year_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    return GameData(spark, source_dir).item_year_score
+def build_item_year_score(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build table ``item_year_score`` and publish it (replacing the previous version)."""
+    return _publish(spark, "item_year_score", GameData(spark, source_dir).item_year_score, out_dir)
 
 
-def build_release_year_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return GameData(spark, source_dir).release_year_sentiment
+def build_release_year_sentiment(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build table ``release_year_sentiment`` and publish it (replacing the previous version)."""
+    return _publish(spark, "release_year_sentiment", GameData(spark, source_dir).release_year_sentiment, out_dir)
 
 
-def build_item_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return GameData(spark, source_dir).item_features
+def build_item_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build table ``item_features`` and publish it (replacing the previous version)."""
+    return _publish(spark, "item_features", GameData(spark, source_dir).item_features, out_dir)
 
 
 # ---------------------------------------------------------------- genre queries

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from ludoscope.functions.sentiment import score_reviews
@@ -11,31 +13,49 @@ from ludoscope.sources import literal as L
 from ludoscope.sources.store import TableStore, new_version
 from ludoscope.sources.tables import RawInputs
 
+# Stored layout: tables answering per-key lookups are split on that key.
+PARTITION_KEYS = {"genre_user_playtime": ["genre"], "item_year_score": ["posted_year"]}
+
 BUILD_TABLES = ["games", "item_labels", "reviews", "ownership", "genre_year_playtime",
                 "genre_user_playtime", "item_year_score", "release_year_sentiment", "item_features"]
 
 
+def _stage_all(store: TableStore, version: str, tables: dict) -> dict:
+    """Write independent tables of one commit as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(store.stage, name, df, version, parts)
+                   for name, (df, parts) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def full_build(raw: RawInputs, store: TableStore) -> DataFrame:
     """Build and publish every derived table as one commit; returns (table_name, row_count).
 
     The four clean tables are written first and read back, so the lexicon
     scoring and the de-duplications run once and the aggregates read compact
-    Parquet.  Nothing is visible until the final commit, and a rerun (or a
-    restart after a stop) publishes a complete new version with the same rows.
-    The per-genre and per-year tables are partitioned on the key lookups filter by.
+    Parquet.  Tables that do not depend on each other are written by
+    concurrent jobs.  Nothing is visible until the final commit, and a rerun
+    (or a restart after a stop) publishes a complete new version with the same
+    rows.  The per-genre and per-year tables are partitioned on the key lookups
+    filter by.
     """
     v = new_version()
-    games = store.stage("games", B.build_games(raw.game_catalog), v)
-    labels = store.stage("item_labels", B.build_item_labels(raw.game_catalog), v)
-    reviews = store.stage("reviews", B.build_reviews(raw.user_reviews, raw.sentiment_lexicon), v)
-    ownership = store.stage("ownership", B.build_ownership(raw.user_libraries), v)
-    store.stage("genre_year_playtime", B.build_genre_year_playtime(labels, games, ownership), v)
-    store.stage("genre_user_playtime", B.build_genre_user_playtime(labels, games, ownership), v,
-                partition_by=["genre"])
-    scores = store.stage("item_year_score", B.build_item_year_score(games, reviews), v,
-                         partition_by=["posted_year"])
-    store.stage("release_year_sentiment", B.build_release_year_sentiment(games, reviews), v)
-    store.stage("item_features", B.build_item_features(games, labels, scores), v)
+    clean = _stage_all(store, v, {
+        "games": (B.build_games(raw.game_catalog), None),
+        "item_labels": (B.build_item_labels(raw.game_catalog), None),
+        "reviews": (B.build_reviews(raw.user_reviews, raw.sentiment_lexicon), None),
+        "ownership": (B.build_ownership(raw.user_libraries), None),
+    })
+    games, labels, reviews, ownership = (clean[t] for t in ["games", "item_labels", "reviews", "ownership"])
+    aggregates = _stage_all(store, v, {
+        "genre_year_playtime": (B.build_genre_year_playtime(labels, games, ownership), None),
+        "genre_user_playtime": (B.build_genre_user_playtime(labels, games, ownership),
+                                PARTITION_KEYS["genre_user_playtime"]),
+        "item_year_score": (B.build_item_year_score(games, reviews), PARTITION_KEYS["item_year_score"]),
+        "release_year_sentiment": (B.build_release_year_sentiment(games, reviews), None),
+    })
+    store.stage("item_features",
+                B.build_item_features(games, labels, aggregates["item_year_score"]), v)
     return store.commit(v, BUILD_TABLES)
 
 
@@ -73,7 +93,7 @@ def refresh_item_year_score(store: TableStore, user_reviews: DataFrame, export_r
     if not store.exists("item_year_score"):
         base = B.build_item_year_score(games, B.build_reviews(user_reviews, lexicon))
         v0 = new_version()
-        store.stage("item_year_score", base, v0, partition_by=["posted_year"])
+        store.stage("item_year_score", base, v0, partition_by=PARTITION_KEYS["item_year_score"])
         store.commit(v0, ["item_year_score"])
     current = store.read("item_year_score")
     new = _scored_elements(export_records, lexicon)
@@ -97,6 +117,6 @@ def refresh_item_year_score(store: TableStore, user_reviews: DataFrame, export_r
     v = new_version()
     store.stage("review_history", history, v)
     store.stage("item_year_score", kept.unionByName(recomputed).select(*current.columns), v,
-                partition_by=["posted_year"])
+                partition_by=PARTITION_KEYS["item_year_score"])
     store.commit(v, ["review_history", "item_year_score"])
     return store.read("item_year_score")

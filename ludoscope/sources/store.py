@@ -9,22 +9,25 @@ versions stay on disk for readers still using them.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = ("version string, table_name string, row_count bigint, committed_at bigint, "
-                 "columns array<string>")
+                 "schema_json string")
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._columns: dict = {}
+        self._schemas: dict = {}
 
     @property
     def log_path(self) -> str:
@@ -59,8 +62,14 @@ class TableStore:
         row = self._current(name)
         if row is None:
             raise KeyError(f"table {name} has no committed version in {self.root}")
-        df = self.spark.read.parquet(self.table_path(name, row.version))
-        return df.select(*[F.col(f"`{c}`") for c in row.columns]) if row.columns else df
+        reader = self.spark.read
+        schema = T.StructType.fromJson(json.loads(row.schema_json)) if row.schema_json else None
+        if schema is not None:
+            # Declared types: partition folder names are not re-inferred (a label like
+            # "1990" stays text).
+            reader = reader.schema(schema)
+        df = reader.parquet(self.table_path(name, row.version))
+        return df.select(*[F.col(f"`{c}`") for c in schema.names]) if schema is not None else df
 
     def stage(self, name: str, df: DataFrame, version: str, partition_by=None) -> DataFrame:
         """Write one table of an open commit and return it read back from storage.
@@ -73,25 +82,34 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._columns[(name, version)] = df.columns
-        stored = self.spark.read.parquet(path)
+        self._schemas[(name, version)] = df.schema
+        stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(*[F.col(f"`{c}`") for c in df.columns])
 
+    def _schema_json(self, name: str, version: str) -> str | None:
+        schema = self._schemas.get((name, version))
+        return schema.json() if schema is not None else None
+
     def commit(self, version: str, names) -> DataFrame:
         """Publish staged tables together; returns (table_name, row_count)."""
         now = time.time_ns()
-        rows = [(version, n, self.spark.read.parquet(self.table_path(n, version)).count(), now,
-                 self._columns.get((n, version)))
-                for n in names]
+        names = list(names)
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            counts = list(pool.map(
+                lambda n: self.spark.read.parquet(self.table_path(n, version)).count(), names))
+        rows = [(version, n, c, now, self._schema_json(n, version)) for n, c in zip(names, counts)]
         log = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.log_path)
         return log.select("table_name", "row_count")
 
-    def write(self, tables: dict) -> DataFrame:
-        """Stage and commit several tables as one new version."""
+    def write(self, tables: dict, partition_by: dict | None = None) -> DataFrame:
+        """Stage and commit several tables as one new version.
+
+        ``partition_by`` maps table names to the columns their folders split on.
+        """
         version = new_version()
         for name, df in tables.items():
-            self.stage(name, df, version)
+            self.stage(name, df, version, (partition_by or {}).get(name))
         return self.commit(version, list(tables))
 
 

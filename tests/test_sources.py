@@ -54,3 +54,14 @@ def test_scan_table_prunes_and_filters(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(g), EqualTo(g,1)]" in plan
     assert df.count() == 33
+
+
+def test_partitioned_table_keeps_declared_types(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "p"))
+    # Made-up labels: one looks like a number, one needs escaping in a folder name.
+    df = spark.createDataFrame([("1990", 5, 1), ("a/b: c", 7, 2), ("RPG", 1, 3)],
+                               "genre string, playtime int, k long")
+    store.write({"t": df}, partition_by={"t": ["genre"]})
+    back = store.read("t")
+    assert back.schema == df.schema
+    assert rows_of(back) == rows_of(df)
