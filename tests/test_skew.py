@@ -67,6 +67,11 @@ def test_hot_account_share(spark, skewed):
 
 
 def test_hot_keys_combine_map_side(spark, skewed):
-    for name in ["build_genre_user_playtime", "recommendation_seeds"]:
-        plan = getattr(jobs, name)(spark, skewed)._jdf.queryExecution().executedPlan().toString()
+    from ludoscope.plans.model import GameData
+    from ludoscope.plans.recommend import recommendation_seeds
+    d = GameData(spark, skewed)
+    plans = {"genre_user_playtime": d.genre_user_playtime,
+             "recommendation_seeds": recommendation_seeds(d.ownership, d.item_features)}
+    for name, df in plans.items():
+        plan = df._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan, name
