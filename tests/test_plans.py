@@ -14,19 +14,28 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["build_games", "build_reviews", "build_ownership",
-                                  "build_genre_year_playtime", "build_item_year_score",
-                                  "top_user_for_genre", "most_recommended", "review_word_weights"])
-def test_no_python_evaluation(spark, data_root, name):
-    plan = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+BUILT = ["games", "reviews", "ownership", "genre_year_playtime", "genre_user_playtime",
+         "item_year_score", "item_features"]
+
+
+@pytest.mark.parametrize("name", BUILT)
+def test_builds_run_without_python(spark, data_root, name):
+    plan = plan_text(getattr(GameData(spark, f"{data_root}/sf0.001"), name))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "FlatMapCoGroupsInPandas" not in plan
 
 
+@pytest.mark.parametrize("name", ["top_user_for_genre", "most_recommended", "review_word_weights",
+                                  "genre_year_playtime_first_owner", "orphan_item_refs"])
+def test_queries_run_without_python(spark, data_root, name):
+    plan = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
 def test_scans_are_pruned(spark, data_root):
-    df = jobs.build_ownership(spark, f"{data_root}/sf0.001")
-    plan = plan_text(df)
-    assert "item_name" not in plan.split("ReadSchema")[1].split("\n")[0]
+    plan = plan_text(GameData(spark, f"{data_root}/sf0.001").ownership)
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "item_name" not in read_schema and "account_id" not in read_schema
 
 
 def test_genre_argument_equals_filtered_all_genres(spark, data_root):
