@@ -45,6 +45,7 @@ def build_games(spark: SparkSession, source_dir: str, out_dir: str | None = None
 
 
 def catalog_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalogue line the games build leaves out, with the first reason (missing id, repeated id, missing title, no release year)."""
     return B.catalog_quarantine(GameData(spark, source_dir).raw.game_catalog)
 
 
@@ -64,6 +65,7 @@ def build_ownership(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 
 def build_genre_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each game's distinct genres with its release year (0 when unknown) and every owner's playtime; unowned games keep one row with playtime 0."""
     return GameData(spark, source_dir).genre_facts
 
 
@@ -95,18 +97,22 @@ def build_item_features(spark: SparkSession, source_dir: str, out_dir: str | Non
 # ---------------------------------------------------------------- genre queries
 
 def top_year_for_genre(spark: SparkSession, source_dir: str, genre: str | None = None) -> DataFrame:
+    """Per genre, the release year with the most playtime (ties: earliest); ``genre`` keeps one genre, ignoring case."""
     return G.top_year_for_genre(GameData(spark, source_dir).genre_year_playtime, genre)
 
 
 def top_user_for_genre(spark: SparkSession, source_dir: str, genre: str | None = None) -> DataFrame:
+    """Per genre, the user with the most playtime and that user's three best release years; ``genre`` keeps one genre, ignoring case."""
     return G.top_user_for_genre(GameData(spark, source_dir).genre_user_playtime, genre)
 
 
 def user_genre_playtime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Playtime per (genre, user) over all release years: the ranking behind the top user per genre."""
     return G.user_genre_playtime(GameData(spark, source_dir).genre_user_playtime)
 
 
 def genre_report_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One JSON answer per genre: its top year and its top user's best years, ready to serve."""
     d = GameData(spark, source_dir)
     return G.genre_report_json(G.top_year(d.genre_year_playtime), G.top_user(d.genre_user_playtime))
 
@@ -116,69 +122,83 @@ def _first_owner(d: GameData) -> DataFrame:
 
 
 def genre_year_playtime_first_owner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genre and release-year playtime counting each game once, with its first owner's playtime (the original service's numbers)."""
     return G.genre_year_playtime_first_owner(_first_owner(GameData(spark, source_dir)))
 
 
 def genre_user_playtime_first_owner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genre, user and release-year playtime from each game's first owner only (the original service's numbers)."""
     return G.genre_user_playtime_first_owner(_first_owner(GameData(spark, source_dir)))
 
 
 def top_year_for_genre_as_written(spark: SparkSession, source_dir: str,
                                   genre: str | None = None) -> DataFrame:
+    """Top year per genre from first-owner playtime; the argument is title-cased and matched exactly, as the original service did."""
     per_year = G.genre_year_playtime_first_owner(_first_owner(GameData(spark, source_dir)))
     return G.top_year_for_genre_as_written(per_year, genre)
 
 
 def top_user_for_genre_as_written(spark: SparkSession, source_dir: str,
                                   genre: str | None = None) -> DataFrame:
+    """Top user per genre from first-owner playtime; the argument is title-cased and matched exactly, as the original service did."""
     per_user = G.genre_user_playtime_first_owner(_first_owner(GameData(spark, source_dir)))
     return G.top_user_for_genre_as_written(per_user, genre)
 
 
 def genre_indicator_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide multi-hot genre table: one column per genre label with each game's occurrence count."""
     return G.genre_indicator_matrix(GameData(spark, source_dir).item_label_rows)
 
 
 # ---------------------------------------------------------------- score queries
 
 def most_recommended(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Per review year, the three games with the highest score (ties: smallest item id); ``year`` keeps one year."""
     return S.most_recommended(GameData(spark, source_dir).item_year_score, year)
 
 
 def least_recommended(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Per review year, the three games with the lowest score (ties: smallest item id); ``year`` keeps one year."""
     return S.least_recommended(GameData(spark, source_dir).item_year_score, year)
 
 
 def sentiment_for_year(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Negative, neutral and positive review counts of the games released in each year; ``year`` keeps one year."""
     return S.sentiment_for_year(GameData(spark, source_dir).release_year_sentiment, year)
 
 
 def item_overall_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reviewed game, the unweighted mean of its yearly scores and how many years it has."""
     return B.item_overall_score(GameData(spark, source_dir).item_year_score)
 
 
 # ---------------------------------------------------------------- recommendations
 
 def recommendation_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games whose overall score is above the mean over all games: the recommendable set."""
     return R.recommendation_candidates(GameData(spark, source_dir).item_features)
 
 
 def recommendation_seeds(spark: SparkSession, source_dir: str, seed: str = "0") -> DataFrame:
+    """One owned game per user, drawn reproducibly by the smallest MD5 of ``seed:user:item``."""
     d = GameData(spark, source_dir)
     return R.recommendation_seeds(d.ownership, d.item_features, seed)
 
 
 def recommend_for_user(spark: SparkSession, source_dir: str, user_id: str | None = None,
                        seed: str = "0") -> DataFrame:
+    """For every user (or one, after cleaning the id), five games similar to the user's seed game among the candidates."""
     d = GameData(spark, source_dir)
     return R.recommend_for_user(d.ownership, d.item_features, user_id, 5, seed)
 
 
 def similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every game, its five most similar candidate games: a precomputed item-to-item table."""
     return R.similar_items(GameData(spark, source_dir).item_features)
 
 
 def user_recommendations_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One JSON answer per user: the seed game and the recommended titles in rank order."""
     return R.user_recommendations_json(recommend_for_user(spark, source_dir))
 
 
@@ -190,104 +210,129 @@ def _raw_tables(d: GameData) -> dict:
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of the three raw inputs: type, numeric or categorical, row count and non-null count."""
     return Rp.profile_inputs(_raw_tables(GameData(spark, source_dir)))
 
 
 def first_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first non-missing value of every column of the raw inputs, in source order, as text."""
     return Rp.first_examples(_raw_tables(GameData(spark, source_dir)))
 
 
 def catalog_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five catalogue lines in source order, as stored."""
     return Rp.catalog_preview(GameData(spark, source_dir).raw.game_catalog)
 
 
 def early_access_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many catalogue lines hold each early-access value."""
     return Rp.early_access_counts(GameData(spark, source_dir).raw.game_catalog)
 
 
 def publisher_token_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten most common '-'-separated publisher tokens and their share of all tokens."""
     return Rp.dash_token_share(GameData(spark, source_dir).raw.game_catalog, "publisher")
 
 
 def app_name_token_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten most common '-'-separated store-name tokens and their share of all tokens."""
     return Rp.dash_token_share(GameData(spark, source_dir).raw.game_catalog, "app_name")
 
 
 def tag_token_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten most common tags and their share of all tag occurrences."""
     return Rp.element_token_share(GameData(spark, source_dir).raw.game_catalog, "tags")
 
 
 def spec_token_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten most common specs and their share of all spec occurrences."""
     return Rp.element_token_share(GameData(spark, source_dir).raw.game_catalog, "specs")
 
 
 def review_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word-cloud weights of review text: 200 commonest words without stop words, scaled to the commonest."""
     d = GameData(spark, source_dir)
     return Rp.word_weights(Rp.review_texts(d.raw.user_reviews), "review", d.raw.stop_words)
 
 
 def app_name_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word-cloud weights of store names: 200 commonest words without stop words, scaled to the commonest."""
     d = GameData(spark, source_dir)
     return Rp.word_weights(d.raw.game_catalog, "app_name", d.raw.stop_words)
 
 
 def release_year_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot figures of release years: exact quartiles, whiskers and outlier count."""
     return Rp.release_year_box_stats(GameData(spark, source_dir).games)
 
 
 def release_year_box_stats_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot figures of release years from sketch quartiles with bounded rank error."""
     return Rp.release_year_box_stats(GameData(spark, source_dir).games, approx=True)
 
 
 def price_without_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games whose price lies inside the box-plot fences: the input of price histograms and densities."""
     return Rp.price_without_outliers(GameData(spark, source_dir).games)
 
 
 def price_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """20-bin histogram of prices after removing outliers."""
     return Rp.price_histogram(GameData(spark, source_dir).games)
 
 
 def playtime_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """20-bin histogram of owned-game playtime after removing outliers."""
     return Rp.playtime_histogram(GameData(spark, source_dir).ownership)
 
 
 def price_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaussian kernel density of prices after removing outliers, at 100 points."""
     return Rp.price_density(GameData(spark, source_dir).games)
 
 
 def price_year_scatter_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of games per cell of a 20 x 20 grid of release year against price."""
     return Rp.price_year_scatter_grid(GameData(spark, source_dir).games)
 
 
 def catalog_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlations of the cleaned catalogue's numeric columns."""
     return Rp.catalog_correlation_matrix(GameData(spark, source_dir).games)
 
 
 def library_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlations of the ownership table's numeric columns."""
     return Rp.library_correlation_matrix(GameData(spark, source_dir).ownership)
 
 
 def label_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every (block, label) with the number of games carrying it and its occurrences."""
     return Rp.label_vocabulary(GameData(spark, source_dir).item_labels)
 
 
 def genre_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long multi-hot genres: occurrences of each label in each game's list."""
     return Rp.genre_label_counts(GameData(spark, source_dir).item_labels)
 
 
 def capped_label_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tag, spec and developer indicators over only the first hundred label rows of each block, as the original encoding built them."""
     return Rp.capped_label_indicators(GameData(spark, source_dir).item_label_rows)
 
 
 def item_feature_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label codes of catalogue columns: each value's rank among the column's sorted distinct values, nulls last."""
     return Rp.item_feature_codes(GameData(spark, source_dir).games)
 
 
 def free_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each cleaned game's raw price text marks it as free."""
     return Rp.free_games(GameData(spark, source_dir).games_detail)
 
 
 def orphan_item_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item ids referenced by reviews or libraries with no cleaned game, and how often each occurs."""
     d = GameData(spark, source_dir)
     return Rp.orphan_item_refs(d.raw.user_reviews, d.raw.user_libraries, d.games)
 
@@ -347,6 +392,7 @@ def stream_ingest_literal_lines(spark: SparkSession, source_dir: str,
 
 def stream_review_sentiment_by_year(spark: SparkSession, source_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
+    """Stream the review export and keep sentiment counts per release year current; returns the published counts."""
     d = GameData(spark, source_dir)
     store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_review_sentiment_by_year")
     records = _feed(spark, source_dir, "user_reviews", USER_REVIEWS)
@@ -357,6 +403,7 @@ def stream_review_sentiment_by_year(spark: SparkSession, source_dir: str,
 
 def stream_genre_year_playtime(spark: SparkSession, source_dir: str,
                                out_dir: str | None = None) -> DataFrame:
+    """Stream the library export and keep playtime per genre and release year current; returns the published totals."""
     d = GameData(spark, source_dir)
     store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_genre_year_playtime")
     records = _feed(spark, source_dir, "user_libraries", USER_LIBRARIES)
@@ -367,6 +414,7 @@ def stream_genre_year_playtime(spark: SparkSession, source_dir: str,
 
 def stream_lines_per_hour(spark: SparkSession, source_dir: str,
                           out_dir: str | None = None) -> DataFrame:
+    """Stream the literal-line feed and count lines and rejected lines per arrival hour and source."""
     store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_lines_per_hour")
     lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
     SJ.run_to_end(SJ.start_lines_per_hour(spark, lines, store))
@@ -375,6 +423,7 @@ def stream_lines_per_hour(spark: SparkSession, source_dir: str,
 
 def stream_item_year_score(spark: SparkSession, source_dir: str,
                            out_dir: str | None = None) -> DataFrame:
+    """Stream the literal-line feed and merge accepted review lines into the yearly scores as they arrive."""
     d = GameData(spark, source_dir)
     store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_item_year_score")
     lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
@@ -386,11 +435,13 @@ def stream_item_year_score(spark: SparkSession, source_dir: str,
 # ---------------------------------------------------------------- approximate and learned jobs
 
 def playtime_quantiles_by_genre_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per genre, exact row count and sketch estimates of the 50th, 90th and 99th playtime percentiles."""
     d = GameData(spark, source_dir)
     return AP.playtime_quantiles_by_genre(d.item_labels, d.ownership)
 
 
 def distinct_owners_by_genre_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per genre, a sketch estimate of the number of distinct owners."""
     d = GameData(spark, source_dir)
     return AP.distinct_owners_by_genre(d.item_labels, d.ownership)
 
