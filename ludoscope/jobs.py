@@ -45,7 +45,9 @@ def build_games(spark: SparkSession, source_dir: str, out_dir: str | None = None
 
 
 def catalog_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every catalogue line the games build leaves out, with the first reason (missing id, repeated id, missing title, no release year)."""
+    """Every catalogue line the games build leaves out, with the first reason (missing id,
+    repeated id, missing title, no release year).
+    """
     return B.catalog_quarantine(GameData(spark, source_dir).raw.game_catalog)
 
 
@@ -65,7 +67,9 @@ def build_ownership(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 
 def build_genre_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each game's distinct genres with its release year (0 when unknown) and every owner's playtime; unowned games keep one row with playtime 0."""
+    """Each game's distinct genres with its release year (0 when unknown) and every owner's
+    playtime; unowned games keep one row with playtime 0.
+    """
     return GameData(spark, source_dir).genre_facts
 
 
@@ -97,17 +101,23 @@ def build_item_features(spark: SparkSession, source_dir: str, out_dir: str | Non
 # ---------------------------------------------------------------- genre queries
 
 def top_year_for_genre(spark: SparkSession, source_dir: str, genre: str | None = None) -> DataFrame:
-    """Per genre, the release year with the most playtime (ties: earliest); ``genre`` keeps one genre, ignoring case."""
+    """Per genre, the release year with the most playtime (ties: earliest); ``genre`` keeps one
+    genre, ignoring case.
+    """
     return G.top_year_for_genre(GameData(spark, source_dir).genre_year_playtime, genre)
 
 
 def top_user_for_genre(spark: SparkSession, source_dir: str, genre: str | None = None) -> DataFrame:
-    """Per genre, the user with the most playtime and that user's three best release years; ``genre`` keeps one genre, ignoring case."""
+    """Per genre, the user with the most playtime and that user's three best release years;
+    ``genre`` keeps one genre, ignoring case.
+    """
     return G.top_user_for_genre(GameData(spark, source_dir).genre_user_playtime, genre)
 
 
 def user_genre_playtime(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Playtime per (genre, user) over all release years: the ranking behind the top user per genre."""
+    """Playtime per (genre, user) over all release years: the ranking behind the top user per
+    genre.
+    """
     return G.user_genre_playtime(GameData(spark, source_dir).genre_user_playtime)
 
 
@@ -122,25 +132,33 @@ def _first_owner(d: GameData) -> DataFrame:
 
 
 def genre_year_playtime_first_owner(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Genre and release-year playtime counting each game once, with its first owner's playtime (the original service's numbers)."""
+    """Genre and release-year playtime counting each game once, with its first owner's playtime
+    (the original service's numbers).
+    """
     return G.genre_year_playtime_first_owner(_first_owner(GameData(spark, source_dir)))
 
 
 def genre_user_playtime_first_owner(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Genre, user and release-year playtime from each game's first owner only (the original service's numbers)."""
+    """Genre, user and release-year playtime from each game's first owner only (the original
+    service's numbers).
+    """
     return G.genre_user_playtime_first_owner(_first_owner(GameData(spark, source_dir)))
 
 
 def top_year_for_genre_as_written(spark: SparkSession, source_dir: str,
                                   genre: str | None = None) -> DataFrame:
-    """Top year per genre from first-owner playtime; the argument is title-cased and matched exactly, as the original service did."""
+    """Top year per genre from first-owner playtime; the argument is title-cased and matched
+    exactly, as the original service did.
+    """
     per_year = G.genre_year_playtime_first_owner(_first_owner(GameData(spark, source_dir)))
     return G.top_year_for_genre_as_written(per_year, genre)
 
 
 def top_user_for_genre_as_written(spark: SparkSession, source_dir: str,
                                   genre: str | None = None) -> DataFrame:
-    """Top user per genre from first-owner playtime; the argument is title-cased and matched exactly, as the original service did."""
+    """Top user per genre from first-owner playtime; the argument is title-cased and matched
+    exactly, as the original service did.
+    """
     per_user = G.genre_user_playtime_first_owner(_first_owner(GameData(spark, source_dir)))
     return G.top_user_for_genre_as_written(per_user, genre)
 
@@ -153,17 +171,23 @@ def genre_indicator_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- score queries
 
 def most_recommended(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
-    """Per review year, the three games with the highest score (ties: smallest item id); ``year`` keeps one year."""
+    """Per review year, the three games with the highest score (ties: smallest item id); ``year``
+    keeps one year.
+    """
     return S.most_recommended(GameData(spark, source_dir).item_year_score, year)
 
 
 def least_recommended(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
-    """Per review year, the three games with the lowest score (ties: smallest item id); ``year`` keeps one year."""
+    """Per review year, the three games with the lowest score (ties: smallest item id); ``year``
+    keeps one year.
+    """
     return S.least_recommended(GameData(spark, source_dir).item_year_score, year)
 
 
 def sentiment_for_year(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
-    """Negative, neutral and positive review counts of the games released in each year; ``year`` keeps one year."""
+    """Negative, neutral and positive review counts of the games released in each year; ``year``
+    keeps one year.
+    """
     return S.sentiment_for_year(GameData(spark, source_dir).release_year_sentiment, year)
 
 
@@ -187,7 +211,9 @@ def recommendation_seeds(spark: SparkSession, source_dir: str, seed: str = "0")
 
 def recommend_for_user(spark: SparkSession, source_dir: str, user_id: str | None = None,
                        seed: str = "0") -> DataFrame:
-    """For every user (or one, after cleaning the id), five games similar to the user's seed game among the candidates."""
+    """For every user (or one, after cleaning the id), five games similar to the user's seed game
+    among the candidates.
+    """
     d = GameData(spark, source_dir)
     return R.recommend_for_user(d.ownership, d.item_features, user_id, 5, seed)
 
@@ -210,7 +236,9 @@ def _raw_tables(d: GameData) -> dict:
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per column of the three raw inputs: type, numeric or categorical, row count and non-null count."""
+    """Per column of the three raw inputs: type, numeric or categorical, row count and non-null
+    count.
+    """
     return Rp.profile_inputs(_raw_tables(GameData(spark, source_dir)))
 
 
@@ -250,13 +278,17 @@ def spec_token_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Word-cloud weights of review text: 200 commonest words without stop words, scaled to the commonest."""
+    """Word-cloud weights of review text: 200 commonest words without stop words, scaled to the
+    commonest.
+    """
     d = GameData(spark, source_dir)
     return Rp.word_weights(Rp.review_texts(d.raw.user_reviews), "review", d.raw.stop_words)
 
 
 def app_name_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Word-cloud weights of store names: 200 commonest words without stop words, scaled to the commonest."""
+    """Word-cloud weights of store names: 200 commonest words without stop words, scaled to the
+    commonest.
+    """
     d = GameData(spark, source_dir)
     return Rp.word_weights(d.raw.game_catalog, "app_name", d.raw.stop_words)
 
@@ -272,7 +304,9 @@ def release_year_box_stats_approx(spark: SparkSession, source_dir: str) -> DataF
 
 
 def price_without_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Games whose price lies inside the box-plot fences: the input of price histograms and densities."""
+    """Games whose price lies inside the box-plot fences: the input of price histograms and
+    densities.
+    """
     return Rp.price_without_outliers(GameData(spark, source_dir).games)
 
 
@@ -317,12 +351,16 @@ def genre_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def capped_label_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tag, spec and developer indicators over only the first hundred label rows of each block, as the original encoding built them."""
+    """Tag, spec and developer indicators over only the first hundred label rows of each block, as
+    the original encoding built them.
+    """
     return Rp.capped_label_indicators(GameData(spark, source_dir).item_label_rows)
 
 
 def item_feature_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Label codes of catalogue columns: each value's rank among the column's sorted distinct values, nulls last."""
+    """Label codes of catalogue columns: each value's rank among the column's sorted distinct
+    values, nulls last.
+    """
     return Rp.item_feature_codes(GameData(spark, source_dir).games)
 
 
@@ -332,7 +370,9 @@ def free_games(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_item_refs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Item ids referenced by reviews or libraries with no cleaned game, and how often each occurs."""
+    """Item ids referenced by reviews or libraries with no cleaned game, and how often each
+    occurs.
+    """
     d = GameData(spark, source_dir)
     return Rp.orphan_item_refs(d.raw.user_reviews, d.raw.user_libraries, d.games)
 
@@ -392,7 +432,9 @@ def stream_ingest_literal_lines(spark: SparkSession, source_dir: str,
 
 def stream_review_sentiment_by_year(spark: SparkSession, source_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
-    """Stream the review export and keep sentiment counts per release year current; returns the published counts."""
+    """Stream the review export and keep sentiment counts per release year current; returns the
+    published counts.
+    """
     d = GameData(spark, source_dir)
     store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_review_sentiment_by_year")
     records = _feed(spark, source_dir, "user_reviews", USER_REVIEWS)
@@ -403,7 +445,9 @@ def stream_review_sentiment_by_year(spark: SparkSession, source_dir: str,
 
 def stream_genre_year_playtime(spark: SparkSession, source_dir: str,
                                out_dir: str | None = None) -> DataFrame:
-    """Stream the library export and keep playtime per genre and release year current; returns the published totals."""
+    """Stream the library export and keep playtime per genre and release year current; returns the
+    published totals.
+    """
     d = GameData(spark, source_dir)
     store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_genre_year_playtime")
     records = _feed(spark, source_dir, "user_libraries", USER_LIBRARIES)
@@ -414,7 +458,9 @@ def stream_genre_year_playtime(spark: SparkSession, source_dir: str,
 
 def stream_lines_per_hour(spark: SparkSession, source_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Stream the literal-line feed and count lines and rejected lines per arrival hour and source."""
+    """Stream the literal-line feed and count lines and rejected lines per arrival hour and
+    source.
+    """
     store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_lines_per_hour")
     lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
     SJ.run_to_end(SJ.start_lines_per_hour(spark, lines, store))
@@ -423,7 +469,9 @@ def stream_lines_per_hour(spark: SparkSession, source_dir: str,
 
 def stream_item_year_score(spark: SparkSession, source_dir: str,
                            out_dir: str | None = None) -> DataFrame:
-    """Stream the literal-line feed and merge accepted review lines into the yearly scores as they arrive."""
+    """Stream the literal-line feed and merge accepted review lines into the yearly scores as they
+    arrive.
+    """
     d = GameData(spark, source_dir)
     store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_item_year_score")
     lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
@@ -435,7 +483,9 @@ def stream_item_year_score(spark: SparkSession, source_dir: str,
 # ---------------------------------------------------------------- approximate and learned jobs
 
 def playtime_quantiles_by_genre_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per genre, exact row count and sketch estimates of the 50th, 90th and 99th playtime percentiles."""
+    """Per genre, exact row count and sketch estimates of the 50th, 90th and 99th playtime
+    percentiles.
+    """
     d = GameData(spark, source_dir)
     return AP.playtime_quantiles_by_genre(d.item_labels, d.ownership)
 
@@ -448,7 +498,8 @@ def distinct_owners_by_genre_approx(spark: SparkSession, source_dir: str) -> Dat
 
 def review_recommend_classifier(spark: SparkSession, source_dir: str,
                                 model_dir: str | None = None) -> DataFrame:
-    """Fit the review-text classifier (saved under the shared folder) and score held-out reviews."""
+    """Fit the review-text classifier (saved under the shared folder) and score held-out reviews.
+    """
     model_dir = model_dir or f"{run_dir(spark, 'review_recommend_classifier')}/model"
     return CL.review_recommend_classifier(GameData(spark, source_dir).raw.user_reviews, model_dir)
 
