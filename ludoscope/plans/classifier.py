@@ -63,3 +63,14 @@ def review_recommend_classifier(user_reviews: DataFrame, model_dir: str | None =
         model.write().overwrite().save(model_dir)
     held_out = labelled_reviews(user_reviews).where(is_held_out(F.col("line_no")))
     return score(model, held_out)
+
+
+def review_elements_text(user_reviews: DataFrame) -> DataFrame:
+    """Every review element of an export as (line_no, pos, text), recommend not needed."""
+    return (user_reviews.select("line_no", F.posexplode("reviews").alias("pos", "r"))
+            .select("line_no", "pos", F.coalesce("r.review", F.lit("")).alias("text")))
+
+
+def score_export(model_dir: str, user_reviews: DataFrame) -> DataFrame:
+    """Score every review of a later export with a saved model, without retraining."""
+    return score(PipelineModel.load(model_dir), review_elements_text(user_reviews))

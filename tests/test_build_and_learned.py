@@ -136,3 +136,14 @@ def test_warehouse_answers_match_jobs(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(posted_year" in plan
     assert rows_of(w.recommend_for_user()) == rows_of(jobs.recommend_for_user(spark, folder))
     assert w.table("item_year_score").columns == ["item_id", "title", "posted_year", "score"]
+
+
+def test_saved_classifier_scores_a_later_export(spark, data_root, scratch):
+    from ludoscope.plans.classifier import score_export
+    folder = f"{data_root}/sf0.01"
+    model_dir = f"{scratch}/model"
+    first = jobs.review_recommend_classifier(spark, folder, model_dir)
+    export = spark.read.parquet(f"{folder}/user_reviews.parquet")
+    again = score_export(model_dir, export)
+    assert again.count() == export.selectExpr("explode(reviews)").count()
+    assert rows_of(again.join(first.select("line_no", "pos"), ["line_no", "pos"])) == rows_of(first)
