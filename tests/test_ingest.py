@@ -40,7 +40,7 @@ def test_parse_line_cases():
     assert not L.parse_line("nowhere", ok)[0]
 
 
-def _reference_report(rows):
+def _brute_force_report(rows):
     """Brute-force report: parse with the standard literal evaluator, then check shapes."""
     out = {}
     for r in rows:
@@ -63,7 +63,7 @@ def test_ingest_report_and_sinks(spark, data_root, scratch):
     report = jobs.ingest_literal_lines(spark, folder, f"{scratch}/ingest")
     got = {r.line_no: (r.source, r.accepted, r.user_id, r.n_entries) for r in report.collect()}
     lines = spark.read.parquet(f"{folder}/literal_lines.parquet").collect()
-    assert got == _reference_report(lines)
+    assert got == _brute_force_report(lines)
     store = TableStore(spark, f"{scratch}/ingest")
     reviews = store.read("review_records")
     libraries = store.read("library_records")
