@@ -12,7 +12,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "ludoscope",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect.
 
     Adaptive execution stays on so Spark can coalesce small shuffles, split
@@ -33,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "ludoscope",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode runs everything there).
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -78,6 +78,10 @@ class TableStore:
         readers filtering on that key scan only the matching folders.
         """
         path = self.table_path(name, version)
+        if partition_by:
+            # Adaptive rebalancing by the folder key: few files per folder, and a hot key
+            # is split over several tasks instead of landing in one.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
