@@ -210,3 +210,14 @@ SELECT line_no, id,
             THEN 'no_release_year' END AS reason
 FROM game_catalog
 QUALIFY reason IS NOT NULL"""
+
+FULL_BUILD_SQL = BASE_TABLES + """
+SELECT 'games' AS table_name, count(*) AS row_count FROM games
+UNION ALL SELECT 'item_labels', count(*) FROM label_rows
+UNION ALL SELECT 'reviews', count(*) FROM reviews
+UNION ALL SELECT 'ownership', count(*) FROM ownership
+UNION ALL SELECT 'genre_year_playtime', count(*) FROM genre_year_playtime
+UNION ALL SELECT 'genre_user_playtime', count(*) FROM genre_user_playtime
+UNION ALL SELECT 'item_year_score', count(*) FROM item_year_score
+UNION ALL SELECT 'release_year_sentiment', count(*) FROM release_year_sentiment
+UNION ALL SELECT 'item_features', count(*) FROM item_features"""

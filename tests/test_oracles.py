@@ -20,6 +20,7 @@ CASES = [
     ("build_release_year_sentiment", build_sql.RELEASE_YEAR_SENTIMENT_SQL),
     ("build_item_features", build_sql.ITEM_FEATURES_SQL),
     ("item_overall_score", build_sql.ITEM_OVERALL_SCORE_SQL),
+    ("full_build", build_sql.FULL_BUILD_SQL),
     ("release_year_box_stats", reports_sql.RELEASE_YEAR_BOX_STATS_SQL),
     ("price_without_outliers", reports_sql.PRICE_WITHOUT_OUTLIERS_SQL),
     ("price_histogram", reports_sql.PRICE_HISTOGRAM_SQL),
