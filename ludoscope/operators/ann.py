@@ -2,7 +2,7 @@
 
 Candidates are clustered with Spark ML k-means under cosine distance on the
 same vectors the exact similarity uses (label indicators plus score).  Each
-candidate is stored in its two nearest clusters and each seed probes the few
+candidate is stored in its three nearest clusters and each seed probes the few
 clusters whose centroids are nearest to it, and only those
 (seed, cluster) cells are scored, exactly, by the block kernel of
 ``similarity``.  With about sqrt(n) clusters the work per seed grows with
@@ -31,7 +31,7 @@ MAX_VOCAB = 4096
 MAX_CLUSTERS = 512
 PROBE_SHARE = 0.15
 # Each candidate is stored in its nearest clusters (soft assignment).
-CANDIDATE_HOMES = 2
+CANDIDATE_HOMES = 3
 
 
 def _probe_udf(vocab: list, centroids: np.ndarray, n_probe: int):
@@ -63,7 +63,7 @@ def approx_top_similar(seeds: DataFrame, candidates: DataFrame, k: int = 5,
 
     ``candidates`` should be materialised: k-means reads it once per iteration.
     By default a seed probes 15% of the clusters (at least 4), and each candidate
-    is stored in its two nearest clusters.
+    is stored in its three nearest clusters.
     """
     ship_package(seeds.sparkSession)
     n_cands = candidates.count()
