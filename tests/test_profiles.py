@@ -64,6 +64,10 @@ def test_genre_indicator_matrix_matches_long_counts(spark, data_root):
     long = {(r.item_id, r.genre): r.n for r in jobs.genre_label_counts(spark, folder).collect()}
     labels = [c for c in wide.columns if c != "item_id"]
     assert len(set(c.lower() for c in labels)) == len(labels)
+    with_genres = {item for item, _ in long}
     for r in wide.collect():
         for c in labels:
-            assert r[c] == long.get((r.item_id, c.split("__")[0]), 0)
+            if r.item_id in with_genres:
+                assert r[c] == long.get((r.item_id, c.split("__")[0]), 0)
+            else:
+                assert r[c] is None
