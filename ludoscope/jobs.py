@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludoscope.functions.sentiment import score_reviews
+from ludoscope.functions.text import as_integer_id
 from ludoscope.plans import approx as AP
 from ludoscope.plans import batch as BT
 from ludoscope.plans import classifier as CL
@@ -165,7 +166,9 @@ def top_user_for_genre_as_written(spark: SparkSession, source_dir: str,
 
 def genre_indicator_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide multi-hot genre table: one column per genre label with each game's occurrence count."""
-    return G.genre_indicator_matrix(GameData(spark, source_dir).item_label_rows)
+    d = GameData(spark, source_dir)
+    ids = B.first_catalog_lines(d.raw.game_catalog).select(as_integer_id("id").alias("item_id"))
+    return G.genre_indicator_matrix(d.item_label_rows, ids)
 
 
 # ---------------------------------------------------------------- score queries
