@@ -69,6 +69,11 @@ def title_case(text: str) -> str:
     return text.title()
 
 
+def row_key(*cols) -> Column:
+    """A fixed-size key of several fields; nulls and empty strings stay distinct."""
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+
+
 def as_integer_id(c) -> Column:
     """Numeric id text as BIGINT; text that is not an integer gives null."""
     return strip_outer(_col(c)).try_cast("bigint")

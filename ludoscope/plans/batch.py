@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 from ludoscope.functions.sentiment import score_reviews
-from ludoscope.functions.text import as_integer_id, clean_text
+from ludoscope.functions.text import as_integer_id, clean_text, row_key
 from ludoscope.plans import build as B
 from ludoscope.sources import literal as L
 from ludoscope.sources.store import TableStore, new_version
@@ -84,39 +84,41 @@ def refresh_item_year_score(store: TableStore, user_reviews: DataFrame, export_r
                             games: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Merge a later export's review records into the stored yearly scores.
 
-    Only (item_id, posted_year) groups the export touches are recomputed,
-    from the original reviews and every merged export of those games; all
-    other rows of ``item_year_score`` are carried over unchanged.  Merged
-    review rows are kept de-duplicated in ``review_history``, so merging the
-    same export again changes nothing.
+    Review rows not seen before (in the original export or an earlier merge)
+    are appended to ``review_history``; only the (item_id, posted_year) groups
+    they touch are recomputed, from the original reviews and the history of
+    those games, and every other row of ``item_year_score`` is carried over
+    unchanged.  The history grows by the new rows only, and merging the same
+    export again finds nothing new and changes nothing.
     """
     if not store.exists("item_year_score"):
-        base = B.build_item_year_score(games, B.build_reviews(user_reviews, lexicon))
         v0 = new_version()
+        base = B.build_item_year_score(games, B.build_reviews(user_reviews, lexicon))
         store.stage("item_year_score", base, v0, partition_by=PARTITION_KEYS["item_year_score"])
         store.commit(v0, ["item_year_score"])
     current = store.read("item_year_score")
-    new = _scored_elements(export_records, lexicon)
-    if store.exists("review_history"):
-        history = store.read("review_history").unionByName(new).distinct()
-    else:
-        history = new.distinct()
-    touched = (B.clean_reviews(new).select("item_id", "posted_year").distinct()
+    new = _scored_elements(export_records, lexicon).distinct().withColumn("_k", row_key(*B.REVIEW_KEY))
+    history = store.read("review_history") if store.exists("review_history") else None
+    fresh = new if history is None else new.join(history.select("_k"), "_k", "left_anti")
+    v = new_version()
+    fresh = store.stage("review_history", fresh, v)
+    touched = (B.clean_reviews(fresh.drop("_k")).select("item_id", "posted_year").distinct()
                .join(games.select("item_id"), "item_id", "left_semi"))
     touched_items = touched.select("item_id").distinct()
-    original = B.review_elements(user_reviews).withColumn(
-        "_id", as_integer_id(clean_text("item_id"))).join(
-        touched_items.withColumnRenamed("item_id", "_id"), "_id", "left_semi").drop("_id")
-    original = score_reviews(original, "review", lexicon, ["line_no", "pos"]).select(
-        *B.REVIEW_KEY, "sentiment")
-    reviews = B.clean_reviews(original.unionByName(history))
+
+    def of_touched(elements: DataFrame) -> DataFrame:
+        keyed = elements.withColumn("_id", as_integer_id(clean_text("item_id")))
+        return keyed.join(touched_items.withColumnRenamed("item_id", "_id"), "_id", "left_semi").drop("_id")
+
+    original = score_reviews(of_touched(B.review_elements(user_reviews)), "review", lexicon,
+                             ["line_no", "pos"]).select(*B.REVIEW_KEY, "sentiment")
+    merged = fresh.drop("_k") if history is None else history.drop("_k").unionByName(fresh.drop("_k"))
+    reviews = B.clean_reviews(original.unionByName(of_touched(merged)))
     recomputed = (B.item_year_counts(reviews).join(touched, ["item_id", "posted_year"], "left_semi")
                   .join(games.select("item_id", "title"), "item_id")
                   .select("item_id", "title", "posted_year", B.score_from_counts().alias("score")))
     kept = current.join(touched, ["item_id", "posted_year"], "left_anti")
-    v = new_version()
-    store.stage("review_history", history, v)
     store.stage("item_year_score", kept.unionByName(recomputed).select(*current.columns), v,
                 partition_by=PARTITION_KEYS["item_year_score"])
-    store.commit(v, ["review_history", "item_year_score"])
+    store.commit(v, ["review_history", "item_year_score"], appended=["review_history"])
     return store.read("item_year_score")

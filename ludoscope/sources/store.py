@@ -2,6 +2,8 @@
 
 Each write puts every table of the commit in a new version folder; only then
 is one row per table appended to the commit log, in a single Spark write.
+A commit either replaces a table or appends rows to it; a table reads as its
+last replacing version plus the appends committed after it.
 Readers resolve a table through the log, so they never see a partly written
 version, and a stopped run leaves only unreferenced folders behind.  Old
 versions stay on disk for readers still using them.
@@ -20,7 +22,8 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = ("version string, table_name string, row_count bigint, committed_at bigint, "
-                 "schema_json string")
+                 "schema_json string, mode string")
+APPEND = "append"
 
 
 class TableStore:
@@ -42,33 +45,36 @@ class TableStore:
     def table_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/version={version}"
 
-    def _current(self, name: str):
+    def _versions(self, name: str) -> list:
+        """Commit rows making up the table now: its last full version and later appends."""
         log = self._log()
         if log is None:
-            return None
-        row = (log.where(F.col("table_name") == name)
-               .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
-        return row[0] if row else None
+            return []
+        rows = (log.where(F.col("table_name") == name)
+                .orderBy(F.col("committed_at"), F.col("version")).collect())
+        starts = [i for i, r in enumerate(rows) if r.mode != APPEND]
+        return rows[starts[-1]:] if starts else rows
 
     def current_version(self, name: str) -> str | None:
-        row = self._current(name)
-        return row.version if row else None
+        rows = self._versions(name)
+        return rows[-1].version if rows else None
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The published version of a table, columns in their written order."""
-        row = self._current(name)
-        if row is None:
+        """The published rows of a table, columns in their written order."""
+        rows = self._versions(name)
+        if not rows:
             raise KeyError(f"table {name} has no committed version in {self.root}")
         reader = self.spark.read
+        row = rows[-1]
         schema = T.StructType.fromJson(json.loads(row.schema_json)) if row.schema_json else None
         if schema is not None:
             # Declared types: partition folder names are not re-inferred (a label like
             # "1990" stays text).
             reader = reader.schema(schema)
-        df = reader.parquet(self.table_path(name, row.version))
+        df = reader.parquet(*[self.table_path(name, r.version) for r in rows])
         return df.select(*[F.col(f"`{c}`") for c in schema.names]) if schema is not None else df
 
     def stage(self, name: str, df: DataFrame, version: str, partition_by=None) -> DataFrame:
@@ -94,14 +100,19 @@ class TableStore:
         schema = self._schemas.get((name, version))
         return schema.json() if schema is not None else None
 
-    def commit(self, version: str, names) -> DataFrame:
-        """Publish staged tables together; returns (table_name, row_count)."""
+    def commit(self, version: str, names, appended=()) -> DataFrame:
+        """Publish staged tables together; returns (table_name, row_count).
+
+        Tables named in ``appended`` add their staged rows to the published
+        ones; the others replace them.
+        """
         now = time.time_ns()
         names = list(names)
         with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
             counts = list(pool.map(
                 lambda n: self.spark.read.parquet(self.table_path(n, version)).count(), names))
-        rows = [(version, n, c, now, self._schema_json(n, version)) for n, c in zip(names, counts)]
+        rows = [(version, n, c, now, self._schema_json(n, version), APPEND if n in appended else None)
+                for n, c in zip(names, counts)]
         log = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.log_path)
         return log.select("table_name", "row_count")

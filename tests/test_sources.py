@@ -65,3 +65,18 @@ def test_partitioned_table_keeps_declared_types(spark, scratch):
     back = store.read("t")
     assert back.schema == df.schema
     assert rows_of(back) == rows_of(df)
+
+
+def test_store_appends_and_replaces(spark, scratch):
+    from ludoscope.sources.store import new_version
+    store = TableStore(spark, os.path.join(scratch, "a"))
+    store.write({"h": spark.range(3)})
+    v = new_version()
+    store.stage("h", spark.range(10, 12), v)
+    store.commit(v, ["h"], appended=["h"])
+    assert sorted(r.id for r in store.read("h").collect()) == [0, 1, 2, 10, 11]
+    # A staged but uncommitted append is invisible.
+    store.stage("h", spark.range(20, 22), new_version())
+    assert store.read("h").count() == 5
+    store.write({"h": spark.range(100, 101)})
+    assert [r.id for r in store.read("h").collect()] == [100]
