@@ -133,3 +133,16 @@ def test_token_share(spark):
     toks = one_col(spark, ["a-b", "a", "c"]).select(F.explode(dash_tokens("v")).alias("token"))
     got = [(r.token, r.percent) for r in token_share(toks).orderBy("rank").collect()]
     assert got == [("a", 50.0), ("b", 25.0), ("c", 25.0)]
+
+
+def test_lexicon_join_path_equals_embedded_path(spark, data_root):
+    from ludoscope.functions import sentiment as S
+    from ludoscope.plans.build import review_elements
+    folder = f"{data_root}/sf0.01"
+    elements = review_elements(spark.read.parquet(f"{folder}/user_reviews.parquet"))
+    lexicon = spark.read.parquet(f"{folder}/sentiment_lexicon.parquet")
+    embedded = S.score_reviews(elements, "review", lexicon, ["line_no", "pos"])
+    joined = S._score_by_join(elements, "review", lexicon, ["line_no", "pos"], "polarity", "sentiment")
+    a = {(r.line_no, r.pos): (round(r.polarity, 12), r.sentiment) for r in embedded.collect()}
+    b = {(r.line_no, r.pos): (round(r.polarity, 12), r.sentiment) for r in joined.collect()}
+    assert a == b and len(a) > 0
