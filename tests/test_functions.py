@@ -146,3 +146,18 @@ def test_lexicon_join_path_equals_embedded_path(spark, data_root):
     a = {(r.line_no, r.pos): (round(r.polarity, 12), r.sentiment) for r in embedded.collect()}
     b = {(r.line_no, r.pos): (round(r.polarity, 12), r.sentiment) for r in joined.collect()}
     assert a == b and len(a) > 0
+
+
+def test_integer_labels_give_the_same_neighbours(spark, data_root):
+    from pyspark.sql import functions as F
+    from ludoscope.operators.similarity import top_similar
+    from ludoscope.plans.model import GameData
+    folder = f"{data_root}/sf0.001"
+    seeds = GameData(spark, folder).item_features.select(F.col("item_id").alias("seed_id"),
+                                                         "labels", "score")
+    cands = GameData(spark, folder).item_features.select("item_id", "labels", "score")
+    texts = top_similar(seeds, cands, 5, seed_chunk=64, cand_block=128, integer_labels=False)
+    ids = top_similar(seeds, cands, 5, seed_chunk=64, cand_block=128, integer_labels=True)
+    def as_set(df):
+        return sorted(tuple(r) for r in df.collect())
+    assert as_set(texts) == as_set(ids)
