@@ -18,7 +18,8 @@ def build_session(master: str | None = None, app_name: str = "ludoscope",
 
     Adaptive execution stays on so Spark can coalesce small shuffles, split
     skewed join partitions and turn joins into broadcasts when the measured
-    size of a side is small.  Streaming state lives in RocksDB, so exact
+    size of a side is small.  Checkpoint files are removed by Spark once the
+    checkpointed data is no longer referenced.  Streaming state lives in RocksDB, so exact
     de-duplication state can outgrow executor memory.  The web UI and console
     progress bars are off: jobs are non-interactive.
     """
@@ -30,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "ludoscope",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
