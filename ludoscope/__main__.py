@@ -3,7 +3,7 @@
     spark-submit --py-files ludoscope.zip ludoscope/__main__.py <job> <source_dir> [--out PATH]
     python -m ludoscope top_year_for_genre /data/raw --arg genre=rpg --show 20
 
-The result is written as Parquet to ``--out`` (replacing it) or printed.
+The result is written as Parquet to ``--out`` (a folder that must not exist yet) or printed.
 Job arguments such as ``genre``, ``year``, ``user_id`` or ``out_dir`` are passed
 with ``--arg name=value``.
 """
@@ -42,7 +42,7 @@ def main(argv=None) -> None:
     spark = build_session()
     df = fn(spark, args.source_dir, **kwargs)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -60,7 +60,7 @@ def review_recommend_classifier(user_reviews: DataFrame, model_dir: str | None =
     """Train on the kept-in examples, save the model, score the held-out ones."""
     model = fit(user_reviews)
     if model_dir:
-        model.write().overwrite().save(model_dir)
+        model.write().save(model_dir)
     held_out = labelled_reviews(user_reviews).where(is_held_out(F.col("line_no")))
     return score(model, held_out)
 

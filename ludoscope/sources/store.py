@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = ("version string, table_name string, row_count bigint, committed_at bigint, "
-                 "schema_json string, mode string")
+                 "schema_json string, mode string, tag string")
 APPEND = "append"
 
 
@@ -88,7 +88,9 @@ class TableStore:
             # Adaptive rebalancing by the folder key: few files per folder, and a hot key
             # is split over several tasks instead of landing in one.
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite")
+        # A new version folder never exists yet; refusing an existing path means a
+        # store never deletes anything.
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -100,19 +102,25 @@ class TableStore:
         schema = self._schemas.get((name, version))
         return schema.json() if schema is not None else None
 
-    def commit(self, version: str, names, appended=()) -> DataFrame:
+    def has_tag(self, tag: str) -> bool:
+        """Whether a commit carrying ``tag`` was published (for idempotent replays)."""
+        log = self._log()
+        return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
+
+    def commit(self, version: str, names, appended=(), tag: str | None = None) -> DataFrame:
         """Publish staged tables together; returns (table_name, row_count).
 
         Tables named in ``appended`` add their staged rows to the published
-        ones; the others replace them.
+        ones; the others replace them.  ``tag`` marks the commit so a replayed
+        step can see that it was already published.
         """
         now = time.time_ns()
         names = list(names)
         with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
             counts = list(pool.map(
                 lambda n: self.spark.read.parquet(self.table_path(n, version)).count(), names))
-        rows = [(version, n, c, now, self._schema_json(n, version), APPEND if n in appended else None)
-                for n, c in zip(names, counts)]
+        rows = [(version, n, c, now, self._schema_json(n, version), APPEND if n in appended else None,
+                 tag) for n, c in zip(names, counts)]
         log = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.log_path)
         return log.select("table_name", "row_count")

@@ -115,3 +115,12 @@ def test_stream_item_year_score_restart(spark, data_root, scratch):
 def test_registered_stream_jobs_run(spark, data_root, name, scratch):
     df = getattr(jobs, name)(spark, f"{data_root}/sf0.001", f"{scratch}/out")
     assert df.count() > 0
+
+
+def test_replayed_batch_is_published_once(spark, scratch):
+    store = TableStore(spark, f"{scratch}/sinks")
+    rows = spark.range(4).toDF("line_no")
+    SJ.publish_batch(store, "q", 0, {"sink": rows})
+    SJ.publish_batch(store, "q", 0, {"sink": rows})  # replay after a stop
+    SJ.publish_batch(store, "q", 1, {"sink": spark.range(10, 12).toDF("line_no")})
+    assert sorted(r.line_no for r in store.read("sink").collect()) == [0, 1, 2, 3, 10, 11]
