@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -44,25 +45,27 @@ def build_session(master: str | None = None, app_name: str = "ludoscope",
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
     It is read from ``spark.checkpoint.dir``.  Only a local-mode session with
-    no such setting gets a fresh folder of its own, which is then recorded in
-    the session so every job of the session uses the same one.
+    no such setting gets a fresh folder of its own, remembered for the
+    application so that all of its jobs use the same one.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder for "
             "checkpoints and job output")
-    path = tempfile.mkdtemp(prefix="ludoscope-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="ludoscope-")
+    return _LOCAL_DIRS[app]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -73,41 +76,31 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint()`` at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd-checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
 
-_SHIPPED: set = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for pandas UDFs).
 
-    When the workers cannot already import it, the package is zipped once per
-    application into the shared folder and added with ``addPyFile``, the
-    usual way of shipping Python code to executors.
+    The package is zipped once per application into a temporary folder of the
+    driver; ``addPyFile`` then serves it to every executor, whatever storage
+    the shared folder is on.  Nothing is done when the package was already
+    shipped as an archive (``--py-files``).
     """
-    import zipfile
-
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(root)
-    if os.path.abspath(os.getcwd()) == parent and sc.master.startswith("local"):
-        _SHIPPED.add(key)
-        return
-    target = f"{shared_dir(spark)}/ludoscope/_package/{key}"
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local_target:
-        raise RuntimeError("ship the ludoscope package to executors with --py-files")
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "ludoscope.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    if os.path.isdir(root):
+        archive = os.path.join(tempfile.mkdtemp(prefix="ludoscope-package-"), "ludoscope.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for folder, _, files in os.walk(root):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+        sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
