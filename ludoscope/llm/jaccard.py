@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ BANDS = [1, 27, *(27 * 3 ** k for k in range(1, 20))]
 SMALL_GROUP = 8
 #: Members of a large group that are compared with as many others in one task.
 TILE = 4096
+#: Largest list of documents, in bytes, that is sent whole to every executor.
+BROADCAST_BYTES = 32 << 20
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -99,7 +102,16 @@ def _set_id(shingles: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
-def _publish(batches: Iterator[pa.RecordBatch], buckets: int, key: str) -> Iterator[pa.RecordBatch]:
+def _batch(rows: int, **columns: pa.Array) -> pa.RecordBatch:
+    """A batch of published rows; columns that are not given are null."""
+    kinds = {"bucket": pa.int32(), "id": None, "n": pa.int64(), "node": pa.int64(),
+             "sketch": pa.binary(), "packed": pa.binary()}
+    return pa.RecordBatch.from_arrays(
+        [columns[c] if c in columns else pa.nulls(rows, kind) for c, kind in kinds.items()],
+        names=list(kinds))
+
+
+def _publish(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and packed signatures for each bucket."""
     seen: set[int] = set()  # copies within a task publish once
     for batch in batches:
@@ -116,11 +128,9 @@ def _publish(batches: Iterator[pa.RecordBatch], buckets: int, key: str) -> Itera
                     seen.add(ids[-1])
                     nodes.append(ids[-1])
                     keys.append(published_signatures(shingles))
-            n = part.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(sketches, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                names=[key, "n_shingles", "node", "sketch", "bucket", "packed"])
+            bucket = pa.array(np.arange(part.num_rows) % buckets, pa.int32())
+            yield _batch(part.num_rows, bucket=bucket, id=part.column(0), n=pa.array(sizes, pa.int64()),
+                         node=pa.array(ids, pa.int64()), sketch=pa.array(sketches, pa.binary()))
             if not nodes:
                 continue
             owner = np.repeat(np.arange(len(nodes)), [len(k) for k in keys])
@@ -135,21 +145,32 @@ def _publish(batches: Iterator[pa.RecordBatch], buckets: int, key: str) -> Itera
                 packed.append(np.concatenate((
                     [len(own)], np.array(nodes, np.int64)[own], counts, flat[rows].view(np.int64)))
                     .astype(np.int64).tobytes())
-            m = len(used)
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(m, part.column(0).type), *(pa.nulls(m, pa.int64()) for _ in range(2)),
-                 pa.nulls(m, pa.binary()), pa.array(used, pa.int32()), pa.array(packed, pa.binary())],
-                names=[key, "n_shingles", "node", "sketch", "bucket", "packed"])
+            yield _batch(len(used), bucket=pa.array(used, pa.int32()),
+                         packed=pa.array(packed, pa.binary()), id=pa.nulls(len(used), part.column(0).type))
 
 
-def _match(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs that share signatures of one bucket, and the members of large groups.
+def _match(rows: pa.Table) -> pa.Table:
+    """Document rows as they are, and what the signatures of one bucket tell.
 
-    A pair has the number of shared signatures as ``shared``; a member of a large
-    group has its signature as ``a`` and null there.
+    A pair that shares signatures has their number as ``shared``; a member of a
+    large group has its signature as ``a`` and null there.
     """
-    keys, nodes = [], []
-    for packed in rows["packed"]:
+    found = pa.Table.from_pandas(_match_signatures(rows["packed"].drop_null().to_pylist()),
+                                 preserve_index=False)
+    docs = rows.filter(pc.is_null(rows["packed"])).select(["id", "n", "node", "sketch"])
+    empty = {name: pa.nulls(len(docs), pa.int64()) for name in ("a", "b", "shared")}
+    for name, values in empty.items():
+        docs = docs.append_column(name, values)
+    blank = pa.table({f.name: pa.nulls(len(found), f.type) for f in docs.schema
+                      if f.name not in empty})
+    for name in empty:
+        blank = blank.append_column(name, found[name].cast(pa.int64()))
+    return pa.concat_tables([docs, blank])
+
+
+def _match_signatures(blobs: list[bytes]) -> pd.DataFrame:
+    keys, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for packed in blobs:
         values = np.frombuffer(packed, np.int64)
         n = values[0]
         nodes.append(np.repeat(values[1:n + 1], values[n + 1:2 * n + 1]))
@@ -215,6 +236,35 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(check("set_a", "set_b")).select("a", "b").checkpoint())
 
 
+def _apart(groups: DataFrame, component: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Pairs within a group but in different components that sizes and sketches let pass."""
+    members = (groups.join(component, "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    divided = (members.groupBy("signature")
+               .agg(F.count("*").alias("size"), F.min("component").alias("low"),
+                    F.max("component").alias("high")).where("low != high")
+               .select("signature", F.ceil(F.col("size") / TILE).alias("tiles")))
+    own = F.pmod("node", "tiles")
+    return (members.join(divided, "signature")
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+            .select("signature", F.least(own, "other").alias("tile"),
+                    F.greatest(own, "other").alias("tile2"), "node", "component")
+            .join(sketched, "node").groupBy("signature", "tile", "tile2")
+            .applyInPandas(_compare_apart, "a long, b long").distinct())
+
+
+def _whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, set`` for the documents (``id, text``) that ``nodes`` (``node, id``) name."""
+    @F.pandas_udf("binary")
+    def to_set(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: shingle_set(t).tobytes())
+
+    if 16 * nodes.count() <= BROADCAST_BYTES:  # two longs a row
+        nodes = F.broadcast(nodes)
+    return (docs.join(nodes, "id").select("node", to_set("text").alias("set"))
+            .dropDuplicates(["node"]).checkpoint())
+
+
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text",
                  buckets: int | None = None) -> DataFrame:
     """``key, n_shingles, component_id`` for every document.
@@ -228,72 +278,54 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kind = docs.schema[key].dataType.simpleString()
-    published = docs.select(key, text).mapInArrow(
-        lambda batches: _publish(batches, buckets, key),
-        f"`{key}` {kind}, n_shingles long, node long, sketch binary, bucket int, packed binary"
-    ).checkpoint()
-    rows = published.where("bucket is null").select(F.col(key).alias("id"), "n_shingles", "node", "sketch")
-    matched = (published.where("bucket is not null").select("bucket", "packed").groupBy("bucket")
-               .applyInPandas(_match, "a long, b long, shared long").checkpoint())
-    del published
+    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    kind = docs.schema["id"].dataType.simpleString()
+    row = f"id {kind}, n long, node long, sketch binary"
+    matched = (docs.mapInArrow(lambda batches: _publish(batches, buckets),
+                               f"bucket int, {row}, packed binary")
+               .groupBy("bucket").applyInArrow(_match, f"{row}, a long, b long, shared long")
+               .checkpoint())
+    rows = matched.where("n is not null").select("id", "n", "node", "sketch")
     nodes = (rows.where("node is not null").groupBy("node")
-             .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"),
+             .agg(F.min("id").alias("id"), F.first("n").alias("n"),
                   F.max("sketch").alias("sketch")).checkpoint())
+    sketched = nodes.select("node", "n", "sketch")
+    groups = (matched.where("a is not null and shared is null")
+              .select(F.col("a").alias("signature"), F.col("b").alias("node")))
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
         return pd.Series([_close(*x) for x in zip(a, b, n_a, n_b)], dtype=bool)
 
-    sketched = nodes.select("node", "n", "sketch")
+    # Pairs that may be similar: those met in small groups or through a group's first member,
+    # and those in large groups that these do not connect.
     pairs = (matched.where("shared is not null").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
              .join(sketched.toDF("a", "n_a", "sketch_a"), "a")
              .join(sketched.toDF("b", "n_b", "sketch_b"), "b")
              .where(close("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b", "shared").checkpoint())
-    groups = matched.where("shared is null").select(F.col("a").alias("signature"), F.col("b").alias("node"))
-
-    @F.pandas_udf("binary")
-    def to_set(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingle_set(t).tobytes())
-
-    involved = (pairs.select(F.explode(F.array("a", "b")).alias("node"))
-                .union(groups.select("node")).distinct().join(nodes.select("node", "id"), "node"))
-    sets = (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(involved, "id")
-            .select("node", to_set("text").alias("set")).dropDuplicates(["node"]).checkpoint())
+    unmet = _apart(groups, connected_components(pairs), sketched)
+    pairs = pairs.union(unmet.withColumn("shared", F.lit(1).cast("long"))).checkpoint()
+    maybe = connected_components(pairs).toDF("node", "maybe").checkpoint()
+    sets = _whole_sets(docs, maybe.join(nodes, "node").select("node", "id").checkpoint())
 
-    # First one link for each set, with the partner it shares most signatures with.
+    # First one link for each set is verified, with the partner of most shared signatures.
     likely = (pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
               .select("a", "b"))
     links = _verify(likely, sets)
-    joined = connected_components(links)
-    component = joined.select("node", "component")
+    component = connected_components(links)
 
-    # Then all other pairs that are still apart.
-    def named(side: str) -> DataFrame:
-        return component.toDF(side, f"in_{side}")
-
-    apart = (pairs.select("a", "b").join(named("a"), "a", "left").join(named("b"), "b", "left")
+    # Then every pair that is still apart, within what may be connected at all.
+    left, right = component.toDF("a", "in_a"), component.toDF("b", "in_b")
+    apart = (pairs.join(left, "a", "left").join(right, "b", "left")
              .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b"))
-    members = (groups.join(component, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    divided = (members.groupBy("signature")
-               .agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                    F.max("component").alias("high")).where("low != high")
-               .select("signature", F.ceil(F.col("size") / TILE).alias("tiles")))
-    own = F.pmod("node", "tiles")
-    met = (members.join(divided, "signature")
-           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-           .select("signature", F.least(own, "other").alias("tile"),
-                   F.greatest(own, "other").alias("tile2"), "node", "component")
-           .join(sketched, "node").groupBy("signature", "tile", "tile2")
-           .applyInPandas(_compare_apart, "a long, b long"))
-    more = _verify(apart.union(met).distinct(), sets)
+    inner = groups.join(maybe, "node").select(F.xxhash64("signature", "maybe").alias("signature"), "node")
+    more = _verify(apart.union(_apart(inner, component, sketched)).distinct(), sets)
     whole = connected_components(links.union(more))
 
     lowest = (nodes.select("node", "id").join(whole, "node", "left")
               .select("node", "id", F.coalesce("component", "node").alias("component")))
     smallest = lowest.groupBy("component").agg(F.min("id").alias("component_id"))
     answer = lowest.join(smallest, "component").select("node", "component_id")
-    return (rows.select("id", "n_shingles", "node").join(answer, "node", "left")
-            .select(F.col("id").alias(key), "n_shingles",
+    return (rows.select("id", "n", "node").join(answer, "node", "left")
+            .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
                     F.coalesce("component_id", "id").alias("component_id")))
