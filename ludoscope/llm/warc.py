@@ -182,7 +182,8 @@ def normalise(records: DataFrame, revisits: DataFrame) -> DataFrame:
                 rows.append((target, f"{target}.idx", n))
             yield pd.DataFrame(rows, columns=["file", "index", "records"])
 
-    files = records.select("file").distinct().join(revisits, "file", "left")
+    files = records.select("file").distinct().join(revisits, "file", "left").checkpoint()
+    files = files.repartition(max(1, files.count()), "file")  # a task for each archive
     return files.mapInPandas(rewrite, "file string, index string, records long").checkpoint()
 
 
@@ -220,6 +221,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
                                 {"page_id": "Int64", "refers_to": "Int64"})
 
     ship_package(archives.sparkSession)
-    return archives.mapInPandas(
+    return archives.repartition(max(1, archives.count()), "file").mapInPandas(
         read, "page_id long, url string, record_type string, payload_bytes long, "
               "payload_digest string, refers_to long, payload binary")
