@@ -124,8 +124,8 @@ def search_top_k(vectors: DataFrame, is_query, k: int = 10, scale: float = 1024.
               .select(F.monotonically_increasing_id().alias("row"),
                       F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
               .mapInPandas(to_blocks, "block binary").checkpoint())
-    groups = max(1, blocks.count() // 8)
-    queries = (blocks.coalesce(groups).mapInPandas(to_queries, "queries binary")
+    n_blocks = blocks.count()
+    queries = (blocks.coalesce(max(1, n_blocks // 8)).mapInPandas(to_queries, "queries binary")
                .withColumn("part", F.monotonically_increasing_id()).checkpoint())
     parts = [r["part"] for r in queries.select("part").collect()]
     if not parts:
@@ -133,6 +133,6 @@ def search_top_k(vectors: DataFrame, is_query, k: int = 10, scale: float = 1024.
     best = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     asked = F.explode(F.array(*[F.lit(p) for p in parts])).alias("part")
     return (blocks.select("block", asked).join(queries, "part").select("block", "queries")
-            .mapInPandas(score, "row long, query_id long, vec_id long, score long")
+            .repartition(n_blocks * len(parts)).mapInPandas(score, "row long, query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
