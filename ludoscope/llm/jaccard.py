@@ -11,7 +11,7 @@ band of sizes; documents near the end of a band also publish for the next one.
 
 Documents that share a signature are compared by parity bit sketches, whose
 Hamming distance never exceeds the true difference, and the rest by their whole
-sets.  Large groups are first linked through one member; afterwards only members
+sets.  Large groups are first linked through their most central member; afterwards only members
 that are still apart are compared, so groups of copies cost no pairs.
 """
 
@@ -32,7 +32,7 @@ from ludoscope.session import ensure_checkpoint_dir, ship_package
 
 SHINGLE = 5
 #: Smallest set size of each band; sets below the second one use single shingles as parts.
-BANDS = [1, 27, *(27 * 3 ** k for k in range(1, 20))]
+BANDS = [1, *(27 << k for k in range(32))]
 #: Groups up to this size are compared pair by pair, larger ones through a member first.
 SMALL_GROUP = 8
 #: Members of a large group that are compared with as many others in one task.
@@ -53,8 +53,8 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the number of shingles in each of at least as many slots as there are shingles."""
-    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    """Parity of the number of shingles in each of at least four slots for each shingle."""
+    bits = max(256, 4 << (len(shingles) - 1).bit_length())
     slots = (shingles >> np.uint64(20)).astype(np.int64) & (bits - 1)
     return np.packbits(np.bincount(slots, minlength=bits) & 1).tobytes()
 
@@ -73,7 +73,9 @@ def part_signatures(shingles: np.ndarray, band: int, count: int) -> np.ndarray:
     if band == 0:
         keys = mix64(shingles) | np.uint64(15 << 60)
     else:
-        parts = (mix64(shingles + np.uint64(band)) >> np.uint64(32)) % np.uint64(BANDS[band + 1])
+        # About 1 to 2 shingles a part; fewer for small sets, which might else fill too few parts.
+        dealt = BANDS[band + 1] if band == 1 else BANDS[band]
+        parts = (mix64(shingles + np.uint64(band)) >> np.uint64(32)) % np.uint64(dealt)
         order = np.argsort(parts)
         parts, shingles = parts[order], shingles[order]
         starts = np.flatnonzero(np.diff(parts, prepend=parts[:1] + np.uint64(1)))
@@ -187,13 +189,13 @@ def _match_signatures(blobs: list[bytes]) -> pd.DataFrame:
     sizes = np.diff(np.append(starts, len(keys)))
     size, first = np.repeat(sizes, sizes), np.repeat(starts, sizes)
     large = size > SMALL_GROUP
-    left, right = [nodes[first[large]]], [nodes[large]]
+    left, right = [nodes[:0]], [nodes[:0]]
     for gap in range(1, SMALL_GROUP):
         at = np.flatnonzero(~large[gap:] & (first[gap:] == first[:len(first) - gap])) + gap
         left.append(nodes[at - gap])
         right.append(nodes[at])
     pairs = pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)})
-    pairs = pairs[pairs["a"] != pairs["b"]].groupby(["a", "b"]).size().reset_index(name="shared")
+    pairs = pairs.groupby(["a", "b"]).size().reset_index(name="shared")
     groups = pd.DataFrame({"a": keys[large], "b": nodes[large]})
     return pd.concat([pairs, groups]).astype({"shared": "Int64"})
 
@@ -205,24 +207,47 @@ def _close(a: bytes, b: bytes, n_a: int, n_b: int) -> bool:
         fold(a, size) ^ fold(b, size)).sum()) <= n_a + n_b)
 
 
-def _compare_apart(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one group (or two tiles of it) in different components that sketches let pass."""
-    rows = rows.drop_duplicates("node").sort_values("n").reset_index(drop=True)
-    size = min(map(len, rows["sketch"]))
-    sketches = np.stack([fold(s, size) for s in rows["sketch"]])
-    n, node, component = (rows[c].to_numpy() for c in ("n", "node", "component"))
-    main = rows["component"].mode()[0]
-    left, right = [], []
-    for i in np.flatnonzero(component != main):
-        low, high = np.searchsorted(n, [-(-3 * n[i] // 4), 4 * n[i] // 3 + 1])
-        near = np.bitwise_count(sketches[low:high] ^ sketches[i]).sum(1, dtype=np.int64)
-        hits = low + np.flatnonzero((7 * near <= n[low:high] + n[i])
-                                    & (component[low:high] != component[i]))
-        left.append(np.minimum(node[hits], node[i]))
-        right.append(np.maximum(node[hits], node[i]))
-    empty = [np.zeros(0, np.int64)]
-    return pd.DataFrame({"a": np.concatenate(left or empty),
-                         "b": np.concatenate(right or empty)}).drop_duplicates()
+def _compare_group(n: np.ndarray, node: np.ndarray, component: np.ndarray, sketches: list[bytes],
+                   spanning: bool) -> np.ndarray:
+    """Pairs in different components whose sketches are close; sizes ``n`` ascend.
+
+    With ``spanning`` only as many as connect the components, by shorter sketches.
+    """
+    size = min(map(len, sketches)) // (4 if spanning else 1)
+    if max(map(len, sketches)) == size:
+        bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(n), -1)
+    else:
+        bits = np.stack([fold(s, size) for s in sketches])
+    component = np.unique(component, return_inverse=True)[1]
+    rest = np.flatnonzero(component != np.bincount(component).argmax())
+    step, found = max(1, (1 << 17) // bits.size), []
+    for at in range(0, len(rest), step):
+        own = rest[at:at + step]
+        low, high = np.searchsorted(n, [-(-3 * n[own[0]] // 4), 4 * n[own[-1]] // 3 + 1])
+        apart = np.bitwise_count(bits[own, None] ^ bits[None, low:high]).sum(2, dtype=np.int64)
+        close = ((7 * apart <= n[own, None] + n[None, low:high])
+                 & (component[own, None] != component[None, low:high]))
+        for i, other in zip(*np.nonzero(close)):
+            i, other = own[i], low + other
+            if component[i] != component[other]:
+                found.append((node[i], node[other]))
+                if spanning:
+                    component[component == component[other]] = component[i]
+    return np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1)
+
+
+def _compare_apart(rows: pd.DataFrame, spanning: bool) -> pd.DataFrame:
+    """Pairs within a group (``signature, tile, tile2``) but in different components that
+    sketches let pass."""
+    rows = rows.drop_duplicates(["signature", "tile", "tile2", "node"])
+    rows = rows.sort_values(["signature", "tile", "tile2", "n"])
+    group, n, node, component = (rows[c].to_numpy() for c in ("signature", "n", "node", "component"))
+    tiles, sketches = rows[["tile", "tile2"]].to_numpy(), rows["sketch"].tolist()
+    new = (np.diff(group) != 0) | (np.diff(tiles, axis=0) != 0).any(1)
+    edges, pairs = [0, *(np.flatnonzero(new) + 1), len(rows)], [np.zeros((0, 2), np.int64)]
+    for a, b in zip(edges, edges[1:]):
+        pairs.append(_compare_group(n[a:b], node[a:b], component[a:b], sketches[a:b], spanning))
+    return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"]).drop_duplicates()
 
 
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -236,7 +261,22 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(check("set_a", "set_b")).select("a", "b").checkpoint())
 
 
-def _apart(groups: DataFrame, component: DataFrame, sketched: DataFrame) -> DataFrame:
+def _centres(groups: DataFrame) -> DataFrame:
+    """Pairs of each member of a large group with the group's most central member.
+
+    The text that others were copied from shares more signatures with them than
+    they do among each other, so it is a member of most groups.
+    """
+    weight = groups.groupBy("node").agg(F.count("*").alias("weight"))
+    centre = (groups.join(weight, "node").groupBy("signature")
+              .agg(F.max_by("node", F.struct("weight", "node")).alias("centre")))
+    return (groups.join(centre, "signature").where("node != centre")
+            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"),
+                    F.lit(1).cast("long").alias("shared")))
+
+
+def _apart(groups: DataFrame, component: DataFrame, sketched: DataFrame, spanning: bool,
+           buckets: int) -> DataFrame:
     """Pairs within a group but in different components that sizes and sketches let pass."""
     members = (groups.join(component, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
@@ -249,8 +289,9 @@ def _apart(groups: DataFrame, component: DataFrame, sketched: DataFrame) -> Data
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
             .select("signature", F.least(own, "other").alias("tile"),
                     F.greatest(own, "other").alias("tile2"), "node", "component")
-            .join(sketched, "node").groupBy("signature", "tile", "tile2")
-            .applyInPandas(_compare_apart, "a long, b long").distinct())
+            .join(sketched, "node")
+            .groupBy(F.pmod(F.xxhash64("signature", "tile", "tile2"), F.lit(buckets)).alias("cell"))
+            .applyInPandas(lambda rows: _compare_apart(rows, spanning), "a long, b long").distinct())
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -297,29 +338,28 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def close(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
         return pd.Series([_close(*x) for x in zip(a, b, n_a, n_b)], dtype=bool)
 
-    # Pairs that may be similar: those met in small groups or through a group's first member,
-    # and those in large groups that these do not connect.
-    pairs = (matched.where("shared is not null").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    # Pairs that may be similar: those met in small groups or with the centre of a large one,
+    # and as many more as connect all that may be similar in large groups.
+    pairs = (matched.where("shared is not null").select("a", "b", "shared").union(_centres(groups))
+             .groupBy("a", "b").agg(F.sum("shared").alias("shared"))
              .join(sketched.toDF("a", "n_a", "sketch_a"), "a")
              .join(sketched.toDF("b", "n_b", "sketch_b"), "b")
              .where(close("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b", "shared").checkpoint())
-    unmet = _apart(groups, connected_components(pairs), sketched)
+    unmet = _apart(groups, connected_components(pairs), sketched, True, buckets)
     pairs = pairs.union(unmet.withColumn("shared", F.lit(1).cast("long"))).checkpoint()
     maybe = connected_components(pairs).toDF("node", "maybe").checkpoint()
     sets = _whole_sets(docs, maybe.join(nodes, "node").select("node", "id").checkpoint())
 
     # First one link for each set is verified, with the partner of most shared signatures.
-    likely = (pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
-              .select("a", "b"))
+    likely = (pairs.union(pairs.select("b", "a", "shared")).groupBy("a")
+              .agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = _verify(likely, sets)
     component = connected_components(links)
 
-    # Then every pair that is still apart, within what may be connected at all.
-    left, right = component.toDF("a", "in_a"), component.toDF("b", "in_b")
-    apart = (pairs.join(left, "a", "left").join(right, "b", "left")
-             .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b"))
-    inner = groups.join(maybe, "node").select(F.xxhash64("signature", "maybe").alias("signature"), "node")
-    more = _verify(apart.union(_apart(inner, component, sketched)).distinct(), sets)
+    # Then every pair that is still apart, among those that may be connected at all.
+    inner = maybe.select(F.col("maybe").alias("signature"), "node")
+    more = _verify(_apart(inner, component, sketched, False, buckets), sets)
     whole = connected_components(links.union(more))
 
     lowest = (nodes.select("node", "id").join(whole, "node", "left")
