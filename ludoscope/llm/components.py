@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludoscope.session import ensure_checkpoint_dir
+from ludoscope.llm.files import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,18 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller neighbours are short and the number of rounds grows with the
     logarithm of the longest path.  Only counts reach Spark's driver.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    open_links = links.select("a", "b").where("a != b").distinct().checkpoint()
+    open_links = store(links.select("a", "b").where("a != b").distinct())
     both = open_links.union(open_links.select("b", "a"))
     members = both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
     while open_links.limit(1).count():
         both = open_links.union(open_links.select("b", "a"))
-        step = (both.groupBy("a").agg(F.min("b").alias("b"))
-                .select(F.col("a").alias("old"), F.least("a", "b").alias("new")).checkpoint())
-        members = (members.join(step, F.col("component") == F.col("old"), "left")
-                   .select("node", F.coalesce("new", "component").alias("component")).checkpoint())
+        step = store(both.groupBy("a").agg(F.min("b").alias("b"))
+                     .select(F.col("a").alias("old"), F.least("a", "b").alias("new")))
+        members = store(members.join(step, F.col("component") == F.col("old"), "left")
+                        .select("node", F.coalesce("new", "component").alias("component")))
         left, right = step.toDF("a", "new_a"), step.toDF("b", "new_b")
-        open_links = (open_links.join(left, "a").join(right, "b").where("new_a != new_b")
-                      .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-                      .distinct().checkpoint())
+        open_links = store(open_links.join(left, "a").join(right, "b").where("new_a != new_b")
+                           .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct())
     return members

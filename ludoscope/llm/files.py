@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 
 import pyarrow.fs
+from pyspark.sql import DataFrame
+
+from ludoscope.session import run_dir
 
 
 def open_file(path: str, mode: str):
@@ -19,3 +22,15 @@ def open_file(path: str, mode: str):
 def read_file(path: str) -> bytes:
     with open_file(path, "r") as source:
         return source.read()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read from there.
+
+    Cuts lineage as ``checkpoint`` does.  Better for small tables in loops: Spark
+    knows their size, and the filters of earlier rounds do not burden its
+    planning.  The tables stay until the shared folder is cleared.
+    """
+    path = run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

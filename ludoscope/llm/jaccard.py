@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludoscope.llm.components import connected_components
+from ludoscope.llm.files import store
 from ludoscope.llm.words import mix64, window_hashes, word_hashes
 from ludoscope.session import ensure_checkpoint_dir, ship_package
 
@@ -251,14 +252,14 @@ def _compare_apart(rows: pd.DataFrame, spanning: bool) -> pd.DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar, checkpointed."""
+    """The pairs whose whole sets are similar."""
     @F.pandas_udf("boolean")
     def check(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
                           for x, y in zip(a, b)], dtype=bool)
 
-    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .where(check("set_a", "set_b")).select("a", "b").checkpoint())
+    return store(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+                 .where(check("set_a", "set_b")).select("a", "b"))
 
 
 def _centres(groups: DataFrame) -> DataFrame:
@@ -302,8 +303,8 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     if 16 * nodes.count() <= BROADCAST_BYTES:  # two longs a row
         nodes = F.broadcast(nodes)
-    return (docs.join(nodes, "id").select("node", to_set("text").alias("set"))
-            .dropDuplicates(["node"]).checkpoint())
+    return store(docs.join(nodes, "id").select("node", to_set("text").alias("set"))
+                 .dropDuplicates(["node"]))
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -327,9 +328,9 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text",
                .groupBy("bucket").applyInArrow(_match, f"{row}, a long, b long, shared long")
                .checkpoint())
     rows = matched.where("n is not null").select("id", "n", "node", "sketch")
-    nodes = (rows.where("node is not null").groupBy("node")
-             .agg(F.min("id").alias("id"), F.first("n").alias("n"),
-                  F.max("sketch").alias("sketch")).checkpoint())
+    nodes = store(rows.where("node is not null").groupBy("node")
+                  .agg(F.min("id").alias("id"), F.first("n").alias("n"),
+                       F.max("sketch").alias("sketch")))
     sketched = nodes.select("node", "n", "sketch")
     groups = (matched.where("a is not null and shared is null")
               .select(F.col("a").alias("signature"), F.col("b").alias("node")))
@@ -340,15 +341,15 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # Pairs that may be similar: those met in small groups or with the centre of a large one,
     # and as many more as connect all that may be similar in large groups.
-    pairs = (matched.where("shared is not null").select("a", "b", "shared").union(_centres(groups))
+    pairs = store(matched.where("shared is not null").select("a", "b", "shared").union(_centres(groups))
              .groupBy("a", "b").agg(F.sum("shared").alias("shared"))
              .join(sketched.toDF("a", "n_a", "sketch_a"), "a")
              .join(sketched.toDF("b", "n_b", "sketch_b"), "b")
-             .where(close("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b", "shared").checkpoint())
+             .where(close("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b", "shared"))
     unmet = _apart(groups, connected_components(pairs), sketched, True, buckets)
-    pairs = pairs.union(unmet.withColumn("shared", F.lit(1).cast("long"))).checkpoint()
-    maybe = connected_components(pairs).toDF("node", "maybe").checkpoint()
-    sets = _whole_sets(docs, maybe.join(nodes, "node").select("node", "id").checkpoint())
+    pairs = store(pairs.union(unmet.withColumn("shared", F.lit(1).cast("long"))))
+    maybe = connected_components(pairs).toDF("node", "maybe")
+    sets = _whole_sets(docs, store(maybe.join(nodes, "node").select("node", "id")))
 
     # First one link for each set is verified, with the partner of most shared signatures.
     likely = (pairs.union(pairs.select("b", "a", "shared")).groupBy("a")
