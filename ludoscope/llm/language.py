@@ -169,13 +169,13 @@ def train(texts: list[str], languages: list[str], epochs: int = 30, rate: float
         words = np.flatnonzero((codes[1:] > 0) & (codes[:-1] == 0)) + 1
         cuts = words[np.cumsum(rng.integers(5, 40, len(words) // 5 + 1)).clip(max=len(words) - 1)] \
             if len(words) else []
-        for part in np.split(codes, np.unique(cuts)):
+        for part in np.split(codes, np.unique(cuts).astype(int)):
             spans.append(np.append(part, 0).astype(np.uint32))
             gold.append(names.index(language))
     order = rng.permutation(len(spans))
-    features = extract(np.concatenate([spans[i] for i in order]))
+    features = extract(np.concatenate([np.zeros(1, np.uint32), *(spans[i] for i in order)]))
     counts = [len(extract(spans[i]).starts) for i in order]
-    truth = np.repeat([gold[i] for i in order], counts)
+    truth = np.repeat(np.array([gold[i] for i in order], int), np.array(counts, int))
     n = len(truth)
     model = Model(names, np.zeros((len(ORDERS), _BUCKETS, k), np.float32),
                   np.zeros((_WORDS, k), np.float32), np.zeros(_WORDS, np.uint64),
