@@ -10,7 +10,7 @@ from ludoscope.functions.text import _col, strip_outer
 # A decimal number once outer white space is removed.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # The first amount written after a dollar sign.
-DOLLAR_AMOUNT = r"\$\s*([0-9]+(\.[0-9]+)?)"
+DOLLAR_AMOUNT = r"\$\s*([0-9]+(\.[0-9]+)?|\.[0-9]+)"
 
 
 def normalize_price(c) -> Column:

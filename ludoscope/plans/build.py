@@ -167,12 +167,19 @@ def _game_years(games: DataFrame) -> DataFrame:
 
 
 def build_genre_facts(item_labels: DataFrame, games: DataFrame, ownership: DataFrame) -> DataFrame:
-    """Each game's distinct genres with its release year (0 when unknown) and every owner."""
+    """Each game's distinct genres with its release year (0 when unknown) and every owner.
+
+    Owned games are an inner join, in which Spark may broadcast the small genre
+    side or split a game that a large share of users own; the others are added.
+    """
     with_year = (genre_items(item_labels).join(_game_years(games), "item_id", "left")
                  .select("item_id", "genre",
                          F.coalesce("release_year", F.lit(0)).alias("release_year")))
     owners = ownership.select("item_id", "user_id", "playtime_forever")
-    return (with_year.join(owners, "item_id", "left")
+    owned = with_year.join(owners, "item_id")
+    unowned = (with_year.join(owners.select("item_id").distinct(), "item_id", "left_anti")
+               .withColumns({"user_id": F.lit(None).cast("string"), "playtime_forever": F.lit(0)}))
+    return (owned.unionByName(unowned)
             .select("item_id", "genre", "release_year", "user_id",
                     F.coalesce("playtime_forever", F.lit(0)).cast("bigint")
                     .alias("playtime_forever")))

@@ -37,7 +37,7 @@ titled AS (
               THEN CAST(""" + strip_sql("price") + r""" AS DOUBLE)
          WHEN contains(lower(price), 'free') THEN 0.0
          WHEN contains(lower(price), 'starting')
-              THEN coalesce(CAST(nullif(regexp_extract(lower(price), '\$\s*([0-9]+(\.[0-9]+)?)', 1), '') AS DOUBLE), 0.0)
+              THEN coalesce(CAST(nullif(regexp_extract(lower(price), '\$\s*([0-9]+(\.[0-9]+)?|\.[0-9]+)', 1), '') AS DOUBLE), 0.0)
          ELSE 0.0 END AS price_num,
     coalesce(contains(lower(price), 'free'), false) AS is_free
   FROM first_lines WHERE title IS NOT NULL

@@ -23,9 +23,15 @@ def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read JSON-lines exports (gzip or plain, by extension) with a declared schema.
 
     Records that do not parse keep their parsed fields; Spark marks the rest
-    null rather than failing the scan.
+    null rather than failing the scan.  Exports carry no ``line_no``: lines
+    are numbered in file order as they are read.  A bare ``NaN`` in a text
+    field means that the value is missing.
     """
-    return spark.read.schema(RAW_SCHEMAS[name]).option("mode", "PERMISSIVE").json(path)
+    df = spark.read.schema(RAW_SCHEMAS[name]).option("mode", "PERMISSIVE").json(path)
+    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    return df.withColumns({
+        **{c: F.nullif(F.col(c), F.lit("NaN")) for c in texts},
+        "line_no": F.coalesce("line_no", F.monotonically_increasing_id())})
 
 
 def read_literal_text(spark: SparkSession, path: str, source: str, partitions: int | None = None) -> DataFrame:

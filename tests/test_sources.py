@@ -80,3 +80,19 @@ def test_store_appends_and_replaces(spark, scratch):
     assert store.read("h").count() == 5
     store.write({"h": spark.range(100, 101)})
     assert [r.id for r in store.read("h").collect()] == [100]
+
+
+def test_json_export_without_line_numbers(spark, scratch):
+    path = f"{scratch}/games.json.gz"
+    with gzip.open(path, "wt") as file:
+        file.write('{"id": "1", "title": "a", "price": NaN}\n{"id": "2", "price": "Starting at $.99"}\n')
+    rows = read_json_lines(spark, path, "game_catalog").orderBy("line_no").collect()
+    assert [r["id"] for r in rows] == ["1", "2"] and rows[0]["line_no"] < rows[1]["line_no"]
+    assert rows[0]["price"] is None
+
+
+def test_dollar_amount_without_leading_digit(spark):
+    from ludoscope.functions.price import normalize_price
+
+    df = spark.createDataFrame([("Starting at $.99",)], "price string")
+    assert df.select(normalize_price("price")).first()[0] == 0.99
