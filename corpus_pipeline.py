@@ -35,11 +35,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, rounded to whole passes."""
+    """Documents as often as the mix takes them, rounded to whole passes; empty ones go."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     taken = (mixing.mix_sources(docs, size)
              .select(F.col("doc_id").alias("mixed_id"),
-                     F.round(F.col("taken") / F.col("size")).cast("int").alias("passes"))
+                     F.round(F.try_divide("taken", "size")).cast("int").alias("passes"))
              .where("passes > 0"))
     return (docs.join(taken, docs["doc_id"] == taken["mixed_id"])
             .withColumn("pass", F.explode(F.sequence(F.lit(1), "passes"))).select(*docs.columns))
