@@ -7,14 +7,15 @@ a ``negator``.  Polarity is the mean contribution (0 without any); the class is
 2 above zero, 0 below zero and 1 at zero.  Weights stay DECIMAL, so the sign
 test is exact and independent of summation order.
 
-Small lexicons are embedded in the plan as map literals: every review is
-scored inside one projection, with no explode and no shuffle.  Larger ones
-are joined to exploded tokens instead.
+The lexicon enters the plan as a hash table: an array of small maps, one of
+which a token's hash picks.  Every review is scored inside one projection, with
+no explode and no shuffle, in batches and streams alike, and a lookup costs the
+same however many entries the lexicon has.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -25,66 +26,51 @@ from ludoscope.functions.text import _col
 TOKEN = r"(\p{L}+)"
 WEIGHT = "decimal(4,2)"
 SUM_TYPE = "decimal(24,4)"
-# Lexicons up to this size are embedded as map literals (their lookups scan
-# the map, so the bound also keeps per-token cost small).
-MAX_INLINE_ENTRIES = 2000
+# Entries that share a map of the hash table, on average.
+MAP_ENTRIES = 4
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    words: dict
-    negators: dict
+class HashTable:
+    """Polarity by word, as a constant of the plan."""
 
-    @classmethod
-    def collect(cls, lexicon: DataFrame, max_entries: int = MAX_INLINE_ENTRIES):
-        """Collect a bounded lexicon to the driver; None when it is larger."""
-        rows = (lexicon.where(F.col("kind").isin("word", "negator"))
-                .select("word", F.col("polarity").cast(WEIGHT).alias("polarity"), "kind")
-                .limit(max_entries + 1).collect())
-        if len(rows) > max_entries:
-            return None
-        words = {r.word: r.polarity for r in rows if r.kind == "word" and r.word is not None}
-        negs = {r.word: r.polarity for r in rows if r.kind == "negator" and r.word is not None}
-        return cls(words, negs)
+    def __init__(self, entries: list):
+        self.size = max(1, len(entries) // MAP_ENTRIES)
+        maps = [{} for _ in range(self.size)]
+        for word, polarity, code in entries:
+            maps[code % self.size][word] = None if polarity is None else str(polarity)
+        self.maps = F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{WEIGHT}>>")
 
+    def get(self, token: Column) -> Column:
+        """The token's polarity; null if it has none."""
+        return F.get(self.maps, F.pmod(F.xxhash64(token), F.lit(self.size)).cast("int"))[token]
 
-def tokens(review) -> Column:
-    return F.regexp_extract_all(F.lower(_col(review)), F.lit(TOKEN), 1)
 
+def hash_tables(lexicon: DataFrame) -> tuple[HashTable, HashTable]:
+    """The words and the negators of a lexicon."""
+    rows = (lexicon.where(F.col("kind").isin("word", "negator") & F.col("word").isNotNull())
+            .select("kind", "word", F.col("polarity").cast(WEIGHT), F.xxhash64("word")).collect())
+    words, negators = ([r[1:] for r in rows if r.kind == kind] for kind in ("word", "negator"))
+    return HashTable(words), HashTable(negators)
 
-def _array_literal(entries: dict) -> Column:
-    return F.array(*[F.lit(k) for k in sorted(entries)])
 
-
-def _map_literal(entries: dict) -> Column:
-    parts = []
-    for k in sorted(entries):
-        parts += [F.lit(k), F.lit(Decimal(entries[k])).cast(WEIGHT)]
-    return F.create_map(*parts)
+def tokens(review) -> Column:
+    return F.regexp_extract_all(F.lower(_col(review)), F.lit(TOKEN), 1)
 
 
-def polarity_parts(toks, lex: Lexicon) -> Column:
+def polarity_parts(toks, words: HashTable, negators: HashTable) -> Column:
     """struct(total DECIMAL, n INT): summed contributions and how many there are.
 
     ``toks`` must be a column holding the token array (not the tokenizing
     expression): the lambda reads each token's predecessor from it, and an
-    inline expression would be re-evaluated for every token.  Map values are
-    only looked up for tokens that pass a membership test.
+    inline expression would be re-evaluated for every token.
     """
     toks = F.coalesce(_col(toks), F.array().cast("array<string>"))
     one = F.lit(Decimal("1.00")).cast(WEIGHT)
-    if not lex.words:
-        return F.struct(F.lit(Decimal(0)).cast(SUM_TYPE).alias("total"), F.lit(0).alias("n"))
-    words, word_list = _map_literal(lex.words), _array_literal(lex.words)
-    negs = _map_literal(lex.negators) if lex.negators else None
-    neg_list = _array_literal(lex.negators) if lex.negators else None
-
-    def contribution(t, i):
-        factor = one
-        if negs is not None:
-            prev = F.get(toks, i - 1)
-            factor = F.coalesce(F.when(F.array_contains(neg_list, prev), negs[prev]), one)
-        return F.when(F.array_contains(word_list, t), (words[t] * factor).cast(SUM_TYPE))
+
+    def contribution(token, i):
+        weight = words.get(token)
+        factor = F.coalesce(negators.get(F.get(toks, i - 1)), one)
+        return F.when(weight.isNotNull(), (weight * factor).cast(SUM_TYPE))
 
     contribs = F.filter(F.transform(toks, contribution), lambda x: x.isNotNull())
     total = F.aggregate(contribs, F.lit(Decimal(0)).cast(SUM_TYPE),
@@ -102,38 +88,11 @@ def mean_polarity(total, n) -> Column:
     return F.coalesce(F.try_divide(_col(total).cast("double"), _col(n).cast("double")), F.lit(0.0))
 
 
-def score_reviews(df: DataFrame, review_col: str, lexicon: DataFrame, key_cols,
+def score_reviews(df: DataFrame, review_col: str, lexicon: DataFrame,
                   polarity_col: str = "polarity", sentiment_col: str = "sentiment") -> DataFrame:
-    """Add polarity (DOUBLE) and sentiment (INT) columns scored from ``review_col``.
-
-    ``key_cols`` must identify rows uniquely; they are used only when the
-    lexicon is too large to embed and tokens are joined to it instead.
-    """
-    lex = Lexicon.collect(lexicon)
-    if lex is not None:
-        with_tokens = df.withColumn("_toks", tokens(review_col))
-        return (with_tokens.withColumn("_pol", polarity_parts("_toks", lex))
-                .withColumn(polarity_col, mean_polarity("_pol.total", "_pol.n"))
-                .withColumn(sentiment_col, sentiment_class("_pol.total"))
-                .drop("_pol", "_toks"))
-    return _score_by_join(df, review_col, lexicon, list(key_cols), polarity_col, sentiment_col)
-
-
-def _score_by_join(df, review_col, lexicon, keys, polarity_col, sentiment_col):
-    toks = tokens(review_col)
-    pairs = df.select(*keys, F.posexplode(
-        F.transform(toks, lambda t, i: F.struct(t.alias("tok"), F.get(toks, i - 1).alias("prev")))
-    ).alias("i", "p"))
-    words = lexicon.where(F.col("kind") == "word").select(
-        F.col("word").alias("tok"), F.col("polarity").cast(WEIGHT).alias("w"))
-    negs = lexicon.where(F.col("kind") == "negator").select(
-        F.col("word").alias("prev"), F.col("polarity").cast(WEIGHT).alias("neg"))
-    contrib = (pairs.select(*keys, "p.tok", "p.prev").join(words, "tok")
-               .join(negs, "prev", "left")
-               .select(*keys, (F.col("w") * F.coalesce("neg", F.lit(Decimal("1.00")).cast(WEIGHT)))
-                       .cast(SUM_TYPE).alias("c")))
-    sums = contrib.groupBy(*keys).agg(F.sum("c").alias("_total"), F.count("c").alias("_n"))
-    return (df.join(sums, keys, "left")
-            .withColumn(polarity_col, mean_polarity("_total", "_n"))
-            .withColumn(sentiment_col, sentiment_class(F.coalesce("_total", F.lit(0))))
-            .drop("_total", "_n"))
+    """Add polarity (DOUBLE) and sentiment (INT) columns scored from ``review_col``."""
+    return (df.withColumn("_toks", tokens(review_col))
+            .withColumn("_pol", polarity_parts("_toks", *hash_tables(lexicon)))
+            .withColumn(polarity_col, mean_polarity("_pol.total", "_pol.n"))
+            .withColumn(sentiment_col, sentiment_class("_pol.total"))
+            .drop("_pol", "_toks"))

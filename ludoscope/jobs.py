@@ -209,7 +209,7 @@ def recommendation_candidates(spark: SparkSession, source_dir: str) -> DataFrame
 def recommendation_seeds(spark: SparkSession, source_dir: str, seed: str = "0") -> DataFrame:
     """One owned game per user, drawn reproducibly by the smallest MD5 of ``seed:user:item``."""
     d = GameData(spark, source_dir)
-    return R.recommendation_seeds(d.ownership, d.item_features, seed)
+    return R.recommendation_seeds(d.ownership, d.games, seed)
 
 
 def recommend_for_user(spark: SparkSession, source_dir: str, user_id: str | None = None,
@@ -218,7 +218,7 @@ def recommend_for_user(spark: SparkSession, source_dir: str, user_id: str | None
     among the candidates.
     """
     d = GameData(spark, source_dir)
-    return R.recommend_for_user(d.ownership, d.item_features, user_id, 5, seed)
+    return R.recommend_for_user(d.ownership, d.games, d.item_features, user_id, 5, seed)
 
 
 def similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,7 +384,7 @@ def review_polarity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Polarity and sentiment class of every raw review element, by (line_no, pos)."""
     d = GameData(spark, source_dir)
     scored = score_reviews(B.review_elements(d.raw.user_reviews), "review",
-                           d.raw.sentiment_lexicon, ["line_no", "pos"])
+                           d.raw.sentiment_lexicon)
     return scored.select("line_no", "pos", "polarity", "sentiment")
 
 
@@ -510,16 +510,16 @@ def review_recommend_classifier(spark: SparkSession, source_dir: str,
 def similar_items_approx(spark: SparkSession, source_dir: str, seed: str = "0") -> DataFrame:
     """User recommendations through the approximate similarity index."""
     d = GameData(spark, source_dir)
-    return R.recommend_for_user_approx(d.ownership, d.item_features, 5, seed)
+    return R.recommend_for_user_approx(d.ownership, d.games, d.item_features, 5, seed)
 
 
 def recommend_for_user_as_written(spark: SparkSession, source_dir: str, seed: str = "0") -> DataFrame:
     """User recommendations from label-encoded wide feature vectors and dense cosine."""
     d = GameData(spark, source_dir)
-    vectors = R.dense_code_vectors(Rp.item_feature_codes(d.games), Rp.genre_label_counts(d.item_labels),
-                                   Rp.capped_label_indicators(d.item_label_rows),
-                                   R.materialize(d.item_features))
-    return R.recommend_for_user_as_written(d.ownership, d.item_features, vectors, 5, seed)
+    features = R.materialize(d.item_features)
+    vectors = R.dense_code_vectors(Rp.item_feature_codes(d.games),
+                                   indicator_feature_codes(spark, source_dir), features)
+    return R.recommend_for_user_as_written(d.ownership, d.games, features, vectors, 5, seed)
 
 
 def publisher_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -543,3 +543,50 @@ def spec_word_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 def library_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first five library records in source order, as stored."""
     return Rp.catalog_preview(GameData(spark, source_dir).raw.user_libraries)
+
+
+def price_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot figures of cleaned prices: exact quartiles, whiskers and outlier count."""
+    return Rp.price_box_stats(GameData(spark, source_dir).games)
+
+
+def sentiment_for_posted_year(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Negative, neutral and positive reviews written in each year; ``year`` keeps one year."""
+    return S.sentiment_for_posted_year(GameData(spark, source_dir).reviews, year)
+
+
+def review_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw review as stored, numbered within its record."""
+    return Rp.review_preview(GameData(spark, source_dir).raw.user_reviews)
+
+
+def owned_but_unreviewed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game, how many users own it and how many of them never reviewed it."""
+    d = GameData(spark, source_dir)
+    return Rp.owned_but_unreviewed(d.games, d.ownership, B.review_elements(d.raw.user_reviews))
+
+
+def entry_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every review and library entry that the reviews and ownership builds leave out, with the
+    first reason (repeated, no year, missing value).
+    """
+    raw = GameData(spark, source_dir).raw
+    return Rp.left_out_entries(
+        B.review_elements(raw.user_reviews), "reviews", B.REVIEW_KEY, B.undated_reason()
+    ).unionByName(Rp.left_out_entries(
+        B.library_elements(raw.user_libraries), "libraries", B.OWNERSHIP_COLUMNS, B.incomplete_reason()))
+
+
+def user_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile per user: games owned and played, catalogue value, reviews, favourite genre."""
+    d = GameData(spark, source_dir)
+    return Rp.user_profiles(d.ownership, d.reviews, d.games, G.user_genre_playtime(d.genre_user_playtime))
+
+
+def indicator_feature_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label codes of every game's genre, tag, spec and developer indicators; a missing indicator
+    has its column's highest code.
+    """
+    d = GameData(spark, source_dir)
+    return Rp.indicator_feature_codes(d.games, Rp.genre_label_counts(d.item_labels),
+                                      Rp.capped_label_indicators(d.item_label_rows))

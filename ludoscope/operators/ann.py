@@ -5,8 +5,10 @@ same vectors the exact similarity uses (label indicators plus score).  Each
 candidate is stored in its three nearest clusters and each seed probes the few
 clusters whose centroids are nearest to it, and only those
 (seed, cluster) cells are scored, exactly, by the block kernel of
-``similarity``.  With about sqrt(n) clusters the work per seed grows with
-sqrt(n) instead of n.  Seeds whose probes return fewer than k candidates
+``similarity``.  There are about sqrt(n) clusters and the number of probes is
+fixed, so the work per seed grows with sqrt(n) instead of n.  Labels are hashed
+into a fixed number of features, so every label counts however many there are.
+Seeds whose probes return fewer than k candidates
 are scored exactly against all candidates, so no seed gets fewer rows than
 the exact job.
 """
@@ -27,9 +29,8 @@ from ludoscope.operators.similarity import top_similar
 
 from ludoscope.session import ship_package
 
-MAX_VOCAB = 4096
-MAX_CLUSTERS = 512
-PROBE_SHARE = 0.15
+LABEL_FEATURES = 4096
+PROBES = 8
 # Each candidate is stored in its nearest clusters (soft assignment).
 CANDIDATE_HOMES = 3
 
@@ -57,34 +58,41 @@ def _probe_udf(vocab: list, centroids: np.ndarray, n_probe: int):
     return probes
 
 
+def with_terms(df: DataFrame) -> DataFrame:
+    """Add ``terms``: the feature of each label."""
+    labels = F.coalesce("labels", F.array().cast("array<string>"))
+    return df.withColumn("terms", F.transform(labels, lambda label: F.pmod(
+        F.xxhash64(label), F.lit(LABEL_FEATURES)).cast("string")))
+
+
 def approx_top_similar(seeds: DataFrame, candidates: DataFrame, k: int = 5,
-                       n_probe: int | None = None, seed: int = 7) -> DataFrame:
+                       n_probe: int = PROBES, seed: int = 7) -> DataFrame:
     """Per seed, k similar candidates found through an IVF index; exact similarities.
 
     ``candidates`` should be materialised: k-means reads it once per iteration.
-    By default a seed probes 15% of the clusters (at least 4), and each candidate
-    is stored in its three nearest clusters.
+    A seed probes its ``n_probe`` nearest clusters, and each candidate is stored in
+    its three nearest clusters.
     """
     ship_package(seeds.sparkSession)
     n_cands = candidates.count()
     if n_cands == 0:
         return top_similar(seeds, candidates, k)
-    clusters = max(1, min(MAX_CLUSTERS, round(math.sqrt(n_cands))))
-    n_probe = n_probe or max(4, math.ceil(PROBE_SHARE * clusters))
-    vectorizer = CountVectorizer(inputCol="labels", outputCol="lv", binary=True,
-                                 vocabSize=MAX_VOCAB).fit(candidates)
+    clusters = max(1, round(math.sqrt(n_cands)))
+    termed = with_terms(candidates)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="lv", binary=True,
+                                 vocabSize=LABEL_FEATURES).fit(termed)
     assembled = VectorAssembler(inputCols=["lv", "score"], outputCol="features").transform(
-        vectorizer.transform(candidates))
+        vectorizer.transform(termed))
     model = KMeans(k=clusters, distanceMeasure="cosine", seed=seed, maxIter=20,
                    featuresCol="features", predictionCol="cluster").fit(assembled)
     centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     vocab = list(vectorizer.vocabulary)
     homes = _probe_udf(vocab, centroids, min(CANDIDATE_HOMES, len(centroids)))
-    cand_cells = candidates.select("item_id", "labels", "score",
-                                   F.explode(homes("labels", "score")).alias("cluster"))
+    cand_cells = termed.select("item_id", "labels", "score",
+                               F.explode(homes("terms", "score")).alias("cluster"))
     probes = _probe_udf(vocab, centroids, min(n_probe, len(centroids)))
-    seed_cells = seeds.select("seed_id", "labels", "score",
-                              F.explode(probes("labels", "score")).alias("cluster"))
+    seed_cells = with_terms(seeds).select("seed_id", "labels", "score",
+                                          F.explode(probes("terms", "score")).alias("cluster"))
     found = top_similar(seed_cells, cand_cells, k, group="cluster")
     # Seeds whose probed clusters held too few candidates are scored exactly.
     wanted = seeds.select("seed_id").join(

@@ -1,4 +1,4 @@
-"""First row per key, arg-max, top-k and bounded broadcasts."""
+"""First row per key, arg-max and top-k."""
 
 from __future__ import annotations
 
@@ -47,13 +47,3 @@ def top_k(df: DataFrame, k: int, order, per=None, rank_col: str = "rank") -> Dat
         return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-
-
-def bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking the row count; else leave the join to Spark."""
-    return F.broadcast(df) if bounded(df, max_rows) else df

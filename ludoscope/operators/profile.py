@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludoscope.operators.core import broadcast_if_small, top_k
+from ludoscope.operators.core import top_k
 
 NUMERIC = (T.IntegralType, T.DecimalType, T.FloatType, T.DoubleType)
 
@@ -71,8 +71,7 @@ def word_weights(words: DataFrame, stop_words: DataFrame, k: int = 200) -> DataF
     """
     counts = (words.where(F.length("word") >= 2).groupBy("word")
               .agg(F.count(F.lit(1)).alias("n")))
-    stops = broadcast_if_small(stop_words.select("word").distinct())
-    kept = counts.join(stops, "word", "left_anti")
+    kept = counts.join(stop_words.select("word").distinct(), "word", "left_anti")
     top = top_k(kept, k, [F.col("n").desc(), F.col("word").asc()])
     return top.select(F.col("rank").cast("int"), "word", "n",
                       (F.col("n") / F.max("n").over(Window.partitionBy())).alias("weight"))

@@ -76,7 +76,7 @@ def ingest_literal_lines(lines: DataFrame, store: TableStore) -> DataFrame:
 
 
 def _scored_elements(records: DataFrame, lexicon: DataFrame) -> DataFrame:
-    scored = score_reviews(B.review_elements(records), "review", lexicon, ["line_no", "pos"])
+    scored = score_reviews(B.review_elements(records), "review", lexicon)
     return scored.select(*B.REVIEW_KEY, "sentiment")
 
 
@@ -110,8 +110,7 @@ def refresh_item_year_score(store: TableStore, user_reviews: DataFrame, export_r
         keyed = elements.withColumn("_id", as_integer_id(clean_text("item_id")))
         return keyed.join(touched_items.withColumnRenamed("item_id", "_id"), "_id", "left_semi").drop("_id")
 
-    original = score_reviews(of_touched(B.review_elements(user_reviews)), "review", lexicon,
-                             ["line_no", "pos"]).select(*B.REVIEW_KEY, "sentiment")
+    original = score_reviews(of_touched(B.review_elements(user_reviews)), "review", lexicon).select(*B.REVIEW_KEY, "sentiment")
     merged = fresh.drop("_k") if history is None else history.drop("_k").unionByName(fresh.drop("_k"))
     reviews = B.clean_reviews(original.unionByName(of_touched(merged)))
     recomputed = (B.item_year_counts(reviews).join(touched, ["item_id", "posted_year"], "left_semi")

@@ -8,6 +8,9 @@ normalised, so rows that only become equal after cleaning all stay.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,12 +131,17 @@ def clean_reviews(scored_elements: DataFrame) -> DataFrame:
                     "sentiment"))
 
 
+def undated_reason():
+    """Why a review element that is no repeat is left out; null if it is kept."""
+    return F.when(posted_year("posted").isNull(), "no_year")
+
+
 def build_reviews(user_reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per distinct review with sentiment class, posted year and cleaned text.
 
     Sentiment reads the raw review, before cleaning.
     """
-    scored = score_reviews(review_elements(user_reviews), "review", lexicon, ["line_no", "pos"])
+    scored = score_reviews(review_elements(user_reviews), "review", lexicon)
     return clean_reviews(scored)
 
 
@@ -155,6 +163,11 @@ def clean_ownership(elements: DataFrame) -> DataFrame:
                     clean_text("user_url").alias("user_url")))
 
 
+def incomplete_reason():
+    """Why a library element that is no repeat is left out; null if it is kept."""
+    return F.when(reduce(or_, [F.col(c).isNull() for c in OWNERSHIP_COLUMNS]), "missing_value")
+
+
 def build_ownership(user_libraries: DataFrame) -> DataFrame:
     """One row per distinct complete owned-game element, with cleaned ids and urls."""
     return clean_ownership(library_elements(user_libraries))

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludoscope.functions.text import as_integer_id
+from ludoscope.functions.text import as_integer_id, clean_text, row_key, stable
 from ludoscope.functions.words import dash_tokens, words
 from ludoscope.operators import profile as P
 from ludoscope.operators import stats as St
-from ludoscope.operators.core import top_k
+from ludoscope.operators.core import arg_best, top_k
 from ludoscope.operators.encode import dense_codes
 
 APPROX_ACCURACY = 10_000  # rank error at most n / 10,000
@@ -65,6 +65,10 @@ def release_year_box_stats(games: DataFrame, approx: bool = False) -> DataFrame:
                         F.col("upper_whisker").cast("int"), "outliers")
 
 
+def price_box_stats(games: DataFrame) -> DataFrame:
+    return St.box_stats(games, "price")
+
+
 def price_without_outliers(games: DataFrame) -> DataFrame:
     return St.within_fences(games.where(F.col("price").isNotNull()), "price").select("item_id", "price")
 
@@ -169,3 +173,97 @@ def orphan_item_refs(user_reviews: DataFrame, user_libraries: DataFrame,
     known = games.select(F.col("item_id").alias("_id")).distinct()
     keyed = counted.withColumn("_id", as_integer_id("item_id"))
     return keyed.join(known, "_id", "left_anti").select("source", "item_id", "n")
+
+
+def owned_but_unreviewed(games: DataFrame, ownership: DataFrame, review_elements: DataFrame) -> DataFrame:
+    """Per game, its distinct owners and how many of them have no review of it."""
+    reviewed = (review_elements.select(clean_text("user_id").alias("user_id"),
+                                       as_integer_id(clean_text("item_id")).alias("item_id"))
+                .distinct().withColumn("reviewed", F.lit(1)))
+    owners = (ownership.select("item_id", "user_id").where(F.col("user_id").isNotNull()).distinct()
+              .join(reviewed, ["item_id", "user_id"], "left").groupBy("item_id")
+              .agg(F.count(F.lit(1)).alias("owners"), F.count_if(F.col("reviewed").isNull()).alias("unreviewed")))
+    return games.select("item_id", "title").join(owners, "item_id", "left").select(
+        "item_id", "title", F.coalesce("owners", F.lit(0)).cast("bigint").alias("owners"),
+        F.coalesce("unreviewed", F.lit(0)).cast("bigint").alias("unreviewed_owners"))
+
+
+def left_out_entries(elements: DataFrame, source: str, same: list, reason) -> DataFrame:
+    """Entries that a build leaves out: repeats of an entry equal in the columns ``same``, and
+    those for which ``reason`` is not null.
+
+    The first of equal entries is found by a grouped minimum of a fixed-size key, which is
+    combined before the shuffle however often an entry repeats.
+    """
+    keyed = elements.withColumn("_k", row_key(*same))
+    first = keyed.groupBy("_k").agg(F.min(F.struct("line_no", "pos")).alias("_first"))
+    return (keyed.select("_k", "line_no", "pos", "item_id", reason.alias("_reason"))
+            .join(first, "_k")
+            .select(F.lit(source).alias("source"), "line_no", "pos", "item_id",
+                    F.when(F.struct("line_no", "pos") != F.col("_first"), "repeated")
+                    .otherwise(F.col("_reason")).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def review_preview(user_reviews: DataFrame) -> DataFrame:
+    """Every review of every record as stored; a record without reviews keeps one row."""
+    fields = ["item_id", "posted", "last_edited", "funny", "helpful", "recommend", "review"]
+    return (user_reviews.select("line_no", "user_id", "user_url", F.posexplode_outer("reviews").alias("pos", "r"))
+            .select("line_no", F.coalesce(F.col("pos") + 1, F.lit(0)).alias("entry"), "user_id", "user_url",
+                    *[F.col(f"r.{c}").alias(c) for c in fields]))
+
+
+def indicator_feature_codes(games: DataFrame, genre_counts: DataFrame, capped: DataFrame) -> DataFrame:
+    """Label codes of the genre, tag, spec and developer indicators of every game.
+
+    Each (block, label) is a column that holds how often the game lists the label, and
+    nothing for a game without any label of the block.  A code is the value's rank among the
+    column's distinct values; a missing value ranks last.
+    """
+    cells = (genre_counts.select(F.lit("genre").alias("block"), "item_id", F.col("genre").alias("label"), "n")
+             .unionByName(capped.select("block", "item_id", "label", "n")))
+    known = cells.join(games.select("item_id"), "item_id", "left_semi")
+    holders = known.groupBy("block").agg(F.countDistinct("item_id").alias("holders"))
+    values = known.groupBy("block", "label", "n").agg(F.count(F.lit(1)).alias("games"))
+    columns = (cells.select("block", "label").distinct().join(
+        values.groupBy("block", "label").agg(F.sum("games").alias("carriers"),
+                                             F.array_sort(F.collect_list("n")).alias("counts")),
+        ["block", "label"], "left").join(holders, "block", "left")
+        .select("block", F.struct(
+            "label", (F.coalesce("carriers", F.lit(0)) < F.coalesce("holders", F.lit(0))).cast("int").alias("zero"),
+            F.coalesce("counts", F.array().cast("array<bigint>")).alias("counts")).alias("column"))
+        .groupBy("block").agg(F.collect_list("column").alias("columns")))
+    own = known.groupBy("item_id", "block").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("own"))
+    count = F.col("own")[F.col("label")]
+    code = (F.when(F.col("own").isNull(), F.col("zero") + F.size("counts"))
+            .when(count.isNull(), F.lit(0))
+            .otherwise(F.col("zero") + F.array_position("counts", count) - 1))
+    return (games.select("item_id", F.explode(F.array(*map(F.lit, ["genre", "tag", "spec", "developer"])))
+                         .alias("block"))
+            .join(columns, "block").join(own, ["item_id", "block"], "left")
+            .select("item_id", "block", "own", F.inline("columns"))
+            .select("item_id", "block", "label", code.cast("bigint").alias("code")))
+
+
+def user_profiles(ownership: DataFrame, reviews: DataFrame, games: DataFrame,
+                  user_genre_playtime: DataFrame) -> DataFrame:
+    """Per user: games owned and played, their catalogue value, reviews and favourite genre."""
+    owned = (ownership.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+             .groupBy("user_id", "item_id").agg(F.max("playtime_forever").alias("p"))
+             .join(games.select("item_id", "price"), "item_id", "left").groupBy("user_id")
+             .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("p") > 0).alias("played"),
+                  stable(F.sum("price")).alias("value")))
+    written = reviews.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.try_divide(F.count_if("recommend"), F.count("recommend")).alias("recommend_share"))
+    favourite = arg_best(user_genre_playtime.where(F.col("playtime") > 0), "user_id", "genre",
+                         F.struct(-F.col("playtime"), F.col("genre"))).withColumnRenamed("genre", "top_genre")
+    users = ownership.select("user_id").unionByName(reviews.select("user_id")).where(
+        F.col("user_id").isNotNull()).distinct()
+    none = F.lit(0).cast("bigint")
+    return (users.join(owned, "user_id", "left").join(written, "user_id", "left")
+            .join(favourite, "user_id", "left")
+            .select("user_id", F.coalesce("games", none).alias("games"), F.coalesce("played", none).alias("played"),
+                    F.coalesce("value", F.lit(0.0)).alias("catalog_value"),
+                    F.coalesce("reviews", none).alias("reviews"), "recommend_share", "top_genre"))

@@ -36,3 +36,12 @@ def sentiment_for_year(release_year_sentiment: DataFrame, year=None) -> DataFram
     if year is not None:
         df = df.where(F.col("release_year") == F.lit(int(year)))
     return df.select("release_year", "negative", "neutral", "positive")
+
+
+def sentiment_for_posted_year(reviews: DataFrame, year: int | None = None) -> DataFrame:
+    """Negative, neutral and positive reviews written in each year; ``year`` keeps one year."""
+    if year is not None:
+        reviews = reviews.where(F.col("posted_year") == year)
+    return reviews.groupBy("posted_year").agg(*[
+        F.count_if(F.col("sentiment") == i).alias(name)
+        for i, name in enumerate(["negative", "neutral", "positive"])])

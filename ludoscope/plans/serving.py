@@ -38,5 +38,5 @@ class Warehouse:
         return S.sentiment_for_year(self.table("release_year_sentiment"), year)
 
     def recommend_for_user(self, user_id: str | None = None, seed: str = "0") -> DataFrame:
-        return R.recommend_for_user(self.table("ownership"), self.table("item_features"), user_id,
-                                    5, seed)
+        return R.recommend_for_user(self.table("ownership"), self.table("games"),
+                                    self.table("item_features"), user_id, 5, seed)

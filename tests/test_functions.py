@@ -135,29 +135,19 @@ def test_token_share(spark):
     assert got == [("a", 50.0), ("b", 25.0), ("c", 25.0)]
 
 
-def test_lexicon_join_path_equals_embedded_path(spark, data_root):
-    from ludoscope.functions import sentiment as S
-    from ludoscope.plans.build import review_elements
-    folder = f"{data_root}/sf0.01"
-    elements = review_elements(spark.read.parquet(f"{folder}/user_reviews.parquet"))
-    lexicon = spark.read.parquet(f"{folder}/sentiment_lexicon.parquet")
-    embedded = S.score_reviews(elements, "review", lexicon, ["line_no", "pos"])
-    joined = S._score_by_join(elements, "review", lexicon, ["line_no", "pos"], "polarity", "sentiment")
-    a = {(r.line_no, r.pos): (round(r.polarity, 12), r.sentiment) for r in embedded.collect()}
-    b = {(r.line_no, r.pos): (round(r.polarity, 12), r.sentiment) for r in joined.collect()}
-    assert a == b and len(a) > 0
-
-
-def test_integer_labels_give_the_same_neighbours(spark, data_root):
-    from pyspark.sql import functions as F
-    from ludoscope.operators.similarity import top_similar
-    from ludoscope.plans.model import GameData
-    folder = f"{data_root}/sf0.001"
-    seeds = GameData(spark, folder).item_features.select(F.col("item_id").alias("seed_id"),
-                                                         "labels", "score")
-    cands = GameData(spark, folder).item_features.select("item_id", "labels", "score")
-    texts = top_similar(seeds, cands, 5, seed_chunk=64, cand_block=128, integer_labels=False)
-    ids = top_similar(seeds, cands, 5, seed_chunk=64, cand_block=128, integer_labels=True)
-    def as_set(df):
-        return sorted(tuple(r) for r in df.collect())
-    assert as_set(texts) == as_set(ids)
+def test_lexicon_of_any_size(spark):
+    """Made-up words; each review holds one word, half of them after a negator."""
+    from ludoscope.functions.sentiment import score_reviews
+    letters = [chr(97 + i) for i in range(26)]
+    made = [x + y + z for x in letters[:5] for y in letters for z in letters][:3000]
+    lexicon = spark.createDataFrame(
+        [(w, 0.5 if i % 3 else -0.25, "word") for i, w in enumerate(made)] + [("never", -0.5, "negator")],
+        "word string, polarity double, kind string")
+    reviews = spark.createDataFrame(
+        [(i, ("Never " if i % 2 else "so ") + w.upper()) for i, w in enumerate(made)] + [(-1, None)],
+        "i int, review string")
+    got = {r.i: (r.polarity, r.sentiment) for r in score_reviews(reviews, "review", lexicon).collect()}
+    for i in range(3000):
+        polarity = (0.5 if i % 3 else -0.25) * (-0.5 if i % 2 else 1)
+        assert got[i] == (polarity, 2 if polarity > 0 else 0)
+    assert got[-1] == (0.0, 1)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ludoscope.operators.core import arg_best, bounded, broadcast_if_small, keep_first, top_k
+from ludoscope.operators.core import arg_best, keep_first, top_k
 
 
 def test_keep_first_takes_smallest_order(spark):
@@ -35,9 +35,11 @@ def test_top_k_per_group_and_overall(spark):
     assert [r.id for r in overall] == [3, 1, 2] and [r.rank for r in overall] == [1, 2, 3]
 
 
-def test_bounded_broadcast(spark):
-    small = spark.range(10)
-    assert bounded(small, 10) and not bounded(small, 9)
-    plan = small.join(broadcast_if_small(spark.range(5), 5), "id")._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "Broadcast" in plan
+def test_genre_matrix_has_a_column_for_every_label(spark):
+    from ludoscope.plans.genre import genre_indicator_matrix
+    rows = spark.createDataFrame(
+        [(i % 50, "genre", f"g{i:04}", i) for i in range(1001)] + [(0, "genre", "g0000", 1), (99, "tag", "t", 0)],
+        "item_id long, block string, label string, pos int")
+    got = {r.item_id: r for r in genre_indicator_matrix(rows).collect()}
+    assert len(got[0]) == 1002 and got[0]["g0000"] == 2 and got[0]["g0050"] == 1 and got[0]["g0001"] == 0
+    assert got[99]["g0000"] is None

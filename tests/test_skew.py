@@ -71,7 +71,7 @@ def test_hot_keys_combine_map_side(spark, skewed):
     from ludoscope.plans.recommend import recommendation_seeds
     d = GameData(spark, skewed)
     plans = {"genre_user_playtime": d.genre_user_playtime,
-             "recommendation_seeds": recommendation_seeds(d.ownership, d.item_features)}
+             "recommendation_seeds": recommendation_seeds(d.ownership, d.games)}
     for name, df in plans.items():
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan, name
