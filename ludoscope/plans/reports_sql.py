@@ -1,6 +1,6 @@
 """DuckDB statements of the profiling reports, independent checks of ``reports``."""
 
-from ludoscope.plans.build_sql import BASE_TABLES, id_sql
+from ludoscope.plans.build_sql import BASE_TABLES, clean_sql, id_sql
 
 RELEASE_YEAR_BOX_STATS_SQL = BASE_TABLES + """,
 q AS (SELECT count(*) AS n, quantile_cont(release_year, 0.25) AS q1,
@@ -170,3 +170,76 @@ GROUP BY source, item_id"""
 
 REVIEW_POLARITY_SQL = BASE_TABLES + """
 SELECT line_no, CAST(pos AS INTEGER) AS pos, polarity, sentiment FROM review_scored"""
+
+PRICE_BOX_STATS_SQL = BASE_TABLES + """,
+q AS (SELECT count(price) AS n, quantile_cont(price, 0.25) AS q1,
+             quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3
+      FROM games)
+SELECT n, q1, median, q3,
+  (SELECT min(price) FROM games WHERE price >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  (SELECT max(price) FROM games WHERE price <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  (SELECT count(*) FROM games WHERE price < q1 - 1.5 * (q3 - q1)
+                                  OR price > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q"""
+
+REVIEW_PREVIEW_SQL = """
+SELECT line_no, CAST(entry AS INTEGER) AS entry, user_id, user_url, r.item_id, r.posted,
+       r.last_edited, r.funny, r.helpful, r.recommend, r.review
+FROM (SELECT line_no, user_id, user_url, entry, reviews[entry] AS r
+      FROM (SELECT *, unnest(CASE WHEN len(reviews) > 0 THEN range(1, len(reviews) + 1) ELSE [0] END)
+                      AS entry FROM user_reviews))"""
+
+OWNED_BUT_UNREVIEWED_SQL = BASE_TABLES + """,
+owners AS (SELECT DISTINCT item_id, user_id FROM ownership),
+reviewed AS (SELECT DISTINCT """ + id_sql(clean_sql("item_id")) + """ AS item_id,
+                    """ + clean_sql("user_id") + """ AS user_id FROM review_elements)
+SELECT g.item_id, g.title, count(o.user_id) AS owners,
+       count(*) FILTER (WHERE o.user_id IS NOT NULL AND r.user_id IS NULL) AS unreviewed_owners
+FROM games g LEFT JOIN owners o USING (item_id)
+LEFT JOIN reviewed r ON r.item_id = o.item_id AND r.user_id = o.user_id
+GROUP BY g.item_id, g.title"""
+
+ENTRY_QUARANTINE_SQL = BASE_TABLES + """
+SELECT 'reviews' AS source, line_no, CAST(pos AS INTEGER) AS pos, item_id,
+  CASE WHEN row_number() OVER (PARTITION BY user_id, item_id, posted, recommend, review
+                               ORDER BY line_no, pos) > 1 THEN 'repeated'
+       WHEN NOT coalesce(regexp_matches(posted, '[0-9]{4}'), false) THEN 'no_year' END AS reason
+FROM review_elements QUALIFY reason IS NOT NULL
+UNION ALL
+SELECT 'libraries', line_no, CAST(pos AS INTEGER), item_id,
+  CASE WHEN row_number() OVER (PARTITION BY item_id, playtime_forever, playtime_2weeks, user_id,
+                               items_count, user_url ORDER BY line_no, pos) > 1 THEN 'repeated'
+       WHEN item_id IS NULL OR playtime_forever IS NULL OR playtime_2weeks IS NULL OR user_id IS NULL
+            OR items_count IS NULL OR user_url IS NULL THEN 'missing_value' END AS reason
+FROM library_elements QUALIFY reason IS NOT NULL"""
+
+USER_PROFILES_SQL = BASE_TABLES + """,
+owned AS (SELECT user_id, item_id, max(playtime_forever) AS p FROM ownership
+          WHERE item_id IS NOT NULL GROUP BY ALL),
+libraries AS (SELECT user_id, count(*) AS games, count(*) FILTER (WHERE p > 0) AS played,
+                     round(sum(price), 12) AS value
+              FROM owned LEFT JOIN games USING (item_id) GROUP BY user_id),
+written AS (SELECT user_id, count(*) AS reviews,
+                   count(*) FILTER (WHERE recommend) / nullif(count(recommend), 0) AS recommend_share
+            FROM reviews GROUP BY user_id),
+per_genre AS (SELECT user_id, genre, sum(playtime) AS p FROM genre_user_playtime GROUP BY ALL HAVING p > 0),
+favourite AS (SELECT user_id, arg_min(genre, (-p, genre)) AS top_genre FROM per_genre GROUP BY user_id),
+users AS (SELECT user_id FROM ownership UNION SELECT user_id FROM reviews)
+SELECT user_id, coalesce(l.games, 0) AS games, coalesce(played, 0) AS played,
+       coalesce(value, 0.0) AS catalog_value, coalesce(w.reviews, 0) AS reviews, recommend_share, top_genre
+FROM users LEFT JOIN libraries l USING (user_id) LEFT JOIN written w USING (user_id)
+LEFT JOIN favourite USING (user_id) WHERE user_id IS NOT NULL"""
+
+INDICATOR_FEATURE_CODES_SQL = BASE_TABLES + """,
+cells AS (
+  SELECT block, item_id, label, count(*) AS n FROM (
+    SELECT *, row_number() OVER (PARTITION BY block ORDER BY line_no, pos) AS place FROM label_rows)
+  WHERE block = 'genre' OR place <= 100 GROUP BY ALL),
+indicators AS (SELECT DISTINCT block, label FROM cells),
+holders AS (SELECT DISTINCT block, item_id FROM cells)
+SELECT g.item_id, i.block, i.label,
+  dense_rank() OVER (PARTITION BY i.block, i.label ORDER BY
+    CASE WHEN h.item_id IS NOT NULL THEN coalesce(c.n, 0) END NULLS LAST) - 1 AS code
+FROM games g CROSS JOIN indicators i
+LEFT JOIN holders h ON h.block = i.block AND h.item_id = g.item_id
+LEFT JOIN cells c ON c.block = i.block AND c.item_id = g.item_id AND c.label = i.label"""

@@ -20,3 +20,8 @@ SELECT release_year, negative, neutral, positive FROM release_year_sentiment"""
 STREAM_REVIEW_SENTIMENT_BY_YEAR_SQL = BASE_TABLES + """
 SELECT release_year, positive, neutral, negative FROM release_year_sentiment
 WHERE positive + neutral + negative > 0"""
+
+SENTIMENT_FOR_POSTED_YEAR_SQL = BASE_TABLES + """
+SELECT posted_year, count(*) FILTER (WHERE sentiment = 0) AS negative,
+       count(*) FILTER (WHERE sentiment = 1) AS neutral, count(*) FILTER (WHERE sentiment = 2) AS positive
+FROM reviews GROUP BY posted_year"""

@@ -58,6 +58,13 @@ CASES = [
     ("most_recommended", scores_sql.MOST_RECOMMENDED_SQL),
     ("least_recommended", scores_sql.LEAST_RECOMMENDED_SQL),
     ("sentiment_for_year", scores_sql.SENTIMENT_FOR_YEAR_SQL),
+    ("sentiment_for_posted_year", scores_sql.SENTIMENT_FOR_POSTED_YEAR_SQL),
+    ("price_box_stats", reports_sql.PRICE_BOX_STATS_SQL),
+    ("review_preview", reports_sql.REVIEW_PREVIEW_SQL),
+    ("owned_but_unreviewed", reports_sql.OWNED_BUT_UNREVIEWED_SQL),
+    ("entry_quarantine", reports_sql.ENTRY_QUARANTINE_SQL),
+    ("user_profiles", reports_sql.USER_PROFILES_SQL),
+    ("indicator_feature_codes", reports_sql.INDICATOR_FEATURE_CODES_SQL),
     ("recommendation_candidates", recommend_sql.CANDIDATES_SQL),
     ("recommendation_seeds", recommend_sql.SEEDS_SQL),
     ("similar_items", recommend_sql.SIMILAR_ITEMS_SQL),
@@ -66,7 +73,8 @@ CASES = [
 
 BUILDS = {name for name, _ in CASES if name.startswith("build_")} | {
     "catalog_quarantine", "recommend_for_user", "top_user_for_genre", "review_polarity",
-    "item_feature_codes", "genre_user_playtime_first_owner"}
+    "item_feature_codes", "genre_user_playtime_first_owner", "entry_quarantine", "review_preview",
+    "owned_but_unreviewed", "user_profiles", "indicator_feature_codes"}
 
 
 def _check(spark, folder, name, sql):
