@@ -13,6 +13,8 @@ from ludoscope.llm import credentials, jaccard, language, mixing, pieces
 from ludoscope.llm.words import WORD
 from ludoscope.session import run_dir
 
+ROW = "_row_name"
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Label documents with their language; those without one word of any language go."""
@@ -22,26 +24,34 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
 
+def name_rows(docs: DataFrame) -> DataFrame:
+    """Add a name that tells rows apart where ids repeat or are missing; it sorts as the ids do."""
+    number = F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 20, "0")
+    return docs.withColumn(ROW, F.concat_ws(":", number, F.xxhash64("doc_id", "text")))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id stays."""
-    kept = (jaccard.link_similar(docs).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    named = name_rows(docs)
+    kept = jaccard.link_similar(named, ROW).where(f"{ROW} = component_id").select(ROW).distinct()
+    return named.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Credentials that look live are masked in the text; no document goes."""
-    return credentials.mask_credentials(docs, credentials.find_credentials(docs))
+    named = name_rows(docs)
+    spans = credentials.find_credentials(named, ROW)
+    return credentials.mask_credentials(named, spans, ROW).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, rounded to whole passes; empty ones go."""
+    named = name_rows(docs)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    taken = (mixing.mix_sources(docs, size)
-             .select(F.col("doc_id").alias("mixed_id"),
-                     F.round(F.try_divide("taken", "size")).cast("int").alias("passes"))
-             .where("passes > 0"))
-    return (docs.join(taken, docs["doc_id"] == taken["mixed_id"])
+    taken = (mixing.mix_sources(named, size, key=ROW)
+             .select(ROW, F.round(F.try_divide("taken", "size")).cast("int").alias("passes"))
+             .where("passes > 0").dropDuplicates([ROW]))
+    return (named.join(taken, ROW)
             .withColumn("pass", F.explode(F.sequence(F.lit(1), "passes"))).select(*docs.columns))
 
 

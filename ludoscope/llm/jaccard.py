@@ -191,7 +191,7 @@ def _match_signatures(blobs: list[bytes]) -> pd.DataFrame:
     size, first = np.repeat(sizes, sizes), np.repeat(starts, sizes)
     large = size > SMALL_GROUP
     left, right = [nodes[:0]], [nodes[:0]]
-    for gap in range(1, SMALL_GROUP):
+    for gap in range(1, min(SMALL_GROUP, len(keys))):
         at = np.flatnonzero(~large[gap:] & (first[gap:] == first[:len(first) - gap])) + gap
         left.append(nodes[at - gap])
         right.append(nodes[at])
@@ -296,15 +296,21 @@ def _apart(groups: DataFrame, component: DataFrame, sketched: DataFrame, spannin
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, set`` for the documents (``id, text``) that ``nodes`` (``node, id``) name."""
-    @F.pandas_udf("binary")
-    def to_set(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingle_set(t).tobytes())
+    """``node, set`` for the documents (``id, text``) that ``nodes`` (``node, id``) name.
 
-    if 16 * nodes.count() <= BROADCAST_BYTES:  # two longs a row
+    Different texts may share an id or have none, so each set is checked against its node.
+    """
+    def to_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            sets = [shingle_set(t) for t in rows["text"]]
+            own = np.array([_set_id(s) == node for s, node in zip(sets, rows["node"])], bool)
+            yield rows[["node"]].assign(set=[s.tobytes() for s in sets])[own]
+
+    if 64 * nodes.count() <= BROADCAST_BYTES:  # a long and an id a row
         nodes = F.broadcast(nodes)
-    return store(docs.join(nodes, "id").select("node", to_set("text").alias("set"))
-                 .dropDuplicates(["node"]))
+    wanted = nodes.toDF("node", "_id")
+    return store(docs.join(wanted, F.col("id").eqNullSafe(F.col("_id"))).select("node", "text")
+                 .mapInPandas(to_sets, "node long, set binary").dropDuplicates(["node"]))
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -313,7 +319,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     ``component_id`` is the smallest key that can be reached over links, the
     document's own included.  Null texts and texts without words have 0 shingles
-    and no links.  ``buckets`` (by default the number of shuffle partitions) is
+    and no links.  Rows that share a key, or have none, are linked by their own texts.  ``buckets`` (by default the number of shuffle partitions) is
     how many tasks share the matching of signatures.
     """
     spark = docs.sparkSession

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ludoscope.llm import (credentials, jaccard, language, mixing, pieces, quality, sharding,
                            token_counts, topk, warc)
 
@@ -91,6 +92,34 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    rng = random.Random(5)
+    one, two = (random_words(rng, 60) for _ in range(2))
+    near = lambda words: " ".join([*words[:-1], "end"])
+    rows = [(7, " ".join(one)), (7, " ".join(two)), (3, near(one)), (None, near(two)), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard.link_similar(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in found) == [
+        (0, 56, 7), (3, 56, 3), (7, 0, 7), (7, 56, 3), (7, 56, 7)]
+
+
+def test_pipeline_keeps_every_row_with_its_own_text(spark):
+    rng = random.Random(6)
+    one, two, three = (" ".join(random_words(rng, 40)) for _ in range(3))
+    secret = "token = 'q8Zk3LmP0xYt7RwB'"
+    rows = [(7, one), (7, one), (7, two), (2, one + " more"), (None, f"{three} {secret}")]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows],
+                                 "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {rows[2], rows[3], rows[4]}
+    masked = corpus_pipeline.mask_secrets(spark, kept, "")
+    assert [r["text"] for r in masked.where("doc_id is null").collect()] == [
+        f"{three} token = '[credential]'"]
+    mixed = corpus_pipeline.mix_sources(spark, masked, "")
+    assert mixed.columns == docs.columns and mixed.count() == 3
+    assert corpus_pipeline.mix_sources(spark, docs.limit(0), "").count() == 0
+
+
 def test_credentials_and_masks(spark):
     shared, own = "AKIA" + "EXAMPLE" * 3, "deadbeefcafe0123456789"
     texts = [f"é key {shared}"] * 4 + [f"api_key = '{own}' token: short", None, ""]
