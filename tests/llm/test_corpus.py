@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ludoscope.llm import (credentials, jaccard, language, mixing, pieces, quality, sharding,
                            token_counts, topk, warc)
+from ludoscope.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, shard string, size string"
 
@@ -92,6 +93,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_connected_components(spark):
+    ids = random.Random(2).sample(range(10**6), 60)
+    path, star = ids[:30], ids[30:]
+    links = [*zip(path, path[1:]), *((star[0], leaf) for leaf in star[1:]), (star[0], star[0])]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    groups = {r["node"]: r["component"] for r in found}
+    assert len(found) == 60 and set(groups) == set(ids)
+    assert len({groups[i] for i in path}) == len({groups[i] for i in star}) == 1
+    assert groups[path[0]] != groups[star[0]]
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     rng = random.Random(5)
     one, two = (random_words(rng, 60) for _ in range(2))
