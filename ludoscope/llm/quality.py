@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs come with a bound on wrongly rejected documents.
 
-Hand-set limits drop good text in languages they were not made for.  Here every
-rule gets its cutoff per stratum (by default per language) from labelled
-documents: a cutoff is allowed only if an exact binomial test shows that it
-rejects at most a stated share of good documents.  The error level is divided
-among all strata and rules, so the bounds hold together.
+Hand-set limits drop good text in languages they were not made for.  Here each
+stratum (by default each language) gets its cutoffs from labelled documents: they
+are allowed only if an exact binomial test shows that together they reject at most
+a stated share of good documents.  The error level is divided among all tests, so
+the bounds hold together.  Strata with few labels share a rule that is tested on
+the labels of all.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 WINDOW = 8
 #: Signals are compared with cutoffs in steps of one percent, up to this many.
 STEPS = 1000
+#: Documents without a label that are needed to order the cutoffs of a stratum.
+LEAST_REST = 100
+#: Stands for all strata together.
+POOLED = "all"
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _SPACES = " \t\n\v\f\r"
 
-#: What each rule looks at; a document is rejected above the rule's cutoff.
+#: What the rules look at; a document is rejected above the cutoff of any signal.
 SIGNALS = {
     "symbol_share": "n_symbols / greatest(n_words, 1)",
     "dup_line_share": "10 * n_dup_lines / greatest(n_words, 1)",
@@ -116,32 +121,96 @@ def _step(signal: str):
     return F.least(F.ceil(100 * F.expr(SIGNALS[signal])), F.lit(STEPS)).cast("int")
 
 
-def learn_cutoffs(labelled: DataFrame, stratum: str, risk: float = 0.02,
-                  error: float = 0.05) -> DataFrame:
-    """One row per stratum with a cutoff for every signal (null: nothing proven, no rule).
+def order_steps(bad: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Level of every step of every signal: the higher, the surer a document is bad.
 
-    ``labelled`` holds features, ``stratum`` and ``good`` (boolean).  With
-    probability 1 - ``error`` every stratum loses at most the share ``risk`` of
-    its good documents to all rules together.
+    Both arguments count documents by signal and step.  A step is worth as much
+    as the best cutoff below it, which is the one that takes the largest share of
+    bad documents for its share of the others.  5% are added to the latter, so that
+    chance in a few documents does not put a small gain before a large one.
     """
-    counts = (labelled.where("good is not null")
-              .select(F.col(stratum).alias("stratum"), F.col("good").cast("int").alias("good"),
-                      F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), _step(s).alias("step"))
-                                          for s in SIGNALS])).alias("s"))
-              .groupBy("stratum", "s.signal", "s.step")
-              .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
-              .checkpoint())
-    tests = counts.select("stratum", "signal").distinct().count()
-    share, level = risk / len(SIGNALS), error / max(1, tests)
+    above = lambda counts: np.cumsum(counts[:, ::-1], 1)[:, ::-1] / max(1, counts[0].sum())
+    worth = above(bad) / (above(rest) + 0.05)
+    worth = np.maximum.accumulate(worth, 1)
+    return np.unique(worth, return_inverse=True)[1].reshape(worth.shape)
 
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        cutoff = choose_cutoff(*(rows[c].to_numpy() for c in ("step", "good", "bad")), share, level)
-        return rows[["stratum", "signal"]].head(1).assign(cutoff=pd.array([cutoff], "Int32"))
 
-    return (counts.groupBy("stratum", "signal")
-            .applyInPandas(choose, "stratum string, signal string, cutoff int")
-            .groupBy(F.col("stratum").alias("_stratum")).pivot("signal", list(SIGNALS))
-            .agg(F.first("cutoff")))
+def count_tests(good: list[int], risk: float, error: float) -> int:
+    """Among how many tests the error is divided if strata have so many good labels.
+
+    Strata that could not prove even a rule without any wrong rejection are not
+    tested; they share one test on the labels of all strata.
+    """
+    good = sorted(good, reverse=True)
+    for own in range(len(good), 0, -1):
+        tests = own + (own < len(good))
+        if (1 - risk) ** good[own - 1] <= error / tests:
+            return tests
+    return 1
+
+
+def learn_cutoffs(docs: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
+    """One row per ``stratum`` with a cutoff for every signal (null: no rule).
+
+    ``docs`` holds features, ``stratum`` (never null), ``good`` (boolean, null
+    without a label) and ``spare`` (true for a random half).  All signals make one
+    rule: their cutoffs tighten together, in an order that is set by the bad
+    documents and those without a label, so that the good ones are free to test
+    it.  Where fewer than ``LEAST_REST`` have no label, the spare half of the good
+    ones takes their place and is left out of the test.
+
+    With probability 1 - ``error`` every stratum with enough labels loses at most
+    the share ``risk`` of its good documents.  The others get the rule that is
+    proven to lose at most this share of the good documents of all strata together.
+    """
+    roles = {"rest": F.col("good").isNull(), "good": F.col("good"),
+             "spare": F.col("good") & F.col("spare"), "bad": ~F.col("good")}
+    counts = (docs.select("stratum", "good", "spare", F.posexplode(F.array(*map(_step, SIGNALS)))
+                          .alias("signal", "step"))
+              .groupBy("stratum", "signal", "step")
+              .agg(*[F.count_if(role).alias(name) for name, role in roles.items()]).checkpoint())
+    pooled = (counts.groupBy(F.lit(POOLED).alias("stratum"), "signal", "step")
+              .agg(*[F.sum(name).alias(name) for name in roles]))
+
+    def order(rows: pd.DataFrame) -> pd.DataFrame:
+        rest, good, spare, bad = table = np.zeros((4, len(SIGNALS), STEPS + 1), np.int64)
+        for counted, name in zip(table, ("rest", "good", "spare", "bad")):
+            counted[rows["signal"], rows["step"]] = rows[name]
+        halved = bool(rest[0].sum() < LEAST_REST)
+        tested = int(good[0].sum() - halved * spare[0].sum()) if bad.any() else 0
+        levels = order_steps(bad, spare if halved else rest)
+        return pd.DataFrame({"stratum": rows["stratum"].iloc[:1].tolist(), "halved": halved,
+                             "tested": tested, "levels": [levels.tolist()]})
+
+    orders = (counts.unionByName(pooled).groupBy("stratum").applyInPandas(
+        order, "stratum string, halved boolean, tested long, levels array<array<int>>").checkpoint())
+    sizes = [r["tested"] for r in orders.where(F.col("stratum") != POOLED).select("tested").collect()]
+    share = error / count_tests(sizes, risk, error)
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        cutoff = choose_cutoff(*(rows[c].to_numpy() for c in ("level", "good", "bad")), risk, share)
+        return rows[["stratum"]].head(1).assign(cutoff=pd.array([cutoff], "Int32"))
+
+    chosen = (docs.where("good is not null")
+              .select(F.explode(F.array("stratum", F.lit(POOLED))).alias("stratum"), "good", "spare",
+                      F.array(*map(_step, SIGNALS)).alias("steps"))
+              .join(F.broadcast(orders), "stratum").where("not (halved and good and spare)")
+              .select("stratum", "good", F.array_max(F.zip_with(
+                  "levels", "steps", lambda levels, step: F.get(levels, step))).alias("level"))
+              .groupBy("stratum", "level")
+              .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+              .groupBy("stratum").applyInPandas(choose, "stratum string, cutoff int"))
+    passed = [F.size(F.filter(F.get("levels", F.lit(i)), lambda level: level <= F.col("cutoff"))) - 1
+              for i in range(len(SIGNALS))]
+    rules = (orders.join(chosen, "stratum", "left")
+             .select("stratum", "tested", *[
+                 F.when(F.col("cutoff").isNotNull() & (last < STEPS), last).alias(signal)
+                 for signal, last in zip(SIGNALS, passed)]).checkpoint())
+    shared = rules.where(F.col("stratum") == POOLED).first()
+    few = F.pow(F.lit(1 - risk), "tested") > share
+    return rules.where(F.col("stratum") != POOLED).select("stratum", *[
+        F.when(few, F.lit(shared and shared[signal]).cast("int")).otherwise(F.col(signal)).alias(signal)
+        for signal in SIGNALS])
 
 
 def judge_documents(measured: DataFrame, labels: DataFrame, key: str = "doc_id",
@@ -154,12 +223,16 @@ def judge_documents(measured: DataFrame, labels: DataFrame, key: str = "doc_id",
     labels only the base rule applies.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    based = measured.withColumn("base_failed", failed)
+    own = F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit("null"))
+    based = measured.withColumn("base_failed", failed).withColumn("_stratum", own)
     judged = labels.select(F.col(key).alias("_key"), (F.col("quality") == 1).alias("good"))
-    cutoffs = learn_cutoffs(based.where("not base_failed")
-                            .join(judged, F.col(key) == F.col("_key")), stratum, risk, error)
+    cutoffs = learn_cutoffs(
+        based.where("not base_failed").join(judged, F.col(key) == F.col("_key"), "left")
+        .select(*FEATURES, F.col("_stratum").alias("stratum"), "good",
+                (F.pmod(F.xxhash64(F.lit("spare"), key), F.lit(2)) == 0).alias("spare")), risk, error)
     over = F.lit(False)
     for signal in SIGNALS:
         over = over | F.coalesce(_step(signal) > F.col(signal), F.lit(False))
-    return (based.join(cutoffs, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    cutoffs = F.broadcast(cutoffs.withColumnRenamed("stratum", "_stratum"))
+    return (based.join(cutoffs, "_stratum", "left")
             .withColumn("kept", ~F.col("base_failed") & ~over).drop("_stratum"))

@@ -215,6 +215,27 @@ def test_quality_counts_and_bound():
                                  0.01, 0.01) is None
 
 
+def test_quality_rules_reach_strata_with_few_labels(spark):
+    """Made-up counts: bad documents are full of symbols, good ones have none."""
+    rows, labels = [], []
+    for lang, n_good in (("en", 260), ("fr", 240), ("de", 20), (None, 0)):
+        for i in range(n_good + 150):
+            bad = i % 10 == 0
+            rows.append((len(rows), lang, 100, 500, 50 * bad, 0, 0))
+            if i < n_good:
+                labels.append((len(rows) - 1, int(not bad)))
+    measured = spark.createDataFrame(
+        rows, "doc_id long, lang string, " + ", ".join(f"{f} long" for f in quality.FEATURES))
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    judged = quality.judge_documents(measured, labels).collect()
+    assert len(judged) == len(rows)
+    assert all(r["kept"] == (r["n_symbols"] == 0) for r in judged)
+    only_labelled = measured.join(labels, "doc_id", "left_semi").where("lang != 'de'")
+    judged = quality.judge_documents(only_labelled, labels, risk=0.05).collect()
+    assert all(r["kept"] == (r["n_symbols"] == 0) for r in judged)
+    assert all(r["kept"] for r in quality.judge_documents(measured, labels.limit(0)).collect())
+
+
 def test_language_held_out_accuracy(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
