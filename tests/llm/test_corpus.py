@@ -62,6 +62,13 @@ def test_shards_are_exact(spark):
     assert sharding.shuffle_into_shards(docs.limit(0), 4).count() == 0
 
 
+def test_equal_rows_spread_over_all_shards(spark):
+    docs = spark.range(0, 6000, 1, 6).select(
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("n"))
+    rows = sharding.shuffle_into_shards(docs, 10).where("n = -1").groupBy("shard").count().collect()
+    assert len(rows) == 10 and all(140 < r["count"] < 260 for r in rows)
+
+
 def test_hypergeometric_mean_and_bounds():
     rng = random.Random(1)
     draws = [sharding.draw_hypergeometric(rng, 30, 70, 20) for _ in range(4000)]
