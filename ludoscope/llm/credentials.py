@@ -1,11 +1,11 @@
 """Find credentials in texts and tell live ones from widely copied examples.
 
 Documentation is full of sample keys.  What gives them away is not their form
-but their spread: an example is copied by many owners, a real key stays with
-the one who leaked it.  Every candidate value is hashed and its distinct
+but their spread: an example is copied by many owners or into many repositories,
+a real key stays in the few places where it leaked.  Every candidate value is hashed and its distinct
 repositories and owners are counted over the whole corpus.  Values of known
 forms are always reported, with that verdict; long random-looking values without
-a telling name beside them are reported only if they are specific to an owner.
+a telling name beside them are reported only if they are as rare as a real key.
 
 Everything is DataFrame expressions.  Matches come from regular expressions;
 their places follow from the lengths of the text between them.
@@ -27,7 +27,7 @@ KINDS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
     "opaque": (r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
 }
-#: Kinds that are reported only if few owners have the value.
+#: Kinds that are reported only if few owners and repositories have the value.
 UNNAMED = ["opaque"]
 _BLOCK = 1000
 
@@ -71,8 +71,12 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("found", F.array_sort(F.concat(*[_find(whole, k) for k in KINDS])))
 
 
-def classify_values(found: DataFrame, owner: str, repository: str, max_owners: int = 2) -> DataFrame:
-    """``value_hash, owners, repositories, live`` for each distinct candidate value."""
+def classify_values(found: DataFrame, owner: str, repository: str, max_owners: int = 2,
+                    max_repositories: int = 10) -> DataFrame:
+    """``value_hash, owners, repositories, live`` for each distinct candidate value.
+
+    A value is live if it has at most ``max_owners`` and ``max_repositories``.
+    """
     return (found.select(F.explode(F.array_distinct(F.transform(
                 "found", lambda s: F.xxhash64(s["value"])))).alias("value_hash"),
                 F.col(owner).alias("owner"), F.col(repository).alias("repository"))
@@ -80,12 +84,13 @@ def classify_values(found: DataFrame, owner: str, repository: str, max_owners: i
             .groupBy("value_hash", "owner").agg(F.sum("one").alias("repositories"))
             .groupBy("value_hash").agg(F.count("*").alias("owners"),
                                        F.sum("repositories").alias("repositories"))
-            .withColumn("live", F.col("owners") <= max_owners))
+            .withColumn("live", (F.col("owners") <= max_owners)
+                        & (F.col("repositories") <= max_repositories)))
 
 
 def find_credentials(docs: DataFrame, key: str = "doc_id", owner: str = "source",
                      repository: str = "doc_id", text: str = "text",
-                     max_owners: int = 2) -> DataFrame:
+                     max_owners: int = 2, max_repositories: int = 10) -> DataFrame:
     """``key, spans`` for every row of ``docs``; spans hold ``start, kind, end, value, live``.
 
     Offsets are code points, the end exclusive.  Null and empty texts have no
@@ -97,7 +102,7 @@ def find_credentials(docs: DataFrame, key: str = "doc_id", owner: str = "source"
     found = (candidates(docs.select(*[F.col(c).alias(a) for a, c in columns.items()]), "_text")
              .drop("_text").checkpoint())
     some = found.where(F.size("found") > 0)
-    live = classify_values(some, "_owner", "_repository", max_owners)
+    live = classify_values(some, "_owner", "_repository", max_owners, max_repositories)
     unnamed = [list(KINDS).index(k) for k in UNNAMED]
     row = F.xxhash64("_key", "found").alias("_row")
     judged = (some.select(row, "found").distinct().select("_row", F.explode("found").alias("s"))

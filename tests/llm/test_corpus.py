@@ -210,6 +210,17 @@ def test_archives_round_trip(spark, scratch):
     assert rows[1]["payload_digest"] == warc.payload_digest(b"same")
 
 
+def test_example_copied_within_one_source_is_not_live(spark):
+    """The keys are made up for the test."""
+    example, leaked = "aB3dE5gH7jK9mN1pQ3sT5v", "zY8xW6vU4tS2rQ9pO7nM5l"
+    docs = documents(spark, [f"use {example} here, copy {i}" for i in range(50)]
+                     + [f"ours is {leaked}", f"again {leaked}", f"token = {example}"])
+    spans = {r["doc_id"]: r["spans"] for r in credentials.find_credentials(docs).collect()}
+    assert not any(spans[i] for i in range(50))
+    assert all(s["live"] and s["value"] == leaked for i in (50, 51) for s in spans[i])
+    assert spans[50] and spans[51] and [s["live"] for s in spans[52]] == [False]
+
+
 def test_quality_counts_and_bound():
     line = "a b c d e f g h"
     assert quality.measure_text(f"{line}\n{line}\n\n# é") == (18, 18, 1, 1, 16)
