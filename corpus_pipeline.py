@@ -19,6 +19,8 @@ ROW = "_row_name"
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Label documents with their language; those without one word of any language go."""
     model = language.learn_languages(docs)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has both a text and a language to learn from")
     labelled = language.predict_languages(docs, model)
     return (labelled.where(F.col("lang_pred") != language.UNDETERMINED)
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))

@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludoscope.session import ship_package
@@ -29,6 +29,7 @@ UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
 _BUCKETS = 1 << 15
 _WORDS = 1 << 17
+_SPANS = 8  # parts that are taken from a long text for training
 _PIECE = 1 << 19  # code points that are scored at a time
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
@@ -261,23 +262,31 @@ def predict_texts(model: Model, texts: list[str | None]) -> list[tuple[str, floa
     return answer
 
 
+def take_spans(text: Column, longest: int) -> Column:
+    """The text, or evenly spaced spans of it if it has more than ``longest`` characters."""
+    length, size = F.char_length(text), longest // _SPANS - 1
+    start = lambda i: (F.floor((length - size) * i / (_SPANS - 1)) + 1).cast("int")
+    spans = [F.substring(text, start(i), F.lit(size)) for i in range(_SPANS)]
+    return F.when(length <= longest, text).otherwise(F.concat_ws("\n", *spans))
+
+
 def sample_labelled(labelled: DataFrame, per_language: int, longest: int, key: str) -> DataFrame:
     """About ``per_language`` documents of each language, chosen by a hash of their key."""
-    usable = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") <= longest))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     place = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
     for language, n in counts.items():
         chosen = chosen | ((F.col("lang") == language) & (place < per_language / n))
-    return usable.where(chosen).select("lang", "text")
+    return usable.where(chosen).select("lang", take_spans(F.col("text"), longest).alias("text"))
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 60, longest: int = 20_000,
                     key: str = "doc_id") -> Model:
     """Train on a sample of ``key, text, lang`` rows.
 
-    The sample is bounded: about ``per_language`` documents of each language, of
-    at most ``longest`` characters.  Rows without a text or language are not used.
+    The sample is bounded: about ``per_language`` documents of each language, and
+    spans of ``longest`` characters in all from longer texts.  Rows without a text or language are not used.
     """
     rows = sorted(sample_labelled(labelled, per_language, longest, key).collect())
     return train([r["text"] for r in rows], [r["lang"] for r in rows])

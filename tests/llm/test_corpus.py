@@ -264,6 +264,25 @@ def test_language_held_out_accuracy(spark, data_root):
     assert language.predict_texts(language.train([], []), ["word"]) == [("und", 0.0)]
 
 
+def test_language_of_long_texts_is_learned(spark):
+    """Made-up texts: one language occurs only in texts beyond the bound."""
+    short, long = "the cat sat on the mat and ate. ", "der Hund lief durch den Wald nach Haus. "
+    docs = spark.createDataFrame(
+        [(i, short * 20, "en") for i in range(8)] + [(8 + i, long * 100, "de") for i in range(8)],
+        "doc_id long, text string, lang string")
+    sample = language.sample_labelled(docs, 60, 1000, "doc_id").collect()
+    assert len(sample) == 16 and max(len(r["text"]) for r in sample) <= 1000
+    model = language.learn_languages(docs, longest=1000)
+    assert [x for x, _ in language.predict_texts(model, [short, long])] == ["en", "de"]
+
+
+def test_pipeline_needs_a_labelled_text(spark):
+    docs = documents(spark, ["some words"]).withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="language"):
+        corpus_pipeline.keep_identified(spark, docs, "")
+    assert corpus_pipeline.keep_identified(spark, docs.limit(0), "").count() == 0
+
+
 def test_chain_matches_enumeration():
     rng = np.random.default_rng(0)
     scores, first, change = rng.normal(size=(5, 2)), rng.normal(size=2), rng.normal(size=(2, 2))
