@@ -21,11 +21,12 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludoscope.llm.files import store
 from ludoscope.llm.words import mix64
+from ludoscope.operators.encode import dense_codes
 from ludoscope.session import ship_package
 
 #: Bytes of text in a block, and at a time; phrases counted at a time, and in a shard.
@@ -276,7 +277,9 @@ def rank_phrases(phrases: DataFrame, words: DataFrame, sizes: DataFrame, inside:
                    " div (cast(x.l as decimal(15)) * cast(x.r as decimal(15))) as long) as score, k, x.l, x.r))")
     best = (two.unionByName(three).withColumn("cut", F.array_min(score)).join(language, "a")
             .select("lang", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-            .join(sizes, "lang")
-            .select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score"))
+    # Ranked in ranges, as one language may have most phrases.
+    order = [(-F.col("score")).alias("low"), (-F.col("a")).alias("rare"), "phrase"]
+    ranked = dense_codes(best.select("lang", *order, "l", "r"), "lang", ["low", "rare", "phrase", "l", "r"])
+    return ranked.where(F.col("code") < top).join(sizes, "lang").select(
+        "lang", (F.col("code") + 1).alias("rank"), "phrase", (-F.col("rare")).alias("a"), "l", "r",
+        F.col("total").alias("n"), (-F.col("low")).alias("score"))
