@@ -13,6 +13,8 @@ their places follow from the lengths of the text between them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,35 +31,51 @@ KINDS = {
 }
 #: Kinds that are reported only if few owners and repositories have the value.
 UNNAMED = ["opaque"]
-_BLOCK = 1000
+_BLOCK = 300
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often it is used and in whatever loop."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array folded up to each place, in blocks so that long arrays stay cheap.
+
+    ``combine`` adds or takes the greater; numbers are not negative.
+    """
+    def fold(values: Column) -> Column:
+        return F.aggregate(values, F.array().cast("array<int>"), lambda done, x: F.concat(
+            done, F.array(combine(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)), x))))
 
+    def join(blocks: Column) -> Column:
+        last = F.transform(blocks, lambda b: F.coalesce(F.element_at(b, -1), F.lit(0)))
+        return bind(F.concat(F.array(F.lit(0)), fold(last)), lambda before: F.flatten(F.transform(
+            blocks, lambda block, k: bind(F.get(before, k), lambda start: F.transform(
+                block, lambda x: combine(start, x))))))
 
-def running_sums(lengths: Column) -> Column:
-    """Sums of an array up to each place, in blocks so that long arrays stay cheap."""
-    empty = F.array().cast("array<int>")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(_BLOCK))
-    blocks = F.transform(starts, lambda at: F.aggregate(
-        F.slice(lengths, at, _BLOCK), empty, lambda sums, x: F.concat(
-            sums, F.array(F.when(F.size(sums) > 0, F.get(sums, F.size(sums) - 1)).otherwise(0) + x))))
-    totals = F.aggregate(blocks, F.array(F.lit(0)), lambda sums, block: F.concat(
-        sums, F.array(F.element_at(sums, -1) + F.coalesce(F.get(block, F.size(block) - 1), F.lit(0)))))
-    return F.flatten(F.zip_with(blocks, F.slice(totals, 1, F.size(blocks)),
-                                lambda block, before: F.transform(block, lambda x: x + before)))
+    return F.when(F.size(numbers) == 0, F.array().cast("array<int>")).otherwise(bind(
+        numbers, lambda n: bind(F.transform(F.sequence(F.lit(1), F.size(n), F.lit(_BLOCK)),
+                                            lambda at: fold(F.slice(n, at, _BLOCK))), join)))
 
 
 def _find(text: Column, kind: str) -> Column:
     """Array of ``start, kind, end, value`` for the matches of one kind, in order."""
     pattern, group, least = KINDS[kind]
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    ends = running_sums(F.zip_with(gaps, found, lambda g, m: F.char_length(g) + F.char_length(m)))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    spans = F.zip_with(F.zip_with(found, values, lambda m, v: F.struct(m.alias("m"), v.alias("v"))),
-                       ends, lambda x, end: F.struct(
-                           (end - F.char_length(x["m"])).alias("start"),
-                           F.lit(list(KINDS).index(kind)).alias("kind"), end.alias("end"),
-                           x["v"].alias("value")))
-    enough = F.filter(spans, lambda s: F.char_length(s["value"]) >= least)
+
+    def locate(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        ends = running(F.zip_with(gaps, found, lambda g, m: F.char_length(g) + F.char_length(m)),
+                       lambda total, x: total + x)
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+        spans = F.zip_with(F.zip_with(found, values, lambda m, v: F.struct(m.alias("m"), v.alias("v"))),
+                           ends, lambda x, end: F.struct(
+                               (end - F.char_length(x["m"])).alias("start"),
+                               F.lit(list(KINDS).index(kind)).alias("kind"), end.alias("end"),
+                               x["v"].alias("value")))
+        return F.filter(spans, lambda s: F.char_length(s["value"]) >= least)
+
+    enough = bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), locate)
     if kind == "opaque":  # letters of both cases and digits, as random values have
         enough = F.filter(enough, lambda s: s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]")
                           & s["value"].rlike("[0-9]"))
@@ -116,17 +134,38 @@ def find_credentials(docs: DataFrame, key: str = "doc_id", owner: str = "source"
             .select(F.col("_key").alias(key), F.coalesce("spans", none).alias("spans")))
 
 
+def mask_spans(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` in place of each of the ``spans`` (``start, end``, by start).
+
+    Spans that overlap are masked as one.  The text is cut in blocks of spans first, as a
+    place in a long text is found by reading up to it.
+    """
+    def fill(reach: Column) -> Column:
+        gaps = F.filter(F.zip_with(F.concat(F.array(F.lit(0)), F.slice(reach, 1, F.size(reach) - 1)), spans,
+                                   lambda done, s: F.struct(done.alias("start"), s["start"].alias("end"))),
+                        lambda gap: gap["start"] <= gap["end"])
+        blocks = lambda g: F.transform(F.sequence(F.lit(1), F.size(g), F.lit(_BLOCK)), lambda at: F.slice(g, at, _BLOCK))
+        rewrite = lambda block: bind(F.get(block, F.lit(0))["start"], lambda first: bind(
+            F.substring(text, first + 1, F.element_at(block, -1)["end"] - first),
+            lambda part: F.array_join(F.transform(block, lambda g: F.concat(
+                F.substring(part, g["start"] - first + 1, g["end"] - g["start"]), F.lit(mask))), "")))
+        rest = F.substring(text, F.element_at(reach, -1) + 1, F.char_length(text))
+        return F.concat(F.array_join(F.transform(bind(gaps, blocks), rewrite), ""), rest)
+
+    return bind(running(F.transform(spans, lambda s: s["end"]), F.greatest), fill)
+
+
 def mask_credentials(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text",
                      mask: str = "[credential]") -> DataFrame:
-    """``docs`` with every live value replaced in the text; other documents are untouched.
+    """``docs`` with every live value replaced where it was found; other text is untouched.
 
-    ``spans`` comes from ``find_credentials`` over the same documents.  Longer
-    values are replaced first, so a value inside another leaves no remainder.
+    ``spans`` comes from ``find_credentials`` over the same documents.  Rows with the same key
+    must have the same text.
     """
+    place = F.struct((F.col("s.end") - F.char_length("s.value")).alias("start"), F.col("s.end").alias("end"))
     live = (spans.select(F.col(key).alias("_key"), F.explode("spans").alias("s")).where("s.live")
-            .groupBy("_key").agg(F.reverse(F.array_sort(F.collect_set(F.struct(
-                F.char_length("s.value").alias("n"), F.col("s.value").alias("value"))))).alias("_live")))
-    masked = F.aggregate("_live", F.col(text), lambda t, v: F.replace(t, v["value"], F.lit(mask)))
+            .groupBy("_key").agg(F.array_sort(F.collect_set(place)).alias("_live")))
+    masked = mask_spans(F.col(text), F.col("_live"), mask)
     return (docs.join(live, docs[key] == live["_key"], "left")
             .withColumn(text, F.when(F.col("_live").isNull(), F.col(text)).otherwise(masked))
             .select(*docs.columns))

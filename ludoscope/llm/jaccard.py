@@ -38,6 +38,8 @@ BANDS = [1, *(27 << k for k in range(32))]
 SMALL_GROUP = 8
 #: Members of a large group that are compared with as many others in one task.
 TILE = 4096
+#: Bytes of text whose signatures are matched in one task, and signatures packed at a time.
+BUCKET_TEXT, PACKED = 10 << 20, 1 << 20
 #: Largest list of documents, in bytes, that is sent whole to every executor.
 BROADCAST_BYTES = 32 << 20
 
@@ -114,13 +116,33 @@ def _batch(rows: int, **columns: pa.Array) -> pa.RecordBatch:
         names=list(kinds))
 
 
+def _pack(nodes: list[int], keys: list[np.ndarray], buckets: int, kind: pa.DataType) -> pa.RecordBatch:
+    """The signatures of many documents, packed for each bucket."""
+    owner = np.repeat(np.arange(len(nodes)), [len(k) for k in keys])
+    flat = np.concatenate(keys)
+    bucket = (mix64(flat) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    used, packed = np.flatnonzero(np.diff(cuts)), []
+    for b in used:
+        rows = order[cuts[b]:cuts[b + 1]]
+        own, counts = np.unique(owner[rows], return_counts=True)
+        packed.append(np.concatenate((
+            [len(own)], np.array(nodes, np.int64)[own], counts, flat[rows].view(np.int64)))
+            .astype(np.int64).tobytes())
+    return _batch(len(used), bucket=pa.array(used, pa.int32()),
+                  packed=pa.array(packed, pa.binary()), id=pa.nulls(len(used), kind))
+
+
 def _publish(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and packed signatures for each bucket."""
     seen: set[int] = set()  # copies within a task publish once
+    nodes, keys, held, kind = [], [], 0, None
     for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            part = batch.slice(at, 2000)
-            sizes, ids, sketches, nodes, keys = [], [], [], [], []
+        kind = batch.column(0).type
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            sizes, ids, sketches = [], [], []
             for text in part.column(1):
                 shingles = shingle_set(text.as_py())
                 sizes.append(len(shingles))
@@ -131,25 +153,15 @@ def _publish(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
                     seen.add(ids[-1])
                     nodes.append(ids[-1])
                     keys.append(published_signatures(shingles))
+                    held += len(keys[-1])
             bucket = pa.array(np.arange(part.num_rows) % buckets, pa.int32())
             yield _batch(part.num_rows, bucket=bucket, id=part.column(0), n=pa.array(sizes, pa.int64()),
                          node=pa.array(ids, pa.int64()), sketch=pa.array(sketches, pa.binary()))
-            if not nodes:
-                continue
-            owner = np.repeat(np.arange(len(nodes)), [len(k) for k in keys])
-            flat = np.concatenate(keys)
-            bucket = (mix64(flat) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            used, packed = np.flatnonzero(np.diff(cuts)), []
-            for b in used:
-                rows = order[cuts[b]:cuts[b + 1]]
-                own, counts = np.unique(owner[rows], return_counts=True)
-                packed.append(np.concatenate((
-                    [len(own)], np.array(nodes, np.int64)[own], counts, flat[rows].view(np.int64)))
-                    .astype(np.int64).tobytes())
-            yield _batch(len(used), bucket=pa.array(used, pa.int32()),
-                         packed=pa.array(packed, pa.binary()), id=pa.nulls(len(used), part.column(0).type))
+            if held >= PACKED:
+                yield _pack(nodes, keys, buckets, kind)
+                nodes, keys, held = [], [], 0
+    if nodes:
+        yield _pack(nodes, keys, buckets, kind)
 
 
 def _match(rows: pa.Table) -> pa.Table:
@@ -319,19 +331,22 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     ``component_id`` is the smallest key that can be reached over links, the
     document's own included.  Null texts and texts without words have 0 shingles
-    and no links.  Rows that share a key, or have none, are linked by their own texts.  ``buckets`` (by default the number of shuffle partitions) is
-    how many tasks share the matching of signatures.
+    and no links.  Rows that share a key, or have none, are linked by their own texts.
+    ``buckets`` is how many tasks share the matching of signatures; by default it grows with
+    the texts, so a task needs as much memory for a large corpus as for a small one.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    if not buckets:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(size // BUCKET_TEXT, int(spark.conf.get("spark.sql.shuffle.partitions")))
     kind = docs.schema["id"].dataType.simpleString()
     row = f"id {kind}, n long, node long, sketch binary"
     matched = (docs.mapInArrow(lambda batches: _publish(batches, buckets),
                                f"bucket int, {row}, packed binary")
-               .groupBy("bucket").applyInArrow(_match, f"{row}, a long, b long, shared long")
+               .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_match, f"{row}, a long, b long, shared long")
                .checkpoint())
     rows = matched.where("n is not null").select("id", "n", "node", "sketch")
     nodes = store(rows.where("node is not null").groupBy("node")

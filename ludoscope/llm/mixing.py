@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame | None = None,
     given = given.toDF("_named", "weight")
     budgets = source_targets(
         totals.join(given, F.col("_source").eqNullSafe(F.col("_named"))).drop("_named"), cap)
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     cut = (budgets.withColumnRenamed("_source", "_budget").withColumn("_passes", passes)
            .withColumn("_left", F.col("target") - F.col("_passes") * F.col("source_size"))
            .withColumn("_prefix", F.lit(0).cast("long")).withColumn("_held", F.col("source_size"))

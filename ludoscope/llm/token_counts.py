@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,10 @@ from ludoscope.session import ship_package
 #: How byte-level BPE vocabularies split text before merging.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: White space of at least so many characters is encoded apart, as the pattern's search for its end fails there.
+_RUN = 100_000
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _RUN)
+
 
 def default_ranks() -> str:
     """The rank file in the folder that ``TOKENIZER_DIR`` names."""
@@ -31,15 +36,30 @@ def default_ranks() -> str:
 
 
 @lru_cache(maxsize=2)
-def load_encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """An encoder and the length in bytes of each of its tokens."""
+def load_encoding(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """An encoder, one that takes its text as a single piece, and the length in bytes of each token."""
     merges = {base64.b64decode(token): int(rank)
               for token, rank in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(merges.values()) + 1, np.int64)
     for token, rank in merges.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges,
-                             special_tokens={}), lengths
+    split, whole = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+                    for name, pattern in (("split", PATTERN), ("whole", r"(?s).+")))
+    return split, whole, lengths
+
+
+def encode_text(split: tiktoken.Encoding, whole: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text.
+
+    The pattern makes white space one piece, but leaves its last character to the word
+    that follows; that is done here where white space is very long.
+    """
+    ids, at = [], 0
+    for space in _LONG_SPACE.finditer(text) if len(text) >= _RUN else ():
+        end = space.end() - (space.end() < len(text))
+        ids += split.encode_ordinary(text[at:space.start()]) + whole.encode_ordinary(text[space.start():end])
+        at = end
+    return ids + split.encode_ordinary(text[at:])
 
 
 def attribute_tokens(lengths: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -74,7 +94,7 @@ def count_line_tokens(docs: DataFrame, ranks_path: str | None = None, key: str =
     ranks = spark.sparkContext.broadcast(read_file(ranks_path or default_ranks()))
 
     def count(batches):
-        encoding, lengths = load_encoding(ranks.value)
+        split, whole, lengths = load_encoding(ranks.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -83,7 +103,7 @@ def count_line_tokens(docs: DataFrame, ranks_path: str | None = None, key: str =
                     pieces = split_lines(value or "")
                     byte_ends = np.cumsum([len(p.encode()) for p in pieces])
                     char_ends = np.cumsum([len(p) for p in pieces])
-                    ids = np.array(encoding.encode_ordinary(value or ""), np.int64)
+                    ids = np.array(encode_text(split, whole, value or ""), np.int64)
                     rows.append(np.full(len(pieces), row))
                     lines.append(np.arange(len(pieces)))
                     starts.append(np.concatenate(([0], char_ends[:-1])))
