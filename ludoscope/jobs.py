@@ -19,6 +19,7 @@ from ludoscope.plans import genre as G
 from ludoscope.plans import recommend as R
 from ludoscope.plans import reports as Rp
 from ludoscope.plans import scores as S
+from ludoscope.plans import together as TG
 from ludoscope.plans.model import GameData
 from ludoscope.session import run_dir, shared_dir
 from ludoscope.sources import literal as L
@@ -226,6 +227,12 @@ def similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.similar_items(GameData(spark, source_dir).item_features)
 
 
+def games_owned_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every game, the five games whose owners overlap most with its own."""
+    d = GameData(spark, source_dir)
+    return TG.games_owned_together(d.ownership, d.games)
+
+
 def user_recommendations_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """One JSON answer per user: the seed game and the recommended titles in rank order."""
     return R.user_recommendations_json(recommend_for_user(spark, source_dir))
