@@ -16,12 +16,13 @@ from ludoscope.plans import batch as BT
 from ludoscope.plans import classifier as CL
 from ludoscope.plans import build as B
 from ludoscope.plans import genre as G
+from ludoscope.plans import lookups as LK
 from ludoscope.plans import recommend as R
 from ludoscope.plans import reports as Rp
 from ludoscope.plans import scores as S
 from ludoscope.plans import together as TG
 from ludoscope.plans.model import GameData
-from ludoscope.session import run_dir, shared_dir
+from ludoscope.session import job_dir, run_dir
 from ludoscope.sources import literal as L
 from ludoscope.sources.schemas import LITERAL_LINES, USER_LIBRARIES, USER_REVIEWS
 from ludoscope.sources.store import TableStore, new_version
@@ -30,20 +31,19 @@ from ludoscope.streaming import jobs as SJ
 
 # ---------------------------------------------------------------- builds
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """The default warehouse folder for published tables, under the shared folder."""
-    return f"{shared_dir(spark)}/ludoscope/warehouse"
+def warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> TableStore:
+    """The published tables of a source folder, by default under the shared folder."""
+    return TableStore(spark, out_dir or job_dir(spark, "warehouse", source_dir))
 
 
-def _publish(spark: SparkSession, table: str, df: DataFrame, out_dir: str | None) -> DataFrame:
-    store = TableStore(spark, out_dir or warehouse_dir(spark))
+def _publish(store: TableStore, table: str, df: DataFrame) -> DataFrame:
     store.write({table: df}, partition_by=BT.PARTITION_KEYS)
     return store.read(table)
 
 
 def build_games(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build table ``games`` and publish it (replacing the previous version)."""
-    return _publish(spark, "games", GameData(spark, source_dir).games, out_dir)
+    return _publish(warehouse(spark, source_dir, out_dir), "games", GameData(spark, source_dir).games)
 
 
 def catalog_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,17 +55,17 @@ def catalog_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_item_labels(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build table ``item_labels`` and publish it (replacing the previous version)."""
-    return _publish(spark, "item_labels", GameData(spark, source_dir).item_labels, out_dir)
+    return _publish(warehouse(spark, source_dir, out_dir), "item_labels", GameData(spark, source_dir).item_labels)
 
 
 def build_reviews(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build table ``reviews`` and publish it (replacing the previous version)."""
-    return _publish(spark, "reviews", GameData(spark, source_dir).reviews, out_dir)
+    return _publish(warehouse(spark, source_dir, out_dir), "reviews", GameData(spark, source_dir).reviews)
 
 
 def build_ownership(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build table ``ownership`` and publish it (replacing the previous version)."""
-    return _publish(spark, "ownership", GameData(spark, source_dir).ownership, out_dir)
+    return _publish(warehouse(spark, source_dir, out_dir), "ownership", GameData(spark, source_dir).ownership)
 
 
 def build_genre_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,27 +77,27 @@ def build_genre_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_genre_year_playtime(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build table ``genre_year_playtime`` and publish it (replacing the previous version)."""
-    return _publish(spark, "genre_year_playtime", GameData(spark, source_dir).genre_year_playtime, out_dir)
+    return _publish(warehouse(spark, source_dir, out_dir), "genre_year_playtime", GameData(spark, source_dir).genre_year_playtime)
 
 
 def build_genre_user_playtime(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build table ``genre_user_playtime`` and publish it (replacing the previous version)."""
-    return _publish(spark, "genre_user_playtime", GameData(spark, source_dir).genre_user_playtime, out_dir)
+    return _publish(warehouse(spark, source_dir, out_dir), "genre_user_playtime", GameData(spark, source_dir).genre_user_playtime)
 
 
 def build_item_year_score(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build table ``item_year_score`` and publish it (replacing the previous version)."""
-    return _publish(spark, "item_year_score", GameData(spark, source_dir).item_year_score, out_dir)
+    return _publish(warehouse(spark, source_dir, out_dir), "item_year_score", GameData(spark, source_dir).item_year_score)
 
 
 def build_release_year_sentiment(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build table ``release_year_sentiment`` and publish it (replacing the previous version)."""
-    return _publish(spark, "release_year_sentiment", GameData(spark, source_dir).release_year_sentiment, out_dir)
+    return _publish(warehouse(spark, source_dir, out_dir), "release_year_sentiment", GameData(spark, source_dir).release_year_sentiment)
 
 
 def build_item_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build table ``item_features`` and publish it (replacing the previous version)."""
-    return _publish(spark, "item_features", GameData(spark, source_dir).item_features, out_dir)
+    return _publish(warehouse(spark, source_dir, out_dir), "item_features", GameData(spark, source_dir).item_features)
 
 
 # ---------------------------------------------------------------- genre queries
@@ -397,28 +397,39 @@ def review_polarity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs that write tables
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    """A store in a folder of its own under the shared folder, for one run of ``job``."""
-    return TableStore(spark, run_dir(spark, job))
+def _store(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> TableStore:
+    """The tables of ``job`` for this source, which later runs replace, merge into or resume."""
+    return TableStore(spark, out_dir or job_dir(spark, job, source_dir))
 
 
 def full_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build every derived table into ``out_dir`` (default: a new folder under the
-    shared folder); returns (table_name, row_count) of the published version."""
-    store = TableStore(spark, out_dir) if out_dir else _store(spark, "full_build")
-    return BT.full_build(GameData(spark, source_dir).raw, store)
+    """Build every derived table into ``out_dir`` (default: the source's warehouse under
+    the shared folder), replacing earlier versions; returns (table_name, row_count) of the published version."""
+    return BT.full_build(GameData(spark, source_dir).raw, warehouse(spark, source_dir, out_dir))
+
+
+def answer_stored_lookups(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                          requests: DataFrame | None = None) -> DataFrame:
+    """Answer ``requests`` (``lookup, argument``; default: every genre and year) from stored tables.
+
+    Only where the source has no stored tables yet, they are built first.
+    """
+    store = warehouse(spark, source_dir, out_dir)
+    if not all(store.exists(table) for table, *_ in LK.LOOKUPS.values()):
+        full_build(spark, source_dir, out_dir)
+    return LK.answer_lookups(store.read, LK.every_request(store.read) if requests is None else requests)
 
 
 def ingest_literal_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the raw literal-line feed into review and library records plus a quarantine."""
-    store = TableStore(spark, out_dir) if out_dir else _store(spark, "ingest_literal_lines")
+    store = _store(spark, "ingest_literal_lines", source_dir, out_dir)
     return BT.ingest_literal_lines(GameData(spark, source_dir).raw.literal_lines, store)
 
 
 def refresh_item_year_score(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the accepted review lines of the literal-line feed into the yearly scores."""
     d = GameData(spark, source_dir)
-    store = TableStore(spark, out_dir) if out_dir else _store(spark, "refresh_item_year_score")
+    store = _store(spark, "refresh_item_year_score", source_dir, out_dir)
     parsed = store.stage("parsed_lines", L.parse_lines(d.raw.literal_lines), new_version())
     export = L.accepted_reviews(parsed)
     return BT.refresh_item_year_score(store, d.raw.user_reviews, export, d.games,
@@ -434,7 +445,7 @@ def _feed(spark: SparkSession, source_dir: str, table: str, schema):
 def stream_ingest_literal_lines(spark: SparkSession, source_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Stream the literal-line feed through the parser; returns the per-line report."""
-    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_ingest_literal_lines")
+    store = _store(spark, "stream_ingest_literal_lines", source_dir, out_dir)
     lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
     SJ.run_to_end(SJ.start_ingest(spark, lines, store))
     return SJ.line_report(spark, store)
@@ -446,7 +457,7 @@ def stream_review_sentiment_by_year(spark: SparkSession, source_dir: str,
     published counts.
     """
     d = GameData(spark, source_dir)
-    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_review_sentiment_by_year")
+    store = _store(spark, "stream_review_sentiment_by_year", source_dir, out_dir)
     records = _feed(spark, source_dir, "user_reviews", USER_REVIEWS)
     SJ.run_to_end(SJ.start_review_sentiment_by_year(spark, records, d.games,
                                                     d.raw.sentiment_lexicon, store))
@@ -459,7 +470,7 @@ def stream_genre_year_playtime(spark: SparkSession, source_dir: str,
     published totals.
     """
     d = GameData(spark, source_dir)
-    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_genre_year_playtime")
+    store = _store(spark, "stream_genre_year_playtime", source_dir, out_dir)
     records = _feed(spark, source_dir, "user_libraries", USER_LIBRARIES)
     SJ.run_to_end(SJ.start_genre_year_playtime(spark, records, SJ.genre_years(d.item_labels, d.games),
                                                store))
@@ -471,7 +482,7 @@ def stream_lines_per_hour(spark: SparkSession, source_dir: str,
     """Stream the literal-line feed and count lines and rejected lines per arrival hour and
     source.
     """
-    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_lines_per_hour")
+    store = _store(spark, "stream_lines_per_hour", source_dir, out_dir)
     lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
     SJ.run_to_end(SJ.start_lines_per_hour(spark, lines, store))
     return store.read("lines_per_hour")
@@ -483,7 +494,7 @@ def stream_item_year_score(spark: SparkSession, source_dir: str,
     arrive.
     """
     d = GameData(spark, source_dir)
-    store = TableStore(spark, out_dir) if out_dir else _store(spark, "stream_item_year_score")
+    store = _store(spark, "stream_item_year_score", source_dir, out_dir)
     lines = _feed(spark, source_dir, "literal_lines", LITERAL_LINES)
     SJ.run_to_end(SJ.start_item_year_score(spark, lines, d.raw.user_reviews, d.games,
                                            d.raw.sentiment_lexicon, store))

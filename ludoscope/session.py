@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -73,6 +74,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ludoscope/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The lasting folder of a job for one source folder, under the shared folder.
+
+    Every run over the same source finds what earlier ones have stored or how far they came.
+    """
+    source = hashlib.sha256(os.path.normpath(source_dir).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/ludoscope/{job}/source-{source}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint()`` at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

@@ -24,6 +24,22 @@ from pyspark.errors import AnalysisException
 COMMIT_SCHEMA = ("version string, table_name string, row_count bigint, committed_at bigint, "
                  "schema_json string, mode string, tag string")
 APPEND = "append"
+#: Marks text columns that folders are named for.  Spark reads a folder without a label as
+#: null, so labels are stored behind a "_", which keeps empty and missing ones apart.
+LABEL = "folder_label"
+
+
+def _mark_labels(schema: T.StructType, partition_by: list[str]) -> T.StructType:
+    return T.StructType([
+        T.StructField(f.name, f.dataType, f.nullable, f.metadata | {LABEL: True})
+        if f.name in partition_by and isinstance(f.dataType, T.StringType) else f for f in schema])
+
+
+def _read_labels(stored: DataFrame, schema: T.StructType) -> DataFrame:
+    """Stored columns in their written order, with the labels of folders as they were."""
+    return stored.select(*[
+        F.expr(f"substring(`{f.name}`, 2)").alias(f.name, metadata={}) if LABEL in f.metadata
+        else F.col(f"`{f.name}`") for f in schema])
 
 
 class TableStore:
@@ -77,7 +93,7 @@ class TableStore:
             # "1990" stays text).
             reader = reader.schema(schema)
         df = reader.parquet(*[self.table_path(name, r.version) for r in rows])
-        return df.select(*[F.col(f"`{c}`") for c in schema.names]) if schema is not None else df
+        return _read_labels(df, schema) if schema is not None else df
 
     def stage(self, name: str, df: DataFrame, version: str, partition_by=None) -> DataFrame:
         """Write one table of an open commit and return it read back from storage.
@@ -86,19 +102,21 @@ class TableStore:
         readers filtering on that key scan only the matching folders.
         """
         path = self.table_path(name, version)
+        schema = df.schema
         if partition_by:
             # Adaptive rebalancing by the folder key: few files per folder, and a hot key
             # is split over several tasks instead of landing in one.
             df = df.hint("rebalance", *partition_by)
+            schema = _mark_labels(schema, partition_by)
+            df = df.withColumns({f.name: F.concat(F.lit("_"), f"`{f.name}`") for f in schema if LABEL in f.metadata})
         # A new version folder never exists yet; refusing an existing path means a
         # store never deletes anything.
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._schemas[(name, version)] = df.schema
-        stored = self.spark.read.schema(df.schema).parquet(path)
-        return stored.select(*[F.col(f"`{c}`") for c in df.columns])
+        self._schemas[(name, version)] = schema
+        return _read_labels(self.spark.read.schema(schema).parquet(path), schema)
 
     def _schema_json(self, name: str, version: str) -> str | None:
         schema = self._schemas.get((name, version))

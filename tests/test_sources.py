@@ -58,8 +58,8 @@ def test_scan_table_prunes_and_filters(spark, scratch):
 
 def test_partitioned_table_keeps_declared_types(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "p"))
-    # Made-up labels: one looks like a number, one needs escaping in a folder name.
-    df = spark.createDataFrame([("1990", 5, 1), ("a/b: c", 7, 2), ("RPG", 1, 3)],
+    # Made-up labels: one looks like a number, one needs escaping in a folder name, two are blank.
+    df = spark.createDataFrame([("1990", 5, 1), ("a/b: c", 7, 2), ("RPG", 1, 3), ("", 4, 4), (None, 6, 5)],
                                "genre string, playtime int, k long")
     store.write({"t": df}, partition_by={"t": ["genre"]})
     back = store.read("t")
