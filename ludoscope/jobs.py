@@ -17,6 +17,7 @@ from ludoscope.plans import classifier as CL
 from ludoscope.plans import build as B
 from ludoscope.plans import genre as G
 from ludoscope.plans import lookups as LK
+from ludoscope.plans import playtime as PT
 from ludoscope.plans import recommend as R
 from ludoscope.plans import reports as Rp
 from ludoscope.plans import scores as S
@@ -436,6 +437,14 @@ def refresh_item_year_score(spark: SparkSession, source_dir: str, out_dir: str |
                                       d.raw.sentiment_lexicon)
 
 
+def refresh_genre_playtime(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the accepted library lines of the literal-line feed into the genre playtime tables."""
+    d = GameData(spark, source_dir)
+    store = _store(spark, "refresh_genre_playtime", source_dir, out_dir)
+    export = L.accepted_libraries(L.parse_lines(d.raw.literal_lines.where("source = 'libraries'")))
+    return PT.merge_libraries(store, d.raw.user_libraries, export, d.item_labels, d.games)
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 def _feed(spark: SparkSession, source_dir: str, table: str, schema):

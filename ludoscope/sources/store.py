@@ -86,6 +86,8 @@ class TableStore:
         if not rows:
             raise KeyError(f"table {name} has no committed version in {self.root}")
         reader = self.spark.read
+        if len(rows) > 1:  # folders of appended versions may be split further
+            reader = reader.option("basePath", f"{self.root}/{name}")
         row = rows[-1]
         schema = T.StructType.fromJson(json.loads(row.schema_json)) if row.schema_json else None
         if schema is not None:

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludoscope.sources.schemas import RAW_SCHEMAS
 
@@ -19,36 +20,50 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read JSON-lines exports (gzip or plain, by extension) with a declared schema.
+def read_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """``line_no, line`` of a text export (gzip or plain, by extension).
+
+    ``line_no`` increases with the position in the input (file order, then
+    line order); it is unique but not contiguous across files.  A gzip file
+    cannot be split, so it arrives in one partition; its lines are numbered there
+    and then spread over ``partitions`` tasks, in which they are parsed.
+    """
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
+                                         F.col("value").alias("line")).repartition(parts))
+
 
-    Records that do not parse keep their parsed fields; Spark marks the rest
-    null rather than failing the scan.  Exports carry no ``line_no``: lines
-    are numbered in file order as they are read.  A bare ``NaN`` in a text
-    field means that the value is missing.
+def parse_json_lines(lines: DataFrame, name: str) -> DataFrame:
+    """Lines of ``read_lines`` with ``record``, in the declared shape of a raw table.
+
+    ``record`` is null for a line that is no JSON object.  A field of another type is null
+    in its record, and so is a bare ``NaN``, which means that the value is missing.
     """
-    df = spark.read.schema(RAW_SCHEMAS[name]).option("mode", "PERMISSIVE").json(path)
-    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
-    return df.withColumns({
-        **{c: F.nullif(F.col(c), F.lit("NaN")) for c in texts},
-        "line_no": F.coalesce("line_no", F.monotonically_increasing_id())})
+    fields = T.StructType([f for f in RAW_SCHEMAS[name] if f.name != "line_no"])
+    # A reading that asks for no field fails only where the line is no object.
+    sound = F.from_json("line", "_bad string", {"columnNameOfCorruptRecord": "_bad"})
+    parsed = F.from_json("line", fields)
+    present = lambda text: F.nullif(text, F.lit('"NaN"'))  # how Spark reads a bare NaN; "NaN" stays text
+    kinds = {"string": present, "array<string>": lambda texts: F.transform(texts, present)}
+    clean = F.struct(*[kinds.get(f.dataType.simpleString(), lambda value: value)(parsed[f.name]).alias(f.name)
+                       for f in fields])
+    return lines.withColumn("record", F.when(sound.isNotNull() & sound["_bad"].isNull()
+                                             & F.col("line").rlike(r"(?s)^\s*\{.*\}\s*$"), clean))
+
+
+def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The records of a JSON-lines export as a raw table, numbered in file order."""
+    parsed = parse_json_lines(read_lines(spark, path), name).where("record is not null")
+    return parsed.select("line_no", "record.*")
 
 
 def read_literal_text(spark: SparkSession, path: str, source: str, partitions: int | None = None) -> DataFrame:
-    """Read a text export whose lines are Python literals (gzip or plain, by extension)
-    as (line_no, source, received_at, line) rows, ready for ``literal.parse_lines``.
+    """A text export whose lines are Python literals, ready for ``literal.parse_lines``.
 
-    ``line_no`` increases with the position in the input (file order, then
-    line order); it is unique but not contiguous across files.  A gzip file
-    cannot be split, so it arrives in one partition; its lines are spread
-    over ``partitions`` tasks before the Python parser runs.  Blank lines are
-    kept, to be rejected and reported like any other bad line.
+    Blank lines are kept, to be rejected and reported like any other bad line.
     """
-    lines = spark.read.text(path)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return lines.select(F.monotonically_increasing_id().alias("line_no"), F.lit(source).alias("source"),
-                        F.lit(None).cast("timestamp_ntz").alias("received_at"),
-                        F.col("value").alias("line")).repartition(parts)
+    return read_lines(spark, path, partitions).select(
+        "line_no", F.lit(source).alias("source"), F.lit(None).cast("timestamp_ntz").alias("received_at"), "line")
 
 
 def scan_table(spark: SparkSession, path: str, columns=None, where=None) -> DataFrame:

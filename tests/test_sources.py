@@ -96,3 +96,15 @@ def test_dollar_amount_without_leading_digit(spark):
 
     df = spark.createDataFrame([("Starting at $.99",)], "price string")
     assert df.select(normalize_price("price")).first()[0] == 0.99
+
+
+def test_bad_json_lines_are_kept_apart(spark):
+    from ludoscope.sources.tables import parse_json_lines
+    # Made-up catalogue lines: bare NaN means missing, the text "NaN" is a title.
+    good = ['{"id":NaN,"title":"NaN","genres":NaN,"tags":["a",NaN],"price":4.99}', '{"id":5,"early_access":"x"}']
+    bad = ['{"id":"1","title":"x"', "[1]", "", "null", "nonsense", '{"id":"7"} trailing', None]
+    lines = spark.createDataFrame(list(enumerate(good + bad)), "line_no long, line string")
+    records = [r.record for r in parse_json_lines(lines, "game_catalog").orderBy("line_no").collect()]
+    assert [(r.id, r.title, r.genres, r.tags, r.price, r.early_access) for r in records[:2]] == [
+        (None, "NaN", None, ["a", None], "4.99", None), ("5", None, None, None, None, None)]
+    assert records[2:] == [None] * len(bad)
