@@ -1,42 +1,60 @@
 """Distribution statistics: quartiles and fences, histograms, densities, grids, correlation.
 
-Every statistic is an aggregate over the whole column.  The few numbers a
-later step needs (quartiles, ranges, bandwidth) come from one aggregate job
-each and enter the next step as literals, so no value list reaches the
-driver, nothing is cross-joined, and nested scalar subqueries never re-plan
-the input per reference.
+A distribution is read once, as the number of rows of each distinct value.  The
+values lie in ranges, one for each task, so that a quartile is found by the sizes
+of the ranges and then within a single one; no task holds all values.  The few
+numbers that a later step needs (quartiles, ranges, bandwidth) enter it as literals.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludoscope.functions.text import stable
+from ludoscope.session import ensure_checkpoint_dir
 
 QUARTILES = [0.25, 0.5, 0.75]
 WHISKER = 1.5
 
 
-def _values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+def count_values(df: DataFrame, col: str) -> DataFrame:
+    """``v, c, part``: rows with each distinct non-null value; parts are ascending ranges."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+            .groupBy("v").agg(F.count("*").alias("c"))
+            .repartitionByRange("v").withColumn("part", F.spark_partition_id()).checkpoint())
 
 
-def quartiles(df: DataFrame, col: str, approx_accuracy: int | None = None):
-    """[q1, median, q3] of the non-null values, or None without values.
+def values_at(counted: DataFrame, ranks: list[int], sizes: list) -> list[float]:
+    """The values at 0-based places of the sorted rows, each looked for in its own range.
 
-    Exact quartiles interpolate linearly at p * (n - 1); with
-    ``approx_accuracy`` Spark's sketch bounds the rank error by n / accuracy.
+    ``sizes`` has ``part, size`` of each range, in order.
     """
-    v = _values(df, col)
-    if approx_accuracy:
-        agg = F.percentile_approx(F.col("v"), QUARTILES, approx_accuracy)
-    else:
-        agg = F.percentile(F.col("v"), QUARTILES)
-    q = v.agg(agg.cast("array<double>")).first()[0]
-    return list(q) if q is not None else None
+    places = []
+    for rank in ranks:
+        for row in sizes:
+            if rank < row["size"]:
+                places.append((row["part"], rank))
+                break
+            rank -= row["size"]
+    upto = F.sum("c").over(Window.partitionBy("part").orderBy("v"))
+    near = counted.where(F.col("part").isin(sorted({part for part, _ in places}))).withColumn("upto", upto)
+    return list(near.agg(*[F.min(F.when((F.col("part") == part) & (F.col("upto") > rank), F.col("v"))).cast("double")
+                           .alias(f"_{i}") for i, (part, rank) in enumerate(places)]).first())
+
+
+def quartiles(counted: DataFrame) -> list[float] | None:
+    """[q1, median, q3], interpolated linearly at ``p * (n - 1)``; None without values."""
+    sizes = counted.groupBy("part").agg(F.sum("c").alias("size")).orderBy("part").collect()
+    if not sizes:
+        return None
+    places = [p * (sum(row["size"] for row in sizes) - 1) for p in QUARTILES]
+    found = values_at(counted, [r for p in places for r in (math.floor(p), math.ceil(p))], sizes)
+    return [low if low == high else (math.ceil(p) - p) * low + (p - math.floor(p)) * high
+            for p, low, high in zip(places, found[::2], found[1::2])]
 
 
 def fences(q) -> tuple[float, float]:
@@ -44,31 +62,43 @@ def fences(q) -> tuple[float, float]:
     return q[0] - WHISKER * iqr, q[2] + WHISKER * iqr
 
 
+def trim(counted: DataFrame) -> DataFrame:
+    """The values inside the box-plot fences (inclusive)."""
+    q = quartiles(counted)
+    return counted.where(F.lit(False) if q is None else F.col("v").between(*fences(q)))
+
+
 def box_stats(df: DataFrame, col: str, approx_accuracy: int | None = None) -> DataFrame:
-    """n, q1, median, q3, whiskers (last values inside the fences) and outlier count."""
-    q = quartiles(df, col, approx_accuracy)
-    v = F.col("v")
+    """n, q1, median, q3, whiskers (last values inside the fences) and outlier count.
+
+    With ``approx_accuracy`` quartiles come from Spark's sketch, with a rank error of at most
+    n / accuracy.
+    """
+    counted = count_values(df, col)
+    if approx_accuracy:
+        sketch = F.percentile_approx(col, QUARTILES, approx_accuracy).cast("array<double>")
+        q = df.agg(sketch).first()[0]
+    else:
+        q = quartiles(counted)
+    v, c = F.col("v"), F.col("c")
+    n = F.coalesce(F.sum("c"), F.lit(0)).alias("n")
     if q is None:
         none = F.lit(None).cast("double")
-        return _values(df, col).agg(F.count(F.lit(1)).alias("n"), none.alias("q1"), none.alias("median"),
-                                    none.alias("q3"), F.min("v").alias("lower_whisker"),
-                                    F.max("v").alias("upper_whisker"), F.lit(0).cast("bigint").alias("outliers"))
+        return counted.agg(n, none.alias("q1"), none.alias("median"), none.alias("q3"),
+                           F.min("v").alias("lower_whisker"), F.max("v").alias("upper_whisker"),
+                           F.lit(0).cast("bigint").alias("outliers"))
     lo, hi = fences(q)
-    return _values(df, col).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.lit(q[0]).alias("q1"), F.lit(q[1]).alias("median"), F.lit(q[2]).alias("q3"),
+    return counted.agg(
+        n, F.lit(q[0]).alias("q1"), F.lit(q[1]).alias("median"), F.lit(q[2]).alias("q3"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.count_if((v < lo) | (v > hi)).alias("outliers"))
+        F.sum(F.when((v < lo) | (v > hi), c).otherwise(0)).alias("outliers"))
 
 
 def within_fences(df: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` lies inside the box-plot fences (inclusive)."""
-    q = quartiles(df, col)
-    if q is None:
-        return df.where(F.lit(False))
-    lo, hi = fences(q)
-    return df.where(F.col(col).between(lo, hi))
+    q = quartiles(count_values(df, col))
+    return df.where(F.lit(False) if q is None else F.col(col).between(*fences(q)))
 
 
 def bin_of(v, lo: float, hi: float, bins: int):
@@ -80,10 +110,14 @@ def bin_of(v, lo: float, hi: float, bins: int):
     return F.least(raw, F.lit(bins))
 
 
-def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
-    """One row per bin 1..bins (empty bins included): bin, bin_start, bin_end, n."""
+def histogram(df: DataFrame, col: str, bins: int = 20, trimmed: bool = False) -> DataFrame:
+    """One row per bin 1..bins (empty bins included): bin, bin_start, bin_end, n.
+
+    With ``trimmed`` only values inside the box-plot fences count.
+    """
     spark = df.sparkSession
-    v = _values(df, col).select(F.col("v").cast("double").alias("v"))
+    v = count_values(df, col)
+    v = (trim(v) if trimmed else v).select(F.col("v").cast("double").alias("v"), "c")
     lo, hi = v.agg(F.min("v"), F.max("v")).first()
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
@@ -91,23 +125,28 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
         return grid.select("bin", none.alias("bin_start"), none.alias("bin_end"),
                            F.lit(0).cast("bigint").alias("n"))
     width = (hi - lo) / bins
-    counts = v.groupBy(bin_of(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = v.groupBy(bin_of(F.col("v"), lo, hi, bins).alias("bin")).agg(F.sum("c").alias("n"))
     return (grid.join(counts, "bin", "left")
             .select("bin", stable(F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_start"),
                     stable(F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_end"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
-def gaussian_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
+def gaussian_density(df: DataFrame, col: str, points: int = 100, trimmed: bool = False) -> DataFrame:
     """Gaussian kernel density at ``points`` evenly spaced x from min to max.
 
-    Bandwidth is ``stddev * m ** (-1/5)``.  Values are first counted per
-    distinct value, and each distinct value adds its weighted kernel to the
-    fixed grid, so the work is distinct values times grid points.
+    Bandwidth is ``stddev * m ** (-1/5)``.  Each distinct value adds its weighted
+    kernel to the fixed grid, so the work is distinct values times grid points.
+    With ``trimmed`` only values inside the box-plot fences count.
     """
     spark = df.sparkSession
-    v = _values(df, col).select(F.col("v").cast("double").alias("v"))
-    m, lo, hi, s = v.agg(F.count(F.lit(1)), F.min("v"), F.max("v"), F.stddev_samp("v")).first()
+    v = count_values(df, col)
+    v = (trim(v) if trimmed else v).select(F.col("v").cast("double").alias("v"), "c")
+    m, lo, hi, total = v.agg(F.sum("c"), F.min("v"), F.max("v"), F.sum(F.col("v") * F.col("c"))).first()
+    s = None
+    if m and m > 1:
+        squares = v.agg(F.sum((F.col("v") - F.lit(total / m)) ** 2 * F.col("c"))).first()[0]
+        s = math.sqrt(squares / (m - 1))
     grid = spark.range(0, points).select(F.col("id").cast("int").alias("i"))
     h = s * m ** -0.2 if (s is not None and m) else None
     if lo is None:
@@ -119,8 +158,7 @@ def gaussian_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
         return grid.select((F.col("i") + 1).alias("point"), stable(x).alias("x"),
                            F.lit(None).cast("double").alias("density"))
     inv_root_2pi = 1.0 / math.sqrt(2 * math.pi)
-    per_value = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    grid_points = per_value.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    grid_points = v.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     z = (x - F.col("v")) / F.lit(h)
     sums = (grid_points.select("i", (F.col("c") * F.exp(-0.5 * z * z) * inv_root_2pi).alias("k"))
             .groupBy("i").agg(F.sum("k").alias("k")))

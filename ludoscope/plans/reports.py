@@ -74,16 +74,15 @@ def price_without_outliers(games: DataFrame) -> DataFrame:
 
 
 def price_histogram(games: DataFrame, bins: int = 20) -> DataFrame:
-    return St.histogram(price_without_outliers(games), "price", bins)
+    return St.histogram(games, "price", bins, trimmed=True)
 
 
 def playtime_histogram(ownership: DataFrame, bins: int = 20) -> DataFrame:
-    kept = St.within_fences(ownership.where(F.col("playtime_forever").isNotNull()), "playtime_forever")
-    return St.histogram(kept, "playtime_forever", bins)
+    return St.histogram(ownership, "playtime_forever", bins, trimmed=True)
 
 
 def price_density(games: DataFrame, points: int = 100) -> DataFrame:
-    return St.gaussian_density(price_without_outliers(games), "price", points)
+    return St.gaussian_density(games, "price", points, trimmed=True)
 
 
 def price_year_scatter_grid(games: DataFrame, bins: int = 20) -> DataFrame:
