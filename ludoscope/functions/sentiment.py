@@ -7,17 +7,13 @@ a ``negator``.  Polarity is the mean contribution (0 without any); the class is
 2 above zero, 0 below zero and 1 at zero.  Weights stay DECIMAL, so the sign
 test is exact and independent of summation order.
 
-The lexicon enters the plan as a hash table: an array of small maps, one of
-which a token's hash picks.  Every review is scored inside one projection, with
-no explode and no shuffle, in batches and streams alike, and a lookup costs the
-same however many entries the lexicon has.
+Tokens are joined to the lexicon table, which Spark sends to every task if it is
+small and deals out with the tokens if it is not.  Only sums for each distinct
+text come back to the reviews.
 """
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,57 +21,34 @@ from ludoscope.functions.text import _col
 
 TOKEN = r"(\p{L}+)"
 WEIGHT = "decimal(4,2)"
-SUM_TYPE = "decimal(24,4)"
-# Entries that share a map of the hash table, on average.
-MAP_ENTRIES = 4
-
-
-class HashTable:
-    """Polarity by word, as a constant of the plan."""
-
-    def __init__(self, entries: list):
-        self.size = max(1, len(entries) // MAP_ENTRIES)
-        maps = [{} for _ in range(self.size)]
-        for word, polarity, code in entries:
-            maps[code % self.size][word] = None if polarity is None else str(polarity)
-        self.maps = F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{WEIGHT}>>")
-
-    def get(self, token: Column) -> Column:
-        """The token's polarity; null if it has none."""
-        return F.get(self.maps, F.pmod(F.xxhash64(token), F.lit(self.size)).cast("int"))[token]
-
-
-def hash_tables(lexicon: DataFrame) -> tuple[HashTable, HashTable]:
-    """The words and the negators of a lexicon."""
-    rows = (lexicon.where(F.col("kind").isin("word", "negator") & F.col("word").isNotNull())
-            .select("kind", "word", F.col("polarity").cast(WEIGHT), F.xxhash64("word")).collect())
-    words, negators = ([r[1:] for r in rows if r.kind == kind] for kind in ("word", "negator"))
-    return HashTable(words), HashTable(negators)
+# Contributions are products of two weights: whole numbers of a ten-thousandth.
+UNIT = 10_000
 
 
 def tokens(review) -> Column:
     return F.regexp_extract_all(F.lower(_col(review)), F.lit(TOKEN), 1)
 
 
-def polarity_parts(toks, words: HashTable, negators: HashTable) -> Column:
-    """struct(total DECIMAL, n INT): summed contributions and how many there are.
+def _entries(lexicon: DataFrame, kind: str, word: str, polarity: str) -> DataFrame:
+    """Words of one kind, each once."""
+    return (lexicon.where((F.col("kind") == kind) & F.col("word").isNotNull() & F.col("polarity").isNotNull())
+            .groupBy(F.col("word").alias(word)).agg(F.max(F.col("polarity").cast(WEIGHT)).alias(polarity)))
 
-    ``toks`` must be a column holding the token array (not the tokenizing
-    expression): the lambda reads each token's predecessor from it, and an
-    inline expression would be re-evaluated for every token.
-    """
-    toks = F.coalesce(_col(toks), F.array().cast("array<string>"))
-    one = F.lit(Decimal("1.00")).cast(WEIGHT)
 
-    def contribution(token, i):
-        weight = words.get(token)
-        factor = F.coalesce(negators.get(F.get(toks, i - 1)), one)
-        return F.when(weight.isNotNull(), (weight * factor).cast(SUM_TYPE))
+def text_polarity(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``text_key, total, n`` for each text (``text_key, tokens``) with a word of the lexicon.
 
-    contribs = F.filter(F.transform(toks, contribution), lambda x: x.isNotNull())
-    total = F.aggregate(contribs, F.lit(Decimal(0)).cast(SUM_TYPE),
-                        lambda acc, x: (acc + x).cast(SUM_TYPE))
-    return F.struct(total.alias("total"), F.size(contribs).alias("n"))
+    A text that occurs several times has as many times the total and the number of its
+    contributions, which gives the same mean.
+    """
+    pairs = F.transform("tokens", lambda token, i: F.struct(
+        token.alias("word"), F.get("tokens", i - 1).alias("before")))
+    factor = F.coalesce("factor", F.lit(1).cast(WEIGHT))
+    return (texts.select("text_key", F.inline(pairs))
+            .join(_entries(lexicon, "word", "word", "weight"), "word")
+            .join(_entries(lexicon, "negator", "before", "factor"), "before", "left")
+            .groupBy("text_key").agg(F.sum((F.col("weight") * factor * UNIT).cast("long")).alias("total"),
+                                     F.count("*").alias("n")))
 
 
 def sentiment_class(total) -> Column:
@@ -85,14 +58,20 @@ def sentiment_class(total) -> Column:
 
 
 def mean_polarity(total, n) -> Column:
-    return F.coalesce(F.try_divide(_col(total).cast("double"), _col(n).cast("double")), F.lit(0.0))
+    """The mean of ``n`` contributions that add up to ``total`` units."""
+    return F.coalesce(F.try_divide(_col(total).cast("double"), (_col(n) * UNIT).cast("double")), F.lit(0.0))
 
 
 def score_reviews(df: DataFrame, review_col: str, lexicon: DataFrame,
                   polarity_col: str = "polarity", sentiment_col: str = "sentiment") -> DataFrame:
-    """Add polarity (DOUBLE) and sentiment (INT) columns scored from ``review_col``."""
-    return (df.withColumn("_toks", tokens(review_col))
-            .withColumn("_pol", polarity_parts("_toks", *hash_tables(lexicon)))
-            .withColumn(polarity_col, mean_polarity("_pol.total", "_pol.n"))
-            .withColumn(sentiment_col, sentiment_class("_pol.total"))
-            .drop("_pol", "_toks"))
+    """Add polarity (DOUBLE) and sentiment (INT) columns scored from ``review_col``.
+
+    ``df`` is read twice.  In a stream, score the stored rows of a batch.
+    """
+    key = F.sha2(F.col(review_col), 256)
+    texts = df.select(key.alias("text_key"), tokens(review_col).alias("tokens"))
+    scores = text_polarity(texts, lexicon).withColumnRenamed("text_key", "_key")
+    return (df.join(scores, key == F.col("_key"), "left")
+            .withColumn(polarity_col, mean_polarity("total", "n"))
+            .withColumn(sentiment_col, sentiment_class("total"))
+            .drop("_key", "total", "n"))
