@@ -30,7 +30,7 @@ from ludoscope.operators.encode import dense_codes
 from ludoscope.session import ship_package
 
 #: Bytes of text in a block, and at a time; phrases counted at a time, and in a shard.
-_BLOCK, _SLICE, _FILTER = 1 << 24, 1 << 21, 3_000_000
+_BLOCK, _SLICE, _FILTER = 1 << 24, 1 << 21, 2_000_000
 #: Bits of the quotient by which filters are dealt in one exchange.
 _FAN_OUT = 10
 #: Pieces end at punctuation and new lines, words also at spaces and tabs.
@@ -247,9 +247,13 @@ def find_phrases(docs: DataFrame, least: int = 10, inside: int = 50, top: int =
     largest, = words.agg(F.max("id")).first()
     total, = sizes.agg(F.sum("total")).first()
 
+    # As many partitions as blocks, so that a task holds one or two at a time.
+    parts = max(blocks.count(), 1)
     ids = (used.select("block", "local", "lang", "word").join(words, ["lang", "word"])
+           .select("block", "local", "id").repartition(parts, "block")
            .groupBy("block").agg(F.collect_list(F.struct("local", "id")).alias("ids")))
-    phrases = store(count_phrases(blocks.select("block", "tokens").join(ids, "block"),
+    numbered = blocks.select("block", "tokens").repartition(parts, "block").join(ids.hint("merge"), "block")
+    phrases = store(count_phrases(numbered,
                                   (largest or 1).bit_length(), total or 0, least))
     return rank_phrases(phrases, words, sizes, inside, top)
 
