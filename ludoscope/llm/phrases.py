@@ -30,7 +30,7 @@ from ludoscope.operators.encode import dense_codes
 from ludoscope.session import ship_package
 
 #: Bytes of text in a block, and at a time; phrases counted at a time, and in a shard.
-_BLOCK, _SLICE, _FILTER = 1 << 24, 1 << 21, 2_000_000
+_BLOCK, _SLICE, _FILTER = 1 << 23, 1 << 20, 1_500_000
 #: Bits of the quotient by which filters are dealt in one exchange.
 _FAN_OUT = 10
 #: Pieces end at punctuation and new lines, words also at spaces and tabs.
@@ -168,7 +168,7 @@ def count_phrases(blocks: DataFrame, bits: int, n_words: int, least: int, size:
     in several exchanges, by more bits of the quotient each time, so they never get tiny.
     """
     shard_bits = min(bits, max(0, (2 * n_words // size).bit_length()))
-    code = PhraseCode(bits)
+    code, step = PhraseCode(bits), size // 8 + 1
 
     def fill(batches):
         held, waiting = 0, []
@@ -182,10 +182,10 @@ def count_phrases(blocks: DataFrame, bits: int, n_words: int, least: int, size:
                 local = np.frombuffer(tokens.as_py(), np.int32)
                 known = np.zeros(int(local.max(initial=0)) + 1, np.uint64)
                 known[ids.values.field("local").to_numpy()] = ids.values.field("id").to_numpy()
-                for at in range(0, len(local), size):
-                    a = known[local[at:at + size + 2]]
+                for at in range(0, len(local), step):
+                    a = known[local[at:at + step + 2]]
                     two = np.flatnonzero((a[:-1] > 0) & (a[1:] > 0))
-                    two = two[two < size]
+                    two = two[two < step]
                     b, c = a[two + 1], np.append(a, np.uint64(0))[two + 2]
                     three = np.flatnonzero(c)
                     waiting.append(code.mix(a[two], b, np.zeros_like(b)))
