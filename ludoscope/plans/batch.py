@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ludoscope.functions.sentiment import score_reviews
-from ludoscope.functions.text import as_integer_id, clean_text, row_key
+from ludoscope.functions.text import row_key
 from ludoscope.plans import build as B
 from ludoscope.sources import literal as L
 from ludoscope.sources.store import TableStore, new_version
@@ -75,49 +77,124 @@ def ingest_literal_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     return L.line_report(store.read("parsed_lines"))
 
 
-def _scored_elements(records: DataFrame, lexicon: DataFrame) -> DataFrame:
-    scored = score_reviews(B.review_elements(records), "review", lexicon)
-    return scored.select(*B.REVIEW_KEY, "sentiment")
+def _unseen(elements: DataFrame, key: list[str], seen: DataFrame) -> DataFrame:
+    """Distinct rows that ``seen`` has no ``row_key`` of yet, with their own."""
+    return (elements.select(*key).distinct().withColumn("row_key", row_key(*key))
+            .join(seen, "row_key", "left_anti"))
 
 
 def refresh_item_year_score(store: TableStore, user_reviews: DataFrame, export_records: DataFrame,
                             games: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Merge a later export's review records into the stored yearly scores.
 
-    Review rows not seen before (in the original export or an earlier merge)
-    are appended to ``review_history``; only the (item_id, posted_year) groups
-    they touch are recomputed, from the original reviews and the history of
-    those games, and every other row of ``item_year_score`` is carried over
-    unchanged.  The history grows by the new rows only, and merging the same
-    export again finds nothing new and changes nothing.
+    A score follows from four counts, which are stored as sums that every merge adds to, so
+    the original reviews are read only if nothing is stored yet.  Reviews that an earlier
+    merge or the first build has counted add nothing; merging the same export again writes
+    no scores, and scores of other games and years are carried over unchanged.
     """
-    if not store.exists("item_year_score"):
-        v0 = new_version()
-        base = B.build_item_year_score(games, B.build_reviews(user_reviews, lexicon))
-        store.stage("item_year_score", base, v0, partition_by=PARTITION_KEYS["item_year_score"])
-        store.commit(v0, ["item_year_score"])
-    current = store.read("item_year_score")
-    new = _scored_elements(export_records, lexicon).distinct().withColumn("_k", row_key(*B.REVIEW_KEY))
-    history = store.read("review_history") if store.exists("review_history") else None
-    fresh = new if history is None else new.join(history.select("_k"), "_k", "left_anti")
-    v = new_version()
-    fresh = store.stage("review_history", fresh, v)
-    touched = (B.clean_reviews(fresh.drop("_k")).select("item_id", "posted_year").distinct()
-               .join(games.select("item_id"), "item_id", "left_semi"))
-    touched_items = touched.select("item_id").distinct()
-
-    def of_touched(elements: DataFrame) -> DataFrame:
-        keyed = elements.withColumn("_id", as_integer_id(clean_text("item_id")))
-        return keyed.join(touched_items.withColumnRenamed("item_id", "_id"), "_id", "left_semi").drop("_id")
-
-    original = score_reviews(of_touched(B.review_elements(user_reviews)), "review", lexicon).select(*B.REVIEW_KEY, "sentiment")
-    merged = fresh.drop("_k") if history is None else history.drop("_k").unionByName(fresh.drop("_k"))
-    reviews = B.clean_reviews(original.unionByName(of_touched(merged)))
-    recomputed = (B.item_year_counts(reviews).join(touched, ["item_id", "posted_year"], "left_semi")
-                  .join(games.select("item_id", "title"), "item_id")
-                  .select("item_id", "title", "posted_year", B.score_from_counts().alias("score")))
-    kept = current.join(touched, ["item_id", "posted_year"], "left_anti")
-    store.stage("item_year_score", kept.unionByName(recomputed).select(*current.columns), v,
-                partition_by=PARTITION_KEYS["item_year_score"])
-    store.commit(v, ["review_history", "item_year_score"], appended=["review_history"])
+    titles = games.select("item_id", "title")
+    keys = ["item_id", "posted_year"]
+
+    def scores(counts: DataFrame) -> DataFrame:
+        return counts.join(titles, "item_id").select(
+            "item_id", "title", "posted_year", B.score_from_counts().alias("score"))
+
+    def add(elements: DataFrame, appended: list[str]) -> None:
+        version = new_version()
+        new = store.stage("new_reviews", score_reviews(elements, "review", lexicon)
+                          .select("row_key", *B.REVIEW_KEY, "sentiment"), version)
+        if appended and new.isEmpty():
+            return
+        store.stage("counted_reviews", new.select("row_key"), version)
+        counts = store.stage("item_year_counts", B.item_year_counts(B.clean_reviews(new)), version)
+        if appended:
+            touched = counts.select(*keys)
+            counts = (store.read("item_year_counts").join(touched, keys, "left_semi").unionByName(counts)
+                      .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in keys]))
+            current = store.read("item_year_score")
+            merged = (current.join(touched, keys, "left_anti").unionByName(scores(counts))
+                      .select(*current.columns))
+        else:
+            merged = scores(counts)
+        store.stage("item_year_score", merged, version, partition_by=PARTITION_KEYS["item_year_score"])
+        store.commit(version, ["counted_reviews", "item_year_counts", "item_year_score"], appended=appended)
+
+    if not store.exists("counted_reviews"):
+        original = B.review_elements(user_reviews).select(*B.REVIEW_KEY).distinct()
+        add(original.withColumn("row_key", row_key(*B.REVIEW_KEY)), appended=[])
+    add(_unseen(B.review_elements(export_records), B.REVIEW_KEY, store.read("counted_reviews")),
+        appended=["counted_reviews", "item_year_counts"])
     return store.read("item_year_score")
+
+
+def _changes(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many rows a table has now, gained and lost; rows that occur several times count each."""
+    def counted(df: DataFrame, change: int) -> DataFrame:
+        columns = [F.round(c, 9).alias(c) if c == "score" else F.col(c) for c in before.columns]
+        return df.select(*columns, F.lit(change).alias("_change"))
+
+    rows = counted(before, -1).unionByName(counted(after, 1)).groupBy(*before.columns).agg(
+        F.sum("_change").alias("change"), F.count_if(F.col("_change") > 0).alias("now"))
+    total = {"row_count": F.sum("now"), "added": F.sum(F.greatest("change", F.lit(0))),
+             "removed": F.sum(F.greatest(-F.col("change"), F.lit(0)))}
+    return rows.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for n, c in total.items()]).select(
+        F.lit(table).alias("table_name"), *total)
+
+
+def refresh_build(raw: RawInputs, store: TableStore, new_reviews: DataFrame,
+                  new_libraries: DataFrame) -> DataFrame:
+    """Bring the tables of ``full_build`` to what it would give with the new records as well.
+
+    Only records not merged before are cleaned and scored.  They are appended to the reviews
+    and the ownership; playtimes and sentiments are added to the stored totals, and only scores
+    of games and years with new reviews are computed again.  All tables change in one commit.
+    Returns ``table_name, row_count, added, removed``; without new records nothing is written.
+    """
+    if not store.exists("item_features"):
+        full_build(raw, store)
+    seen = ["seen_reviews", "seen_libraries"]
+    sources = [(B.review_elements, B.REVIEW_KEY), (B.library_elements, B.OWNERSHIP_COLUMNS)]
+    if not store.exists(seen[0]):
+        store.write({name: elements(records).select(row_key(*key).alias("row_key")).distinct()
+                     for name, records, (elements, key) in zip(seen, (raw.user_reviews, raw.user_libraries), sources)})
+    version = new_version()
+    fresh = [store.stage(f"new_{name}", _unseen(elements(records), key, store.read(name)), version)
+             for name, records, (elements, key) in zip(seen, (new_reviews, new_libraries), sources)]
+    before = {name: store.read(name) for name in BUILD_TABLES}
+    if all(rows.isEmpty() for rows in fresh):
+        return reduce(DataFrame.unionByName, [
+            before[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"),
+                             F.lit(0).cast("bigint").alias("added"), F.lit(0).cast("bigint").alias("removed"))
+            for name in BUILD_TABLES])
+
+    def added_up(name: str, new: DataFrame, totals: list[str]) -> DataFrame:
+        keys = [c for c in new.columns if c not in totals]
+        return before[name].unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in totals])
+
+    games, labels = before["games"], before["item_labels"]
+    clean = _stage_all(store, version, {
+        "reviews": (B.clean_reviews(score_reviews(fresh[0], "review", raw.sentiment_lexicon)), None),
+        "ownership": (B.clean_ownership(fresh[1]), None),
+        seen[0]: (fresh[0].select("row_key"), None),
+        seen[1]: (fresh[1].select("row_key"), None),
+    })
+    reviews, ownership = clean["reviews"], clean["ownership"]
+    keys = ["item_id", "posted_year"]
+    touched = reviews.select(*keys).distinct()
+    of_touched = before["reviews"].join(touched, keys, "left_semi").unionByName(reviews)
+    scores = before["item_year_score"].join(touched, keys, "left_anti").unionByName(
+        B.build_item_year_score(games, of_touched)).select(*before["item_year_score"].columns)
+    after = _stage_all(store, version, {
+        "genre_year_playtime": (added_up("genre_year_playtime", B.build_genre_year_playtime(
+            labels, games, ownership), ["playtime"]), None),
+        "genre_user_playtime": (added_up("genre_user_playtime", B.build_genre_user_playtime(
+            labels, games, ownership), ["playtime"]), PARTITION_KEYS["genre_user_playtime"]),
+        "item_year_score": (scores, PARTITION_KEYS["item_year_score"]),
+        "release_year_sentiment": (added_up("release_year_sentiment", B.build_release_year_sentiment(
+            games, reviews), ["positive", "neutral", "negative"]), None),
+    })
+    after["item_features"] = store.stage(
+        "item_features", B.build_item_features(games, labels, after["item_year_score"]), version)
+    appended = [*seen, "reviews", "ownership"]
+    store.commit(version, [*appended, *after], appended=appended)
+    return reduce(DataFrame.unionByName, [_changes(name, before[name], store.read(name)) for name in BUILD_TABLES])
