@@ -38,7 +38,7 @@ def main(argv=None) -> None:
         name, _, value = item.partition("=")
         if name not in params:
             parser.error(f"{args.job} takes no argument {name!r}")
-        kwargs[name] = int(value) if name == "year" else value
+        kwargs[name] = int(value) if name.endswith("year") else value
     spark = build_session()
     df = fn(spark, args.source_dir, **kwargs)
     if args.out:

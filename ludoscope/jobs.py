@@ -17,10 +17,12 @@ from ludoscope.plans import classifier as CL
 from ludoscope.plans import build as B
 from ludoscope.plans import genre as G
 from ludoscope.plans import lookups as LK
+from ludoscope.plans import market as MK
 from ludoscope.plans import playtime as PT
 from ludoscope.plans import recommend as R
 from ludoscope.plans import reports as Rp
 from ludoscope.plans import scores as S
+from ludoscope.plans import summaries as SM
 from ludoscope.plans import together as TG
 from ludoscope.plans.model import GameData
 from ludoscope.session import job_dir, run_dir
@@ -445,6 +447,18 @@ def refresh_genre_playtime(spark: SparkSession, source_dir: str, out_dir: str |
     return PT.merge_libraries(store, d.raw.user_libraries, export, d.item_labels, d.games)
 
 
+def refresh_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the accepted lines of the literal-line feed into all derived tables; returns how many
+    rows each table has, gained and lost.
+
+    ``out_dir`` holds the tables of ``full_build``; without it, the merge starts from a new build.
+    """
+    raw = GameData(spark, source_dir).raw
+    store = TableStore(spark, out_dir or run_dir(spark, "refresh_build"))
+    parsed = store.stage("parsed_lines", L.parse_lines(raw.literal_lines), new_version())
+    return BT.refresh_build(raw, store, L.accepted_reviews(parsed), L.accepted_libraries(parsed))
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 def _feed(spark: SparkSession, source_dir: str, table: str, schema):
@@ -617,3 +631,33 @@ def indicator_feature_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     d = GameData(spark, source_dir)
     return Rp.indicator_feature_codes(d.games, Rp.genre_label_counts(d.item_labels),
                                       Rp.capped_label_indicators(d.item_label_rows))
+
+
+def market_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games, owners, playtime, reviews and score by genre, release year and developer, with all
+    subtotals.
+    """
+    d = GameData(spark, source_dir)
+    return MK.market_report(d.games, d.item_labels, d.ownership, d.reviews)
+
+
+def _stored_summary(store: TableStore, table: str, build) -> DataFrame:
+    """A summary table as stored; ``build`` makes it where the source has none yet."""
+    return store.read(table) if store.exists(table) else _publish(store, table, build())
+
+
+def playtime_quantiles_by_year_span(spark: SparkSession, source_dir: str, first_year: int | None = None,
+                                    last_year: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Playtime percentiles of games released in any span of years, from stored yearly summaries."""
+    d = GameData(spark, source_dir)
+    yearly = _stored_summary(_store(spark, "summaries", source_dir, out_dir), "yearly_playtime",
+                             lambda: SM.yearly_playtime(d.games, d.ownership))
+    return SM.playtime_of_spans(yearly, first_year, last_year)
+
+
+def genre_audience_overlap(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many users each two genres have in common, from stored summaries of their owners."""
+    d = GameData(spark, source_dir)
+    audiences = _stored_summary(_store(spark, "summaries", source_dir, out_dir), "genre_audiences",
+                                lambda: SM.genre_audiences(d.item_labels, d.ownership))
+    return SM.audience_overlap(audiences)

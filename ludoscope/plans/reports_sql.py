@@ -243,3 +243,21 @@ SELECT g.item_id, i.block, i.label,
 FROM games g CROSS JOIN indicators i
 LEFT JOIN holders h ON h.block = i.block AND h.item_id = g.item_id
 LEFT JOIN cells c ON c.block = i.block AND c.item_id = g.item_id AND c.label = i.label"""
+
+MARKET_REPORT_SQL = BASE_TABLES + """,
+grouped AS (SELECT item_id, genre, release_year, developer FROM games JOIN genre_items USING (item_id)
+            UNION ALL SELECT item_id, NULL, release_year, developer FROM games),
+played AS (SELECT item_id, sum(playtime_forever) AS p FROM ownership GROUP BY item_id),
+reviewed AS (SELECT item_id, count(*) AS n, count(recommend) AS n_rec, count(*) FILTER (WHERE recommend) AS s_rec,
+                    sum(sentiment) AS s_sent FROM reviews GROUP BY item_id),
+totals AS (SELECT genre, release_year, developer, count(*) AS games, coalesce(sum(p), 0) AS playtime,
+                  coalesce(sum(n), 0) AS reviews, sum(s_rec) / nullif(sum(n_rec), 0) + sum(s_sent) / sum(n) AS score
+           FROM grouped LEFT JOIN played USING (item_id) LEFT JOIN reviewed USING (item_id)
+           GROUP BY GROUPING SETS ((genre), (genre, release_year), (genre, developer), (genre, release_year, developer))),
+audience AS (SELECT genre, release_year, developer, count(DISTINCT user_id) AS owners
+             FROM grouped JOIN ownership USING (item_id)
+             GROUP BY GROUPING SETS ((genre), (genre, release_year), (genre, developer), (genre, release_year, developer)))
+SELECT t.genre, t.release_year, t.developer, games, coalesce(owners, 0) AS owners, CAST(playtime AS BIGINT) AS playtime,
+       CAST(reviews AS BIGINT) AS reviews, score
+FROM totals t LEFT JOIN audience a ON t.genre IS NOT DISTINCT FROM a.genre
+  AND t.release_year IS NOT DISTINCT FROM a.release_year AND t.developer IS NOT DISTINCT FROM a.developer"""

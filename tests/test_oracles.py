@@ -65,6 +65,7 @@ CASES = [
     ("entry_quarantine", reports_sql.ENTRY_QUARANTINE_SQL),
     ("user_profiles", reports_sql.USER_PROFILES_SQL),
     ("indicator_feature_codes", reports_sql.INDICATOR_FEATURE_CODES_SQL),
+    ("market_report", reports_sql.MARKET_REPORT_SQL),
     ("recommendation_candidates", recommend_sql.CANDIDATES_SQL),
     ("recommendation_seeds", recommend_sql.SEEDS_SQL),
     ("similar_items", recommend_sql.SIMILAR_ITEMS_SQL),
@@ -74,7 +75,8 @@ CASES = [
 BUILDS = {name for name, _ in CASES if name.startswith("build_")} | {
     "catalog_quarantine", "recommend_for_user", "top_user_for_genre", "review_polarity",
     "item_feature_codes", "genre_user_playtime_first_owner", "entry_quarantine", "review_preview",
-    "owned_but_unreviewed", "user_profiles", "indicator_feature_codes"}
+    "owned_but_unreviewed", "user_profiles", "indicator_feature_codes",
+    "market_report"}
 
 
 def _check(spark, folder, name, sql):
