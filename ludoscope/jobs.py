@@ -22,6 +22,7 @@ from ludoscope.plans import playtime as PT
 from ludoscope.plans import recommend as R
 from ludoscope.plans import reports as Rp
 from ludoscope.plans import scores as S
+from ludoscope.plans import segments as SG
 from ludoscope.plans import summaries as SM
 from ludoscope.plans import together as TG
 from ludoscope.plans.model import GameData
@@ -661,3 +662,17 @@ def genre_audience_overlap(spark: SparkSession, source_dir: str, out_dir: str |
     audiences = _stored_summary(_store(spark, "summaries", source_dir, out_dir), "genre_audiences",
                                 lambda: SM.genre_audiences(d.item_labels, d.ownership))
     return SM.audience_overlap(audiences)
+
+
+def user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight segments of users by the genres they spend their playtime on."""
+    return SG.user_segments(GameData(spark, source_dir).genre_user_playtime)
+
+
+def recommend_from_libraries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five games for every user, learned from who owns what; one game of each library is held out
+    to measure the recommendations by.
+    """
+    d = GameData(spark, source_dir)
+    learned, _ = SG.split_libraries(d.ownership, d.games)
+    return SG.recommend_games(learned, d.item_labels, d.games)
