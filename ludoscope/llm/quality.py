@@ -150,7 +150,7 @@ def count_tests(good: list[int], risk: float, error: float) -> int:
 
 
 def learn_cutoffs(docs: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """One row per ``stratum`` with a cutoff for every signal (null: no rule).
+    """One row per ``stratum`` with a cutoff for every signal (null: no rule) and whose ``rule`` it is.
 
     ``docs`` holds features, ``stratum`` (never null), ``good`` (boolean, null
     without a label) and ``spare`` (true for a random half).  All signals make one
@@ -162,6 +162,7 @@ def learn_cutoffs(docs: DataFrame, risk: float = 0.02, error: float = 0.05) -> D
     With probability 1 - ``error`` every stratum with enough labels loses at most
     the share ``risk`` of its good documents.  The others get the rule that is
     proven to lose at most this share of the good documents of all strata together.
+    ``rule`` tells these cases apart: ``own``, ``shared``, or ``none`` without any cutoff.
     """
     roles = {"rest": F.col("good").isNull(), "good": F.col("good"),
              "spare": F.col("good") & F.col("spare"), "bad": ~F.col("good")}
@@ -208,14 +209,16 @@ def learn_cutoffs(docs: DataFrame, risk: float = 0.02, error: float = 0.05) -> D
                  for signal, last in zip(SIGNALS, passed)]).checkpoint())
     shared = rules.where(F.col("stratum") == POOLED).first()
     few = F.pow(F.lit(1 - risk), "tested") > share
-    return rules.where(F.col("stratum") != POOLED).select("stratum", *[
+    return rules.where(F.col("stratum") != POOLED).select("stratum", few.alias("few"), *[
         F.when(few, F.lit(shared and shared[signal]).cast("int")).otherwise(F.col(signal)).alias(signal)
-        for signal in SIGNALS])
+        for signal in SIGNALS]).withColumn(
+            "rule", F.when(F.coalesce(*SIGNALS).isNull(), "none").when(F.col("few"), "shared").otherwise("own")
+        ).drop("few")
 
 
 def judge_documents(measured: DataFrame, labels: DataFrame, key: str = "doc_id",
                     stratum: str = "lang", risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """Add ``base_failed``, ``kept`` and a cutoff for each signal to measured documents.
+    """Add ``base_failed``, ``kept``, ``rule`` and a cutoff for each signal to measured documents.
 
     The base rule rejects texts under 20 words and those with over 30% of their
     words in repeated windows.  ``labels`` holds ``key`` and ``quality`` (1
@@ -235,4 +238,5 @@ def judge_documents(measured: DataFrame, labels: DataFrame, key: str = "doc_id",
         over = over | F.coalesce(_step(signal) > F.col(signal), F.lit(False))
     cutoffs = F.broadcast(cutoffs.withColumnRenamed("stratum", "_stratum"))
     return (based.join(cutoffs, "_stratum", "left")
-            .withColumn("kept", ~F.col("base_failed") & ~over).drop("_stratum"))
+            .withColumns({"kept": ~F.col("base_failed") & ~over, "rule": F.coalesce("rule", F.lit("none"))})
+            .drop("_stratum"))

@@ -30,6 +30,7 @@ from ludoscope.llm.files import open_file
 from ludoscope.session import ensure_checkpoint_dir, ship_package
 
 _CHUNK = 1 << 20
+_INFLATED = 4 << 20  # most bytes to inflate at a time
 _LEVEL = 3
 _GZIP = 31  # zlib's window setting for gzip headers
 
@@ -75,26 +76,36 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def inflate_records(stream) -> Iterator[bytes]:
-    """Records of a gzip file, whole-file stream or member by member, inflated once in order."""
-    inflater, held, need = zlib.decompressobj(_GZIP), bytearray(), None
+    """Records of a gzip file, whole-file stream or member by member, inflated once in order.
+
+    Holds one record and ``_INFLATED`` bytes at most.  A file that ends within a gzip member or
+    a record is an error.
+    """
+    inflater, held, need, begun = zlib.decompressobj(_GZIP), bytearray(), None, False
     while raw := stream.read(_CHUNK):
-        while raw:
-            held += inflater.decompress(raw)
-            raw = inflater.unused_data
+        piece = b""
+        while raw or len(piece) == _INFLATED:
+            piece = inflater.decompress(raw, _INFLATED)
+            held += piece
+            begun = not inflater.eof and (begun or bool(raw))
+            raw = inflater.unconsumed_tail
             if inflater.eof:
+                raw = inflater.unused_data
                 inflater = zlib.decompressobj(_GZIP)
-        while True:
-            if need is None:
-                end = held.find(b"\r\n\r\n")
-                if end < 0:
+            while True:
+                if need is None:
+                    end = held.find(b"\r\n\r\n")
+                    if end < 0:
+                        break
+                    length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", held[:end])
+                    need = end + 4 + int(length[1]) + 4
+                if len(held) < need:
                     break
-                length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", held[:end])
-                need = end + 4 + int(length[1]) + 4
-            if len(held) < need:
-                break
-            yield bytes(held[:need])
-            del held[:need]
-            need = None
+                yield bytes(held[:need])
+                del held[:need]
+                need = None
+    if begun or held:
+        raise EOFError("the archive ends within a record")
 
 
 def write_monolithic(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z",
