@@ -10,7 +10,7 @@ from ludoscope.plans.model import GameData
 from ludoscope.sources.schemas import LITERAL_LINES, USER_LIBRARIES, USER_REVIEWS
 from ludoscope.sources.store import TableStore
 from ludoscope.streaming import jobs as SJ
-from tests.conftest import duck_views
+from tests.conftest import RAW_TABLES, duck_views
 from tests.helpers import rows_of, rows_of_duck
 
 PARTS = 4
@@ -117,6 +117,19 @@ def test_registered_stream_jobs_run(spark, data_root, name, scratch):
     assert df.count() > 0
 
 
+@pytest.mark.parametrize("name", [
+    "stream_ingest_literal_lines",
+])
+def test_stream_reads_tables_stored_as_folders(spark, data_root, name, scratch):
+    for table in RAW_TABLES:
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").repartition(2).write.parquet(
+            f"{scratch}/parts/{table}.parquet")
+    got = getattr(jobs, name)(spark, f"{scratch}/parts", f"{scratch}/from_parts")
+    want = getattr(jobs, name)(spark, f"{data_root}/sf0.001", f"{scratch}/from_files")
+    assert want.count() > 0
+    assert rows_of(got) == rows_of(want)
+
+
 def test_replayed_batch_is_published_once(spark, scratch):
     store = TableStore(spark, f"{scratch}/sinks")
     rows = spark.range(4).toDF("line_no")
