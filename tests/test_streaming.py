@@ -122,6 +122,7 @@ def test_registered_stream_jobs_run(spark, data_root, name, scratch):
     "stream_genre_year_playtime",
     "stream_item_year_score",
     "stream_review_sentiment_by_year",
+    "stream_lines_per_hour",
 ])
 def test_stream_reads_tables_stored_as_folders(spark, data_root, name, scratch):
     for table in RAW_TABLES:
