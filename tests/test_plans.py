@@ -84,3 +84,18 @@ def test_scores_in_range(spark, data_root):
     d = GameData(spark, f"{data_root}/sf0.01")
     bad = d.item_year_score.where((F.col("score") < 0) | (F.col("score") > 3)).count()
     assert bad == 0
+
+
+def test_only_records_that_may_repeat_are_compared_row_by_row(spark):
+    # Made-up libraries: a record twice, a game twice in one record, and nulls.
+    games = [("1", "a", 5, 0), ("2", "b", None, 0)]
+    rows = [(0, "u", 2, "x", "l", games), (1, "u", 2, "x", "l", games), (2, "v", None, "x", None, games + games),
+            (3, "w", 1, "x", "l", games[:1]), (4, None, 0, None, None, None), (5, "u", 3, "x", "l", games)]
+    libraries = spark.createDataFrame(rows, "line_no long, user_id string, items_count long, account_id string, "
+                                      "user_url string, items array<struct<item_id:string,item_name:string,"
+                                      "playtime_forever:long,playtime_2weeks:long>>")
+    got = B.distinct_owned(libraries)
+    assert rows_of(got) == rows_of(B.library_elements(libraries).select(*B.OWNERSHIP_COLUMNS).distinct())
+    plan = B.build_ownership(libraries)._jdf.queryExecution().optimizedPlan().toString()
+    alone = plan[plan.index("Union"):plan.index("LeftAnti")]
+    assert "Generate" in alone and "Aggregate" not in alone
