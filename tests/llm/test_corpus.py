@@ -175,7 +175,7 @@ def test_line_tokens_add_up(spark):
     texts = ["one\ntwo three\n\n\nfour", None, "", "a\n"]
     rows = token_counts.count_line_tokens(documents(spark, texts)).collect()
     with open(token_counts.default_ranks(), "rb") as file:
-        encoding, _ = token_counts.load_encoding(file.read())
+        encoding, _, _ = token_counts.load_encoding(file.read())
     for i, text in enumerate(texts):
         own = [r for r in rows if r["doc_id"] == i]
         assert sum(r["n_tokens"] for r in own) == len(encoding.encode_ordinary(text or ""))
