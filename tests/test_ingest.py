@@ -40,6 +40,24 @@ def test_parse_line_cases():
     assert not L.parse_line("nowhere", ok)[0]
 
 
+def test_plain_lines_need_no_tree(monkeypatch):
+    # Lines below are made up for the test.
+    plain = ("""{'user_id': 'say "True"', 'items_count': -1, 'items': [{'item_id': '1', 'item_name': "It's, None: {", """
+             """'playtime_forever': 5}, {'item_id': None}]}""")
+    odd = [r"{'user_id': 'a\'b'}", "{'user_id': 'a' 'b'}", "{'user_id': " + "'" * 3 + "a" + "'" * 3 + "}", "{'user_id': r'a'}", "{'items_count': 1_0}",
+           "{'items': ()}", "{'items': [],}", "{'x': {'y': 1}}", "{'items_count': 00}", "{'x': " + "[" * 300 + "]" * 300 + "}",
+           "{'user_id': null}", "{'x': NaN}", "{'user_id': 'a'} # b", "{'user_id': 'a\rb'}", "{'user_id': 'a\0b'}"]
+    assert [L._plain_value(line) for line in odd] == [None] * len(odd)
+    assert L._plain_value(plain) == ast.literal_eval(plain)
+
+    def no_tree(*args, **kwargs):
+        raise AssertionError("a tree was built")
+
+    monkeypatch.setattr(L.ast, "parse", no_tree)
+    accepted, _, record = L.parse_line("libraries", plain)
+    assert accepted and "It's, None: {" in record
+
+
 def _brute_force_report(rows):
     """Brute-force report: parse with the standard literal evaluator, then check shapes."""
     out = {}
