@@ -1,8 +1,11 @@
 """Generic operators on small hand-made rows with nulls, ties and repeated keys."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ludoscope.operators.core import arg_best, keep_first, top_k
+from ludoscope.operators.similarity import cell_top_k
 
 
 def test_keep_first_takes_smallest_order(spark):
@@ -43,3 +46,15 @@ def test_genre_matrix_has_a_column_for_every_label(spark):
     got = {r.item_id: r for r in genre_indicator_matrix(rows).collect()}
     assert len(got[0]) == 1002 and got[0]["g0000"] == 2 and got[0]["g0050"] == 1 and got[0]["g0001"] == 0
     assert got[99]["g0000"] is None
+
+
+def test_similar_candidates_are_ordered_only_near_the_top(monkeypatch):
+    ids = np.arange(200)[::-1]
+    cands = pd.DataFrame({"item_id": ids, "labels": [list(range(i % 20 + 1)) for i in ids], "score": 0.0})
+    seeds = pd.DataFrame({"seed_id": [19, 1000], "labels": [list(range(20)), list(range(20))], "score": 0.0})
+    lexsort, ordered = np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys, axis=-1: ordered.append(np.size(keys[0])) or lexsort(keys, axis))
+    best = cell_top_k(seeds, cands, 3)
+    assert sum(ordered) <= 2 * 10
+    # Ten candidates are equal to each seed; ties go to the smallest id, never to the seed itself.
+    assert best.groupby("seed_id")["item_id"].apply(list).to_dict() == {19: [39, 59, 79], 1000: [19, 39, 59]}
