@@ -276,6 +276,15 @@ def test_language_of_long_texts_is_learned(spark):
     assert [x for x, _ in language.predict_texts(model, [short, long])] == ["en", "de"]
 
 
+def test_texts_are_predicted_once_if_filtered_by_language(spark, capsys):
+    docs = documents(spark, ["some words", "einige Worte"])
+    model = language.train(["some words", "einige Worte"], ["en", "de"])
+    found = language.predict_languages(docs, model).where("lang_pred != 'und'").withColumn("lang", F.col("lang_pred"))
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert found.count() == 2
+
+
 def test_pipeline_needs_a_labelled_text(spark):
     docs = documents(spark, ["some words"]).withColumn("lang", F.lit(None).cast("string"))
     with pytest.raises(ValueError, match="language"):
