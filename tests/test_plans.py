@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludoscope import jobs
+from ludoscope.plans import market
 from ludoscope.plans import build as B
 from ludoscope.plans import genre as G
 from ludoscope.plans.model import GameData
@@ -99,3 +100,10 @@ def test_only_records_that_may_repeat_are_compared_row_by_row(spark):
     plan = B.build_ownership(libraries)._jdf.queryExecution().optimizedPlan().toString()
     alone = plan[plan.index("Union"):plan.index("LeftAnti")]
     assert "Generate" in alone and "Aggregate" not in alone
+
+
+def test_owners_are_counted_once_for_each_group_of_games(spark):
+    # Made-up libraries: u owns two games of group 7, one of them twice; nobody owns game 4.
+    members = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 8), (4, 9)], "item_id long, group long")
+    owned = spark.createDataFrame([(1, "u"), (1, "u"), (2, "u"), (3, "v"), (2, None), (5, "v")], "item_id long, user_id string")
+    assert rows_of(market.count_owners(members, owned)) == [(7, 1), (8, 2)]
