@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludoscope import jobs
+from ludoscope.functions.text import as_clean_id, as_integer_id, clean_text
 from ludoscope.plans import market
 from ludoscope.plans import build as B
 from ludoscope.plans import genre as G
@@ -114,3 +115,9 @@ def test_owners_are_counted_once_for_each_group_of_games(spark):
     members = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 8), (4, 9)], "item_id long, group long")
     owned = spark.createDataFrame([(1, "u"), (1, "u"), (2, "u"), (3, "v"), (2, None), (5, "v")], "item_id long, user_id string")
     assert rows_of(market.count_owners(members, owned)) == [(7, 1), (8, 2)]
+
+
+def test_numeric_ids_are_cleaned_like_text(spark):
+    texts = ["12", " 12 ", "1,2", "'12'", "x", "", None, "12.5", "\u00a012\u2003", "99999999999999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert rows.where(as_clean_id("v").eqNullSafe(as_integer_id(clean_text("v")))).count() == len(texts)
