@@ -41,3 +41,10 @@ def test_merge_equals_a_build_of_all_records(spark, data_root, scratch, name):
     again = jobs.refresh_build(spark, folder, merged.root).collect()
     assert {r.table_name: tuple(r)[1:] for r in again} == {t: (n, 0, 0) for t, (n, _, _) in report.items()}
     assert versions == {t: merged.current_version(t) for t in batch.BUILD_TABLES}
+
+
+def test_only_rewritten_tables_are_compared_row_by_row(spark, data_root, scratch, monkeypatch):
+    compared, changes = [], batch._changes
+    monkeypatch.setattr(batch, "_changes", lambda name, *tables: compared.append(name) or changes(name, *tables))
+    jobs.refresh_build(spark, os.path.join(data_root, "sf0.001"), f"{scratch}/store")
+    assert compared and not {"games", "item_labels", "reviews", "ownership"} & set(compared)
